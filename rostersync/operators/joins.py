@@ -13,14 +13,21 @@ KEYLESS_PREFIX = "\u0000keyless:"
 BROADCAST_MAX_ROWS = 200_000
 
 
+# Columns that tell roster rows apart; hashed to spread keyless rows.
+ROW_ID_COLUMNS = ("student_id", "updated_at")
+
+
 def spread_null_key(key: Column, row_columns: list[str]) -> Column:
-    """``key``, or for a null key a unique non-matching key derived from the row.
+    """``key``, or for a null key a non-matching key derived from the row.
 
     A null key never matches in an equi-join, but a shuffle join still hashes
     all null keys to one partition.  Replacing them with distinct keys that
-    cannot match keeps the result and spreads those rows over all tasks.
+    cannot match keeps the result and spreads those rows over all tasks.  The
+    salt hashes the row-id columns when present (so the scan still reads only
+    the columns the query needs), else every column.
     """
-    salt = F.xxhash64(*[F.col(f"`{c}`") for c in row_columns]).cast("string")
+    ids = [c for c in ROW_ID_COLUMNS if c in row_columns] or list(row_columns)
+    salt = F.xxhash64(*[F.col(f"`{c}`") for c in ids]).cast("string")
     return F.coalesce(key, F.concat(F.lit(KEYLESS_PREFIX), salt))
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rostersync.operators import admins as adm
 from rostersync.operators import users as usr
+from rostersync.sources.literal_frames import literal_frame
 from rostersync.sources.change_sets import REPORT_SCHEMA, change_set_report, write_change_sets
 
 
@@ -16,7 +17,7 @@ def _report(spark: SparkSession, frames: dict[str, DataFrame]) -> DataFrame:
     report = parts[0]
     for p in parts[1:]:
         report = report.unionByName(p)
-    return spark.createDataFrame(report.collect(), REPORT_SCHEMA)
+    return literal_frame(spark, [tuple(r) for r in report.collect()], REPORT_SCHEMA)
 
 
 def user_change_sets(classified: DataFrame) -> dict[str, DataFrame]:

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rostersync.session import new_run_id
+from rostersync.sources.literal_frames import empty_frame
 from rostersync.sources.schemas import CHANGE_SET_SCHEMAS
 from rostersync.sources.text_formats import CSV_READ_OPTIONS, CSV_WRITE_OPTIONS
 
@@ -72,11 +73,11 @@ def write_change_set(
 
 def commit_run(spark: SparkSession, root: str, run_id: str, names: list[str]) -> None:
     """Record a completed run; from now on readers see it as the latest."""
-    spark.createDataFrame(
-        [(run_id, list(names))], "run_id string, change_sets array<string>"
-    ).withColumn("committed_at", F.current_timestamp()).coalesce(1).write.mode("append").json(
-        f"{root}/{RUN_LOG}"
-    )
+    spark.range(1).select(
+        F.lit(run_id).alias("run_id"),
+        F.array(*[F.lit(n) for n in names]).alias("change_sets"),
+        F.current_timestamp().alias("committed_at"),
+    ).write.mode("append").json(f"{root}/{RUN_LOG}")
 
 
 def write_change_sets(
@@ -130,7 +131,7 @@ def read_change_set(
     except AnalysisException as exc:
         if "PATH_NOT_FOUND" not in str(exc):
             raise
-        df = spark.createDataFrame([], schema)
+        df = empty_frame(spark, schema)
     if region_key is not None:
         df = df.filter(F.col("region_key") == F.lit(region_key))
     return df
@@ -143,7 +144,9 @@ def change_set_report(name: str, df: DataFrame, by: str = "region") -> DataFrame
     """
     spark = df.sparkSession
     counted = df.groupBy(F.lower(F.col(by)).alias("region_key")).agg(F.count("*").alias("rows"))
-    zero = spark.createDataFrame([(None, 0)], "region_key string, rows bigint")
+    zero = spark.range(1).select(
+        F.lit(None).cast("string").alias("region_key"), F.lit(0).cast("bigint").alias("rows")
+    )
     return (
         counted.unionByName(zero)
         .groupBy("region_key")
@@ -190,7 +193,7 @@ def applied_region_keys(spark: SparkSession, root: str, run_id: str, change_set:
     except AnalysisException as exc:
         if "PATH_NOT_FOUND" not in str(exc):
             raise
-        ledger = spark.createDataFrame([], LEDGER_SCHEMA)
+        ledger = empty_frame(spark, LEDGER_SCHEMA)
     return (
         ledger.filter((F.col("run_id") == run_id) & (F.col("change_set") == change_set))
         .select("region_key")

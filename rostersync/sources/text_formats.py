@@ -6,9 +6,11 @@ The roster export is a single JSON document in one of three layouts:
 * ``columns`` - an object mapping each column to ``{row index: value}``
 * ``lines``   - one object per line (JSON Lines, the only splittable layout)
 
-Values are read as text whatever their JSON type, so ``"007"`` keeps its
-zeros and a password written as the number ``1234`` reads as ``'1234'``.
-A single JSON document can only be parsed by one task; large rosters should
+Every record is parsed into a ``map<string,string>``, so values are read as
+text whatever their JSON type: ``"007"`` keeps its zeros and a password
+written as the number ``1234`` reads as ``'1234'``; the map keys also tell
+which columns the input has.  A single JSON document is parsed by one task
+(the file is read whole and parsed with ``from_json``); large rosters should
 be exported as JSON Lines or Parquet, which Spark splits across tasks.
 
 The directory export is CSV with a header row.  Columns are bound by header
@@ -25,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rostersync.sources.literal_frames import empty_frame
 from rostersync.sources.schemas import (
     ROSTER_USERS_REQUIRED,
     ROSTER_USERS_SCHEMA,
@@ -108,58 +111,80 @@ def _typed_roster(raw: DataFrame) -> DataFrame:
 
 
 def _empty_roster(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], ROSTER_USERS_SCHEMA)
+    return empty_frame(spark, ROSTER_USERS_SCHEMA)
 
 
-def _read_record_layout(spark: SparkSession, path: str, multiline: bool) -> DataFrame:
-    raw = (
-        spark.read.option("multiLine", multiline)
-        .option("primitivesAsString", True)
-        .option("mode", "FAILFAST")
-        .json(path)
+_TEXT_MAP = T.MapType(T.StringType(), T.StringType())
+_FAILFAST = {"mode": "FAILFAST"}
+
+
+def _documents(spark: SparkSession, path: str) -> DataFrame:
+    """One row per file: its path and its whole text."""
+    return spark.read.text(path, wholetext=True).select(
+        F.col("_metadata.file_path").alias("__doc"), "value"
+    )
+
+
+def _records_from_maps(spark: SparkSession, records: DataFrame) -> DataFrame:
+    """Rows from one ``map<string,string>`` per record, after the key check."""
+    present = records.select(
+        F.count("*").alias("__n"),
+        *[F.max(F.map_contains_key("__m", c).cast("int")).alias(c) for c in ROSTER_USERS_REQUIRED],
+    ).first()
+    if present["__n"] == 0:
+        return _empty_roster(spark)
+    missing = [c for c in ROSTER_USERS_REQUIRED if not present[c]]
+    if missing:
+        raise MissingColumnError("roster_users", missing)
+    rows = records.select(*[F.col("__m")[c].alias(c) for c in ROSTER_COLUMN_NAMES])
+    return scan_roster_users(_typed_roster(rows))
+
+
+def _read_array_layout(spark: SparkSession, path: str) -> DataFrame:
+    records = _documents(spark, path).select(
+        F.explode(F.from_json("value", T.ArrayType(_TEXT_MAP), _FAILFAST)).alias("__m")
+    )
+    return _records_from_maps(spark, records)
+
+
+def _read_line_layout(spark: SparkSession, path: str) -> DataFrame:
+    records = (
+        spark.read.text(path)
+        .filter(F.trim("value") != "")
+        .select(F.from_json("value", _TEXT_MAP, _FAILFAST).alias("__m"))
     )
-    if not raw.columns:
-        if raw.limit(1).count() == 0:
-            return _empty_roster(spark)
-        raise MissingColumnError("roster_users", list(ROSTER_USERS_REQUIRED))
-    require_columns(raw.columns, ROSTER_USERS_REQUIRED, "roster_users")
-    return scan_roster_users(_typed_roster(raw))
+    return _records_from_maps(spark, records)
 
 
 def _read_column_layout(spark: SparkSession, path: str) -> DataFrame:
-    cell = T.MapType(T.StringType(), T.StringType())
-    doc = (
-        spark.read.schema(T.StructType([T.StructField(c, cell) for c in ROSTER_COLUMN_NAMES]))
-        .option("multiLine", True)
-        .option("mode", "FAILFAST")
-        .json(path)
+    doc_schema = T.StructType([T.StructField(c, _TEXT_MAP) for c in ROSTER_COLUMN_NAMES])
+    docs = _documents(spark, path).select(
+        "__doc", F.from_json("value", doc_schema, _FAILFAST).alias("d")
     )
-    present = doc.select(
-        *[F.max(F.col(c).isNotNull().cast("int")).alias(c) for c in ROSTER_USERS_REQUIRED]
+    present = docs.select(
+        *[F.max(F.col(f"d.{c}").isNotNull().cast("int")).alias(c) for c in ROSTER_USERS_REQUIRED]
     ).first()
     missing = [c for c in ROSTER_USERS_REQUIRED if not present[c]]
     if missing:
         raise MissingColumnError("roster_users", missing)
+
     def cells_of(name: str):
         return F.transform(
-            F.map_entries(F.coalesce(F.col(name), F.create_map().cast(cell))),
+            F.map_entries(F.coalesce(F.col(f"d.{name}"), F.create_map().cast(_TEXT_MAP))),
             lambda e: F.struct(
                 F.lit(name).alias("name"), e["key"].alias("idx"), e["value"].alias("value")
             ),
         )
 
-    # One (column, row index, value) cell per entry, then one row per index.
-    cells = doc.select(
-        F.explode(
-            F.flatten(
-                F.array(*[cells_of(c) for c in ROSTER_COLUMN_NAMES])
-            )
-        ).alias("cell")
-    ).select("cell.*")
-    rows = cells.groupBy("idx").agg(
+    # One (column, row index, value) cell per entry, then one row per
+    # (document, index); the shuffle spreads the rows over all tasks.
+    cells = docs.select(
+        "__doc", F.explode(F.flatten(F.array(*[cells_of(c) for c in ROSTER_COLUMN_NAMES]))).alias("cell")
+    ).select("__doc", "cell.*")
+    rows = cells.groupBy("__doc", "idx").agg(
         *[F.max(F.when(F.col("name") == c, F.col("value"))).alias(c) for c in ROSTER_COLUMN_NAMES]
     )
-    return scan_roster_users(_typed_roster(rows.drop("idx")))
+    return scan_roster_users(_typed_roster(rows.drop("__doc", "idx")))
 
 
 def read_roster_json(spark: SparkSession, path: str, layout: str = "auto") -> DataFrame:
@@ -171,9 +196,9 @@ def read_roster_json(spark: SparkSession, path: str, layout: str = "auto") -> Da
     if layout == "auto":
         layout = detect_json_layout(spark, path)
     if layout == "records":
-        return _read_record_layout(spark, path, multiline=True)
+        return _read_array_layout(spark, path)
     if layout == "lines":
-        return _read_record_layout(spark, path, multiline=False)
+        return _read_line_layout(spark, path)
     if layout == "columns":
         return _read_column_layout(spark, path)
     raise ValueError(f"unknown JSON layout {layout!r}")

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rostersync.operators import users as usr
+from rostersync.sources.literal_frames import empty_frame
 from rostersync.sources.schemas import ROSTER_USERS_SCHEMA
 from rostersync.sources.tables import scan_roster_users
 
@@ -119,7 +120,7 @@ def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> Data
     except AnalysisException as exc:
         if "PATH_NOT_FOUND" not in str(exc):
             raise
-        return spark.createDataFrame([], schema)
+        return empty_frame(spark, schema)
 
 
 def read_keyed_roster(spark: SparkSession, table: str) -> DataFrame:
