@@ -40,8 +40,13 @@ ACTION_SCHEMA = T.StructType(
 
 
 def file_stream_path(path: str) -> str:
-    """A path a file stream source accepts: a single file is watched by a one-file glob."""
+    """A path a file stream source accepts: a single file is watched by a one-file glob.
+
+    Paths that already hold a glob pattern are returned as they are.
+    """
     path = path.rstrip("/")
+    if any(ch in path for ch in "*?[{"):
+        return path
     head, last = path[:-1], path[-1]
     return f"{head}[{last}]"
 
