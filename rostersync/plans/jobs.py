@@ -370,4 +370,22 @@ def stream_region_action_counts(spark: SparkSession, folder: str) -> DataFrame:
     return rs.region_action_counts(rs.read_current_actions(spark, f"{work}/actions"))
 
 
+def continuous_directory_reconcile(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream roster and directory changes; return the changes still pending."""
+    from rostersync.streaming import directory_reconcile as dr
+
+    work = _run_stream(spark, folder, "continuous_directory_reconcile", with_actions=False)
+    dr.run_directory_upsert(
+        dr.read_directory_stream(spark, f"{folder.rstrip('/')}/directory_users.parquet"),
+        f"{work}/directory_state",
+        f"{work}/directory_checkpoint",
+    )
+    return dr.pending_changes(
+        rs.read_keyed_roster(spark, f"{work}/roster_latest"),
+        dr.read_directory_state(spark, f"{work}/directory_state"),
+        inputs.group_members(spark, folder),
+        f"{work}/pending",
+    )
+
+
 __all__ = [n for n in dir() if not n.startswith("_") and n not in {"F", "DataFrame", "SparkSession"}]

@@ -63,3 +63,37 @@ def test_stream_actions_follow_newest_record(spark, scratch):
                    ("d@x.org", "East", "create")}
     counts = {tuple(r) for r in rs.region_action_counts(rs.read_current_actions(spark, acts)).collect()}
     assert counts == {("North", "create", 1), (None, "create", 1), ("East", "create", 1)}
+
+
+def test_directory_changes_stream_in(spark, scratch):
+    from rostersync.streaming import directory_reconcile as dr
+
+    raw = golden.frames(spark)
+    roster = tables.scan_roster_users(raw["roster_users"])
+    members = tables.scan_group_members(raw["group_members"])
+    d_src, d_table, d_ckpt = (os.path.join(scratch, x) for x in ("dsrc", "dt", "dc"))
+    raw["directory_users"].write.parquet(os.path.join(d_src, "b0"))
+    rs_src = os.path.join(scratch, "rsrc")
+    raw["roster_users"].write.parquet(rs_src)
+
+    def pending(tag):
+        dr.run_directory_upsert(dr.read_directory_stream(spark, d_src + "/*"), d_table, d_ckpt)
+        state = dr.read_directory_state(spark, d_table)
+        return dr.pending_changes(roster, state, members, os.path.join(scratch, tag),
+                                  domain="example.org")
+
+    before = {tuple(r) for r in pending("p0").collect()}
+    assert ("account", "first@example.org", None, "North", "update") in before
+    # The batch result equals the batch operators over the same inputs.
+    accounts = usr.snapshot_domain_users(tables.scan_directory_users(raw["directory_users"]),
+                                         "example.org")
+    batch = {(r.email, r.region, r.action)
+             for r in usr.user_actions(usr.classify_users(roster, accounts)).collect()}
+    assert {(e, r, a) for k, e, _, r, a in before if k == "account"} == batch
+    # The directory now reports first@ with the roster's first name (made-up row).
+    fixed = [("first@example.org", "Ed", "Ray", "/Students/North", "False")]
+    spark.createDataFrame(fixed, raw["directory_users"].schema).write.parquet(
+        os.path.join(d_src, "b1"))
+    after = {tuple(r) for r in pending("p1").collect()}
+    assert ("account", "first@example.org", None, "North", "update") not in after
+    assert before - after == {("account", "first@example.org", None, "North", "update")}
