@@ -8,16 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from rostersync.operators import admins as adm
 from rostersync.operators import users as usr
 from rostersync.sources.literal_frames import literal_frame
-from rostersync.sources.change_sets import REPORT_SCHEMA, change_set_report, write_change_sets
+from rostersync.sources.change_sets import REPORT_SCHEMA, change_sets_report, write_change_sets
 
 
 def _report(spark: SparkSession, frames: dict[str, DataFrame]) -> DataFrame:
-    """Collect the small per-region report (bounded by the number of regions)."""
-    parts = [change_set_report(name, df) for name, df in frames.items()]
-    report = parts[0]
-    for p in parts[1:]:
-        report = report.unionByName(p)
-    return literal_frame(spark, [tuple(r) for r in report.collect()], REPORT_SCHEMA)
+    """The small per-region report (bounded by the number of region keys)."""
+    return literal_frame(spark, change_sets_report(frames), REPORT_SCHEMA)
 
 
 def user_change_sets(classified: DataFrame) -> dict[str, DataFrame]:

@@ -137,6 +137,23 @@ def read_change_set(
     return df
 
 
+def change_sets_report(frames: dict[str, DataFrame], by: str = "region") -> list[tuple]:
+    """Rows written per change set and ``region_key``, in one aggregation.
+
+    Each change set also gets a row with a null key counting the rows left
+    out for a null region (0 when none).  The result is small: one row per
+    change set and region key.
+    """
+    tagged = None
+    for name, df in frames.items():
+        part = df.select(F.lit(name).alias("change_set"), F.lower(F.col(by)).alias("region_key"))
+        tagged = part if tagged is None else tagged.unionByName(part)
+    counted = tagged.groupBy("change_set", "region_key").agg(F.count("*").alias("rows")).collect()
+    rows = [(r["change_set"], r["region_key"], r["rows"]) for r in counted]
+    have_null = {r[0] for r in rows if r[1] is None}
+    return rows + [(name, None, 0) for name in frames if name not in have_null]
+
+
 def change_set_report(name: str, df: DataFrame, by: str = "region") -> DataFrame:
     """Rows written per ``region_key``, plus a null key with the rows left out.
 
