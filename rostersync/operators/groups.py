@@ -137,3 +137,28 @@ def approx_group_sizes(members: DataFrame, rsd: float = 0.01) -> DataFrame:
     return members.groupBy("group_email").agg(
         F.approx_count_distinct("member_email", rsd=rsd).cast("double").alias("members_est")
     )
+
+
+def membership_removal_reasons(
+    sync: DataFrame, snapshot: DataFrame, targets: DataFrame
+) -> DataFrame:
+    """Why the sync removes each plain member it removes.
+
+    ``not_an_account`` when the member is no account of the snapshot (another
+    domain, or no account at all), ``suspended`` when the account is
+    suspended, else ``outside_subtree``: the account is active but its org unit
+    is under none of the group's OU roots.
+    """
+    removed = sync.filter(F.col("change") == "remove").select("group_email", "member_email")
+    acc = snapshot.select(
+        F.col("primary_email").alias("member_email"), "org_unit_path", "is_suspended"
+    )
+    reason = (
+        F.when(F.col("__known").isNull(), F.lit("not_an_account"))
+        .when(F.coalesce(F.col("is_suspended"), F.lit(False)), F.lit("suspended"))
+        .otherwise(F.lit("outside_subtree"))
+    )
+    return (
+        removed.join(acc.withColumn("__known", F.lit(True)), "member_email", "left")
+        .select("group_email", "member_email", reason.alias("reason"), "org_unit_path")
+    )

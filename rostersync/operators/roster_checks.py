@@ -87,3 +87,24 @@ def roster_unknown_org_units(roster: DataFrame, org_units: DataFrame) -> DataFra
     )
     units = org_units.select(F.col("orgUnitPath").alias("__unit")).distinct()
     return per_org.join(units, per_org["org"] == units["__unit"], "left_anti")
+
+
+def region_key_spellings(roster: DataFrame) -> DataFrame:
+    """Stored spellings of each region key (``lower(region)``) and their rows.
+
+    Spellings differing only in case share one change-set partition; a
+    trailing space makes another key.  Counted per spelling first, so only
+    the distinct spellings are gathered per key.
+    """
+    per_spelling = roster.filter(F.col("region").isNotNull()).groupBy("region").agg(
+        F.count("*").alias("n")
+    )
+    return (
+        per_spelling.groupBy(F.lower(F.col("region")).alias("region_key"))
+        .agg(
+            F.sort_array(F.collect_list("region")).alias("spellings"),
+            F.sum("n").cast("bigint").alias("rows"),
+        )
+        .withColumn("n_spellings", F.size("spellings"))
+        .select("region_key", "spellings", "n_spellings", "rows")
+    )

@@ -313,6 +313,20 @@ def region_member_counts(spark: SparkSession, folder: str) -> DataFrame:
     return grp.region_member_counts(sync, targets)
 
 
+def membership_removal_reasons(spark: SparkSession, folder: str) -> DataFrame:
+    """Why each plain member removed by the group sync is removed."""
+    plan = _planned(spark, folder, "membership_removal_reasons")
+    targets = write_table(plan.targets, f"{work_folder(spark, 'membership_removal_reasons')}/targets")
+    desired = grp.ou_subtree_members(plan.snapshot, targets)
+    sync = grp.membership_sync(desired, inputs.group_members(spark, folder), targets)
+    return grp.membership_removal_reasons(sync, plan.snapshot, targets)
+
+
+def region_key_spellings(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored region spellings per change-set partition key."""
+    return chk.region_key_spellings(inputs.roster_users(spark, folder))
+
+
 def approx_group_sizes(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate distinct members per group."""
     return grp.approx_group_sizes(inputs.group_members(spark, folder))

@@ -379,3 +379,17 @@ SELECT email, region, outcome AS action FROM classified WHERE outcome IN ('creat
 STREAM_REGION_ACTION_COUNTS_SQL = _STREAM_ACTIONS + """
 SELECT region, outcome AS action, count(*) AS "rows" FROM classified
 WHERE outcome IN ('create', 'update') GROUP BY region, outcome"""
+
+MEMBERSHIP_REMOVAL_REASONS_SQL = _USERS + _NEXT_SNAPSHOT + """
+SELECT d.group_email, d.member_email,
+       CASE WHEN s.primary_email IS NULL THEN 'not_an_account'
+            WHEN coalesce(s.is_suspended, FALSE) THEN 'suspended'
+            ELSE 'outside_subtree' END AS reason,
+       s.org_unit_path
+FROM delta d LEFT JOIN next_snapshot s ON s.primary_email = d.member_email
+WHERE d.action = 'remove'"""
+
+REGION_KEY_SPELLINGS_SQL = """
+SELECT lower(region) AS region_key, list_sort(list(DISTINCT region)) AS spellings,
+       CAST(count(DISTINCT region) AS INTEGER) AS n_spellings, count(*) AS "rows"
+FROM roster_users WHERE region IS NOT NULL GROUP BY lower(region)"""
