@@ -128,37 +128,35 @@ def multi_region_groups(groups: DataFrame) -> DataFrame:
     )
 
 
-def approx_group_sizes(members: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct members per group.
+def group_size_sketches(members: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """HyperLogLog++ estimate of distinct members per group (``hll``).
 
     Sketches merge map-side, so a group holding a large share of all rows
     costs one small sketch per task.
     """
     return members.groupBy("group_email").agg(
-        F.approx_count_distinct("member_email", rsd=rsd).cast("double").alias("members_est")
+        F.approx_count_distinct("member_email", rsd=rsd).alias("hll")
     )
 
 
-def membership_removal_reasons(
-    sync: DataFrame, snapshot: DataFrame, targets: DataFrame
+def approx_group_sizes(
+    members: DataFrame, sketches: DataFrame, exact_below: int = 1000
 ) -> DataFrame:
-    """Why the sync removes each plain member it removes.
-
-    ``not_an_account`` when the member is no account of the snapshot (another
-    domain, or no account at all), ``suspended`` when the account is
-    suspended, else ``outside_subtree``: the account is active but its org unit
-    is under none of the group's OU roots.
+    """Distinct members per group: the sketch for large groups, exact for small ones.
+
+    A sketch counts a handful of members badly when two of them share a
+    register, so groups the sketch sizes under ``exact_below`` are counted
+    exactly from their own rows only (a semi join with the small groups, which
+    is broadcast after a size check); the large groups never leave the sketch.
+    ``sketches`` is :func:`group_size_sketches` of ``members``, best read from
+    a written table so it is computed once.
     """
-    removed = sync.filter(F.col("change") == "remove").select("group_email", "member_email")
-    acc = snapshot.select(
-        F.col("primary_email").alias("member_email"), "org_unit_path", "is_suspended"
-    )
-    reason = (
-        F.when(F.col("__known").isNull(), F.lit("not_an_account"))
-        .when(F.coalesce(F.col("is_suspended"), F.lit(False)), F.lit("suspended"))
-        .otherwise(F.lit("outside_subtree"))
+    small = sketches.filter(F.col("hll") < exact_below).select("group_email")
+    small_rows = join_small(members.select("group_email", "member_email"), small, ["group_email"], "left_semi")
+    exact = small_rows.distinct().groupBy("group_email").agg(
+        F.count("*").cast("double").alias("members_est")
     )
-    return (
-        removed.join(acc.withColumn("__known", F.lit(True)), "member_email", "left")
-        .select("group_email", "member_email", reason.alias("reason"), "org_unit_path")
+    large = sketches.filter(F.col("hll") >= exact_below).select(
+        "group_email", F.col("hll").cast("double").alias("members_est")
     )
+    return large.unionByName(exact)

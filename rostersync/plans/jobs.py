@@ -9,17 +9,18 @@ inside the shared checkpoint folder (see :mod:`rostersync.session`).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rostersync.operators import admins as adm
+from rostersync.operators import apply
 from rostersync.operators import groups as grp
 from rostersync.operators import org_tree as tree
 from rostersync.operators import roster_checks as chk
 from rostersync.operators import users as usr
 from rostersync.plans import cycles, inputs, prepare
 from rostersync.plans.cycles import write_table
-from rostersync.session import work_folder
-from rostersync.sources.change_sets import read_change_set
+from rostersync.session import checkpoint_root, work_folder
+from rostersync.sources.change_sets import read_change_set, writable_rows
+from rostersync.streaming import directory_reconcile as dr
 from rostersync.streaming import roster_stream as rs
 
 
@@ -240,11 +241,8 @@ def _planned(spark: SparkSession, folder: str, job: str) -> cycles.PlannedCycle:
 
 def apply_user_creates(spark: SparkSession, folder: str) -> DataFrame:
     """Pupil snapshot with the create change set applied."""
-    from rostersync.operators.apply import apply_user_creates as apply_creates
-    from rostersync.sources.change_sets import writable_rows
-
     c = _classified(spark, folder)
-    return apply_creates(
+    return apply.apply_user_creates(
         inputs.pupil_accounts(spark, folder),
         writable_rows(usr.users_to_create(c, keep_version=True)),
     )
@@ -252,11 +250,8 @@ def apply_user_creates(spark: SparkSession, folder: str) -> DataFrame:
 
 def apply_user_updates(spark: SparkSession, folder: str) -> DataFrame:
     """Pupil snapshot with the update change set applied."""
-    from rostersync.operators.apply import apply_user_updates as apply_updates
-    from rostersync.sources.change_sets import writable_rows
-
     c = _classified(spark, folder)
-    return apply_updates(
+    return apply.apply_user_updates(
         inputs.pupil_accounts(spark, folder),
         writable_rows(usr.users_to_update(c, keep_version=True)),
     )
@@ -329,7 +324,11 @@ def region_key_spellings(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_group_sizes(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate distinct members per group."""
-    return grp.approx_group_sizes(inputs.group_members(spark, folder))
+    members = inputs.group_members(spark, folder)
+    sketches = write_table(
+        grp.group_size_sketches(members), f"{work_folder(spark, 'approx_group_sizes')}/sketches"
+    )
+    return grp.approx_group_sizes(members, sketches)
 
 
 # --- org-unit tree -------------------------------------------------------------
@@ -337,8 +336,6 @@ def approx_group_sizes(spark: SparkSession, folder: str) -> DataFrame:
 
 def ou_tree_closure(spark: SparkSession, folder: str) -> DataFrame:
     """All ancestor/descendant pairs of the OU tree."""
-    from rostersync.session import checkpoint_root
-
     checkpoint_root(spark)
     return tree.ou_tree_closure(inputs.org_units(spark, folder))
 
@@ -386,8 +383,6 @@ def stream_region_action_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def continuous_directory_reconcile(spark: SparkSession, folder: str) -> DataFrame:
     """Stream roster and directory changes; return the changes still pending."""
-    from rostersync.streaming import directory_reconcile as dr
-
     work = _run_stream(spark, folder, "continuous_directory_reconcile", with_actions=False)
     dr.run_directory_upsert(
         dr.read_directory_stream(spark, f"{folder.rstrip('/')}/directory_users.parquet"),
@@ -401,5 +396,3 @@ def continuous_directory_reconcile(spark: SparkSession, folder: str) -> DataFram
         f"{work}/pending",
     )
 
-
-__all__ = [n for n in dir() if not n.startswith("_") and n not in {"F", "DataFrame", "SparkSession"}]

@@ -75,3 +75,15 @@ def test_scan_prunes_columns_and_pushes_filters(spark, small):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(role), EqualTo(role,Reset Student PW)]" in plan
     assert "scopeType" not in plan.split("ReadSchema:")[1]
+
+
+def test_approx_group_sizes_within_tolerance(spark, data_root):
+    folder = os.path.join(data_root, "sf0.01")
+    est = {r.group_email: r.members_est for r in jobs.approx_group_sizes(spark, folder).collect()}
+    members = inputs.group_members(spark, folder)
+    exact = {r.group_email: r.n for r in
+             members.groupBy("group_email").agg(F.countDistinct("member_email").alias("n")).collect()}
+    assert set(est) == set(exact)
+    errors = [abs(est[g] - n) / n for g, n in exact.items()]
+    assert max(errors) <= 0.15
+    assert sum(e <= 0.05 for e in errors) >= 0.95 * len(errors)
