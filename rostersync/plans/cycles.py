@@ -24,6 +24,7 @@ from rostersync.session import new_run_id
 from rostersync.sources.change_sets import (
     read_change_set,
     record_applied,
+    record_applied_sets,
     unapplied,
     writable_rows,
 )
@@ -79,8 +80,7 @@ def user_sync_cycle(
     groups = read_change_set(spark, changes, "group", run_id)
     out = f"{root}/runs/run={run_id}"
     snap = write_table(next_snapshot(accounts, creates, updates), f"{out}/snapshot")
-    record_applied(changes, run_id, "user_create", creates)
-    record_applied(changes, run_id, "user_update", updates)
+    record_applied_sets(changes, run_id, {"user_create": creates, "user_update": updates})
     targets = grp.group_sync_targets(groups.select("group_email", "region"), ou_prefix)
     delta, nxt_members = sync_groups(snap, members, targets, out)
     return UserCycle(run_id, report, snap, delta, nxt_members)
@@ -175,6 +175,5 @@ def resume_user_apply(
     made_by_run = creates.select(F.col("email").alias("primary_email")).distinct()
     base = partial_snapshot.join(made_by_run, "primary_email", "left_anti")
     final = write_table(next_snapshot(base, creates, updates), f"{out}/resumed-{new_run_id()}")
-    record_applied(changes, run_id, "user_create", creates_all)
-    record_applied(changes, run_id, "user_update", updates_all)
+    record_applied_sets(changes, run_id, {"user_create": creates_all, "user_update": updates_all})
     return final

@@ -51,19 +51,17 @@ def writable_rows(df: DataFrame, by: str = "region") -> DataFrame:
     return df.filter(F.col(by).isNotNull()).withColumn("region_key", F.lower(F.col(by)))
 
 
-def write_change_set(
-    df: DataFrame, root: str, name: str, run_id: str, by: str = "region", spread: int = 64
-) -> None:
+def write_change_set(df: DataFrame, root: str, name: str, run_id: str, by: str = "region") -> None:
     """Write one change set of a run, partitioned by ``lower(by)``.
 
-    Rows are hashed on ``(region_key, salt)`` so that a large region is written
-    by up to ``spread`` tasks instead of one, while a small region still ends
-    up in few files once adaptive execution coalesces partitions.
+    A ``rebalance`` on the region key lets adaptive execution size the write
+    tasks: a region holding a large share of the rows is split over several
+    tasks (and files), and small regions are packed together, so there is
+    neither one huge task nor a file per region per input split.
     """
-    out = writable_rows(df, by)
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(spread))
     (
-        out.repartition(F.col("region_key"), salt)
+        writable_rows(df, by)
+        .hint("rebalance", "region_key")
         .write.mode("errorifexists")
         .partitionBy("region_key")
         .options(**CSV_WRITE_OPTIONS)
@@ -188,12 +186,20 @@ LEDGER_SCHEMA = T.StructType(
 
 def record_applied(root: str, run_id: str, change_set: str, change_rows: DataFrame) -> None:
     """Append the region keys of ``change_rows`` to the ledger as applied."""
+    record_applied_sets(root, run_id, {change_set: change_rows})
+
+
+def record_applied_sets(root: str, run_id: str, change_sets: dict[str, DataFrame]) -> None:
+    """Append the region keys of several change sets to the ledger in one write."""
+    keyed = None
+    for name, rows in change_sets.items():
+        part = rows.select(F.lit(name).alias("change_set"), "region_key")
+        keyed = part if keyed is None else keyed.unionByName(part)
     (
-        change_rows.select("region_key")
-        .distinct()
+        keyed.distinct()
         .select(
             F.lit(run_id).alias("run_id"),
-            F.lit(change_set).alias("change_set"),
+            "change_set",
             "region_key",
             F.current_timestamp().alias("applied_at"),
         )

@@ -104,6 +104,8 @@ def test_membership_delta(g):
     assert got == expect
     nxt = grp.next_group_members(sync)
     assert ("north@example.org", "teacher@example.org", "owner") in {tuple(r) for r in nxt.collect()}
+    applied = grp.apply_membership_delta(g["members"], grp.group_membership_delta(sync))
+    assert sorted(map(tuple, applied.collect())) == sorted(map(tuple, nxt.collect()))
     # Syncing again against the same snapshot changes nothing.
     again = grp.membership_sync(desired, nxt, targets)
     assert grp.group_membership_delta(again).count() == 0
