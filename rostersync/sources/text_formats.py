@@ -32,7 +32,6 @@ from rostersync.sources.schemas import (
     ROSTER_USERS_REQUIRED,
     ROSTER_USERS_SCHEMA,
     MissingColumnError,
-    require_columns,
 )
 from rostersync.sources.tables import scan_directory_users, scan_roster_users
 
