@@ -59,14 +59,15 @@ def scan_directory_users(raw: DataFrame) -> DataFrame:
     family name).  ``is_suspended`` is true for ``True``, false for ``False``
     (case ignored) and null for anything else.
     """
+    # Header name found in the input for each export column (dotted alias allowed).
     have = set(raw.columns)
+    alias_of = {canonical: alias for alias, canonical in DIRECTORY_USERS_ALIASES.items()}
     source = {}
     for export_name in DIRECTORY_USERS_COLUMNS:
-        dotted = [a for a, b in DIRECTORY_USERS_ALIASES.items() if b == export_name]
-        if export_name in have:
-            source[export_name] = export_name
-        elif dotted and dotted[0] in have:
-            source[export_name] = dotted[0]
+        for candidate in (export_name, alias_of.get(export_name)):
+            if candidate in have:
+                source[export_name] = candidate
+                break
     require_columns(list(source), list(DIRECTORY_USERS_COLUMNS), "directory_users")
     cols = []
     for export_name, ours in DIRECTORY_USERS_COLUMNS.items():

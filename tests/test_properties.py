@@ -1,12 +1,14 @@
 """Properties of the diff and checks on the physical plans."""
 
 import os
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from rostersync.operators import users as usr
 from rostersync.operators.apply import next_snapshot
+from rostersync.operators.joins import spread_null_key
 from rostersync.plans import cycles, inputs, jobs
 from rostersync.sources.change_sets import writable_rows
 from tests.conftest import bag
@@ -87,3 +89,37 @@ def test_approx_group_sizes_within_tolerance(spark, data_root):
     errors = [abs(est[g] - n) / n for g, n in exact.items()]
     assert max(errors) <= 0.15
     assert sum(e <= 0.05 for e in errors) >= 0.95 * len(errors)
+
+
+def test_hot_and_keyless_roster_rows_under_shuffle_join(spark):
+    """A third of the rows on one email and a third keyless, joined by shuffle."""
+    hot = [("hot@x.org", f"F{i}", i) for i in range(300)]
+    keyless = [(None, f"N{i}", 1000 + i) for i in range(300)]
+    normal = [(f"u{i}@x.org", "A", 2000 + i) for i in range(300)]
+    roster = spark.createDataFrame(
+        [(e, f, "L", "/S/N", "off", "pw", "on", "g@x.org", "North", i, None)
+         for e, f, i in hot + keyless + normal],
+        "email string, firstname string, lastname string, org string, suspended string, "
+        "password string, changepassword string, group_email string, region string, "
+        "student_id bigint, updated_at timestamp").repartition(4)
+    accounts = spark.createDataFrame(
+        [("hot@x.org", "F0", "L", "/S/N", False)]
+        + [(f"u{i}@x.org", "A", "L", "/S/N", False) for i in range(0, 300, 2)],
+        "primary_email string, given_name string, family_name string, org_unit_path string, "
+        "is_suspended boolean")
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        actions = usr.user_actions(usr.classify_users(roster, accounts))
+        got = Counter((r.email, r.action) for r in actions.collect())
+        plan = actions._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    assert "SortMergeJoin" in plan
+    assert got[("hot@x.org", "update")] == 299
+    assert got[(None, "create")] == 300
+    assert sum(n for (e, a), n in got.items() if e and e.startswith("u")) == 150
+    # Keyless rows get distinct join keys, so they hash over all partitions.
+    keys = roster.filter("email IS NULL").select(
+        spread_null_key(F.col("email"), roster.columns).alias("k")).distinct().count()
+    assert keys == 300
