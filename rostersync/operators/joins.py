@@ -62,3 +62,70 @@ def join_small(
     )
     small_s = small.withColumn(salt_col, F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     return big_s.join(small_s, on + [salt_col], how).drop(salt_col)
+
+
+# A key with at least this many rows on the big side of a join is hot.
+HOT_KEY_ROWS = 500_000
+# At most this many hot keys are split (the hottest first); the list is broadcast.
+MAX_HOT_KEYS = 1_000
+
+
+def hot_keys(df: DataFrame, key: str, min_rows: int = HOT_KEY_ROWS, max_keys: int = MAX_HOT_KEYS) -> DataFrame:
+    """The keys of ``df`` holding at least ``min_rows`` rows, hottest first, at most ``max_keys``.
+
+    Counted with a map-side combined aggregation over the key column alone.
+    """
+    return (
+        df.filter(F.col(key).isNotNull())
+        .groupBy(F.col(key).alias("__hot"))
+        .agg(F.count("*").alias("__n"))
+        .filter(F.col("__n") >= min_rows)
+        .orderBy(F.desc("__n"))
+        .limit(max_keys)
+        .select("__hot", F.lit(True).alias("__is_hot"))
+    )
+
+
+def salted_join(
+    left: DataFrame,
+    right: DataFrame,
+    left_key: str,
+    right_key: str,
+    how: str = "inner",
+    salts: int = 32,
+    min_rows: int = HOT_KEY_ROWS,
+    max_keys: int = MAX_HOT_KEYS,
+) -> DataFrame:
+    """Equi-join ``left.left_key == right.right_key`` that splits hot left keys.
+
+    Rows of a hot key get one of ``salts`` buckets from a hash of their
+    row-id columns, and only the right rows of hot keys are repeated once per
+    bucket, so a key holding a third of ``left`` is joined by ``salts`` tasks
+    while the right side grows by at most ``salts * max_keys`` rows.  The hot
+    key list comes from a top-k, so its broadcast has a proven bound.  Works
+    for inner, left, left_semi and left_anti joins; both salt columns are
+    dropped from the result.
+    """
+    hot = F.broadcast(hot_keys(left, left_key, min_rows, max_keys))
+    ids = [c for c in ROW_ID_COLUMNS if c in left.columns] or left.columns
+    salt = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in ids]), F.lit(salts))
+    lft = (
+        left.join(hot, F.col(left_key) == hot["__hot"], "left")
+        .withColumn("__lsalt", F.when(F.col("__is_hot"), salt).otherwise(F.lit(0)))
+        .drop("__hot", "__is_hot")
+    )
+    rgt = (
+        right.join(hot, F.col(right_key) == hot["__hot"], "left")
+        .withColumn(
+            "__rsalt",
+            F.explode(
+                F.when(F.col("__is_hot"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(
+                    F.array(F.lit(0))
+                )
+            ),
+        )
+        .drop("__hot", "__is_hot")
+    )
+    cond = (lft[left_key] == rgt[right_key]) & (lft["__lsalt"] == rgt["__rsalt"])
+    out = lft.join(rgt, cond, how)
+    return out.drop("__lsalt", "__rsalt") if how not in ("left_semi", "left_anti") else out.drop("__lsalt")

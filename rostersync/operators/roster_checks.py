@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rostersync.operators.joins import spread_null_key
+from rostersync.operators.joins import salted_join, spread_null_key
 
 # The columns whose values make two roster rows of one email different versions.
 VERSION_COLUMNS = [
@@ -53,7 +53,7 @@ def quarantine_reasons(roster: DataFrame, conflicts: DataFrame) -> DataFrame:
     )
     key = spread_null_key(F.col("email"), roster.columns)
     left = roster.withColumn("__key", key)
-    joined = left.join(latest, left["__key"] == latest["__conflict_email"], "left")
+    joined = salted_join(left, latest, "__key", "__conflict_email", "left")
     conflict = F.col("__conflict_email").isNotNull() & ~F.col("updated_at").eqNullSafe(
         F.col("__latest")
     )

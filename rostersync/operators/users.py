@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rostersync.functions.columns import differs, email_domain, flag_on
-from rostersync.operators.joins import spread_null_key
+from rostersync.operators.joins import salted_join, spread_null_key
 from rostersync.sources.schemas import ACCOUNT_COLUMNS
 
 CREATE_COLUMNS = [
@@ -60,13 +60,14 @@ def match_users(roster: DataFrame, accounts: DataFrame) -> DataFrame:
     Adds ``in_directory`` (paired) and ``want_suspended`` (suspended is
     exactly ``on``).  Repeated keys on either side multiply rows.  Null
     emails get a spread, never-matching key so they do not all land in one
-    shuffle partition.
+    shuffle partition, and an email repeated on a very large number of rows
+    is split over several tasks (:func:`~rostersync.operators.joins.salted_join`).
     """
     acc = accounts.select(*ACCOUNT_COLUMNS)
     key = spread_null_key(F.col("email"), roster.columns)
     left = roster.withColumn("__key", key)
     return (
-        left.join(acc, left["__key"] == acc["primary_email"], "left")
+        salted_join(left, acc, "__key", "primary_email", "left")
         .drop("__key")
         .withColumn("in_directory", F.col("primary_email").isNotNull())
         .withColumn("want_suspended", flag_on("suspended"))

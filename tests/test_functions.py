@@ -67,3 +67,18 @@ def test_join_small_salted_path_equals_broadcast(spark, how):
     salted = join_small(big, small, ["key"], how, max_rows=0, salts=8)
     assert "BroadcastHashJoin" in fast._jdf.queryExecution().executedPlan().toString()
     assert sorted(map(tuple, fast.collect())) == sorted(map(tuple, salted.collect()))
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_salted_join_splits_hot_keys_without_changing_rows(spark, how):
+    from rostersync.operators.joins import hot_keys, salted_join
+
+    left = spark.range(0, 3000).select(
+        F.when(F.col("id") % 3 == 0, F.lit("hot")).otherwise(
+            F.concat(F.lit("k"), (F.col("id") % 40).cast("string"))).alias("key"),
+        F.col("id").alias("student_id"))
+    right = spark.createDataFrame([("hot", 1), ("k1", 2), ("k2", 3), ("zz", 4)], "rkey string, v int")
+    plain = left.join(right, left["key"] == right["rkey"], how)
+    salted = salted_join(left, right, "key", "rkey", how, salts=8, min_rows=500)
+    assert sorted(map(tuple, plain.collect())) == sorted(map(tuple, salted.collect()))
+    assert [r["__hot"] for r in hot_keys(left, "key", min_rows=500).collect()] == ["hot"]
