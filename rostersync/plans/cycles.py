@@ -23,6 +23,7 @@ from rostersync.plans.settings import RESET_ROLE, STUDENT_OU_PREFIX
 from rostersync.session import new_run_id
 from rostersync.sources.change_sets import (
     read_change_set,
+    record_applied,
     record_applied_sets,
     unapplied,
     writable_rows,
