@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rostersync.functions.columns import ancestor_paths
+from rostersync.operators.joins import salted_join, spread_null_key
 
 
 def snapshot_role_grants(grants: DataFrame, role: str) -> DataFrame:
@@ -22,18 +23,38 @@ def snapshot_role_grants(grants: DataFrame, role: str) -> DataFrame:
     )
 
 
+# Stands for a null OU inside a grant key; no real OU path holds this text.
+NULL_OU = "\u0000null-ou"
+
+
+def grant_key(person: Column | str, org_unit: Column | str) -> Column:
+    """One text key for ``(person, OU)`` in which two null OUs are equal."""
+    p = F.col(person) if isinstance(person, str) else person
+    o = F.col(org_unit) if isinstance(org_unit, str) else org_unit
+    return F.concat(p, F.lit("\u0001"), F.coalesce(o, F.lit(NULL_OU)))
+
+
 def _satisfies(roster: DataFrame, grants: DataFrame) -> Column:
     return (roster["admin_email"] == grants["assigned_to_lower"]) & roster["org_unit"].eqNullSafe(
         grants["assigned_org_unit"]
     )
 
 
+def _keyed_roster(roster_admins: DataFrame) -> DataFrame:
+    key = grant_key("admin_email", "org_unit")
+    return roster_admins.withColumn("__rk", spread_null_key(key, roster_admins.columns))
+
+
 def match_admins(roster_admins: DataFrame, role_grants: DataFrame) -> DataFrame:
-    """Each roster grant with every held grant satisfying it (left join)."""
+    """Each roster grant with every held grant satisfying it (left join).
+
+    Joined on one ``(person, OU)`` key through :func:`salted_join`, so a grant
+    repeated on a large share of the roster is split over several tasks.
+    """
     g = role_grants.select(
         "role_assignment_id", "assigned_to", "assigned_to_lower", "assigned_org_unit"
-    )
-    return roster_admins.join(g, _satisfies(roster_admins, g), "left").select(
+    ).withColumn("__gk", grant_key("assigned_to_lower", "assigned_org_unit"))
+    return salted_join(_keyed_roster(roster_admins), g, "__rk", "__gk", "left").select(
         "admin_email",
         "org_unit",
         "region",
@@ -47,10 +68,14 @@ def admins_to_create(roster_admins: DataFrame, role_grants: DataFrame) -> DataFr
     """The ``admin_create`` change set: roster grants no held grant satisfies.
 
     Held keys are made distinct before the anti join, so the build side
-    holds each key once.
+    holds each key once; hot roster grants are salted as in :func:`match_admins`.
     """
-    held = role_grants.select("assigned_to_lower", "assigned_org_unit").distinct()
-    return roster_admins.join(held, _satisfies(roster_admins, held), "left_anti").select(
+    held = (
+        role_grants.select(grant_key("assigned_to_lower", "assigned_org_unit").alias("__gk"))
+        .filter(F.col("__gk").isNotNull())
+        .distinct()
+    )
+    return salted_join(_keyed_roster(roster_admins), held, "__rk", "__gk", "left_anti").select(
         "admin_email", "org_unit", "region"
     )
 
