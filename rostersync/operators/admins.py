@@ -34,12 +34,6 @@ def grant_key(person: Column | str, org_unit: Column | str) -> Column:
     return F.concat(p, F.lit("\u0001"), F.coalesce(o, F.lit(NULL_OU)))
 
 
-def _satisfies(roster: DataFrame, grants: DataFrame) -> Column:
-    return (roster["admin_email"] == grants["assigned_to_lower"]) & roster["org_unit"].eqNullSafe(
-        grants["assigned_org_unit"]
-    )
-
-
 def _keyed_roster(roster_admins: DataFrame) -> DataFrame:
     key = grant_key("admin_email", "org_unit")
     return roster_admins.withColumn("__rk", spread_null_key(key, roster_admins.columns))
@@ -82,8 +76,14 @@ def admins_to_create(roster_admins: DataFrame, role_grants: DataFrame) -> DataFr
 
 def unrequested_admin_grants(role_grants: DataFrame, roster_admins: DataFrame) -> DataFrame:
     """Held grants of the role that no roster row asks for."""
-    asked = roster_admins.select("admin_email", "org_unit").distinct()
-    return role_grants.join(asked, _satisfies(asked, role_grants), "left_anti").select(
+    asked = (
+        roster_admins.select(grant_key("admin_email", "org_unit").alias("__rk"))
+        .filter(F.col("__rk").isNotNull())
+        .distinct()
+    )
+    key = grant_key("assigned_to_lower", "assigned_org_unit")
+    held = role_grants.withColumn("__gk", spread_null_key(key, role_grants.columns))
+    return salted_join(held, asked, "__gk", "__rk", "left_anti").select(
         "role_assignment_id", "assigned_to", "assigned_org_unit"
     )
 
