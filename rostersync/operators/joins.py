@@ -70,16 +70,31 @@ HOT_KEY_ROWS = 500_000
 MAX_HOT_KEYS = 1_000
 
 
-def hot_keys(df: DataFrame, key: str, min_rows: int = HOT_KEY_ROWS, max_keys: int = MAX_HOT_KEYS) -> DataFrame:
-    """The keys of ``df`` holding at least ``min_rows`` rows, hottest first, at most ``max_keys``.
-
-    Counted with a map-side combined aggregation over the key column alone.
+def hot_keys(
+    df: DataFrame,
+    key: str,
+    min_rows: int = HOT_KEY_ROWS,
+    max_keys: int = MAX_HOT_KEYS,
+    expected_hits: int = 200,
+) -> DataFrame:
+    """Keys of ``df`` holding about ``min_rows`` rows or more, hottest first, at most ``max_keys``.
+
+    Counting every key would shuffle one row per distinct key, nearly the
+    whole table.  A key with ``min_rows`` rows is instead found in a fixed-rate
+    sample (``expected_hits / min_rows`` of the rows, independent of the table
+    size) where it appears about ``expected_hits`` times; keys seen at least
+    half that often are hot.  The sample only chooses which keys to spread:
+    every row still takes part in the join, and a key that is missed is joined
+    without salting, which changes no result.
     """
+    fraction = min(1.0, expected_hits / float(min_rows))
+    seen = df.select(key).filter(F.col(key).isNotNull())
+    if fraction < 1.0:
+        seen = seen.sample(withReplacement=False, fraction=fraction, seed=17)
     return (
-        df.filter(F.col(key).isNotNull())
-        .groupBy(F.col(key).alias("__hot"))
+        seen.groupBy(F.col(key).alias("__hot"))
         .agg(F.count("*").alias("__n"))
-        .filter(F.col("__n") >= min_rows)
+        .filter(F.col("__n") >= (min_rows * fraction) / 2)
         .orderBy(F.desc("__n"))
         .limit(max_keys)
         .select("__hot", F.lit(True).alias("__is_hot"))
@@ -102,7 +117,8 @@ def salted_join(
     row-id columns, and only the right rows of hot keys are repeated once per
     bucket, so a key holding a third of ``left`` is joined by ``salts`` tasks
     while the right side grows by at most ``salts * max_keys`` rows.  The hot
-    key list comes from a top-k, so its broadcast has a proven bound.  Works
+    key list comes from a sampled top-k (:func:`hot_keys`), so its broadcast
+    has a proven bound.  Works
     for inner, left, left_semi and left_anti joins; both salt columns are
     dropped from the result.
     """
