@@ -214,3 +214,27 @@ def case_only_email_matches(roster: DataFrame, accounts: DataFrame) -> DataFrame
         .join(acc.withColumn("__n", norm("primary_email")), "__n")
         .select("email", "primary_email")
     )
+
+
+def region_root(path: str, ou_prefix: str = "/Students"):
+    """``<prefix>/<region>`` of an OU path under the prefix, else null."""
+    pattern = "^(\\Q" + ou_prefix.rstrip("/") + "\\E/[^/]+)"
+    root = F.regexp_extract(F.col(path), pattern, 1)
+    return F.when(root != "", root)
+
+
+def account_region_moves(classified: DataFrame, ou_prefix: str = "/Students") -> DataFrame:
+    """Updates that move an account into another region's OU subtree.
+
+    ``from_ou_root`` is the region root of the account's current OU and
+    ``to_ou_root`` that of the roster's OU (null when an OU is outside the
+    prefix, e.g. ``/Former``).  Such accounts leave one region group and join
+    another when groups are synced.
+    """
+    moved = ~region_root("org_unit_path", ou_prefix).eqNullSafe(region_root("org", ou_prefix))
+    return classified.filter((F.col("outcome") == "update") & moved).select(
+        "email",
+        "region",
+        region_root("org_unit_path", ou_prefix).alias("from_ou_root"),
+        region_root("org", ou_prefix).alias("to_ou_root"),
+    )

@@ -104,6 +104,11 @@ def always_updated_accounts(spark: SparkSession, folder: str) -> DataFrame:
     return usr.always_updated_accounts(_classified(spark, folder))
 
 
+def account_region_moves(spark: SparkSession, folder: str) -> DataFrame:
+    """Updates that move an account into another region's OU subtree."""
+    return usr.account_region_moves(_classified(spark, folder))
+
+
 def directory_only_accounts(spark: SparkSession, folder: str) -> DataFrame:
     """Pupil accounts no roster row asks for."""
     return usr.directory_only_accounts(

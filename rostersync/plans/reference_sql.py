@@ -393,3 +393,13 @@ REGION_KEY_SPELLINGS_SQL = """
 SELECT lower(region) AS region_key, list_sort(list(DISTINCT region)) AS spellings,
        CAST(count(DISTINCT region) AS INTEGER) AS n_spellings, count(*) AS "rows"
 FROM roster_users WHERE region IS NOT NULL GROUP BY lower(region)"""
+
+ACCOUNT_REGION_MOVES_SQL = _USERS + """,
+roots AS (
+  SELECT email, region,
+         nullif(regexp_extract(org_unit_path, '^(/Students/[^/]+)', 1), '') AS from_ou_root,
+         nullif(regexp_extract(org, '^(/Students/[^/]+)', 1), '') AS to_ou_root
+  FROM classified WHERE outcome = 'update'
+)
+SELECT email, region, from_ou_root, to_ou_root FROM roots
+WHERE from_ou_root IS DISTINCT FROM to_ou_root"""
