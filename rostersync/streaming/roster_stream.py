@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rostersync.operators import users as usr
+from rostersync.operators.joins import join_small
 from rostersync.sources.literal_frames import empty_frame
 from rostersync.sources.schemas import ROSTER_USERS_SCHEMA
 from rostersync.sources.tables import scan_roster_users
@@ -71,8 +72,15 @@ def latest_per_email(stream: DataFrame) -> DataFrame:
 
 
 def _actions_of(batch: DataFrame, accounts: DataFrame, batch_id: int) -> DataFrame:
-    """Current outcome of each email in ``batch`` (one account per email at most)."""
-    return usr.classify_users(batch, accounts).select(
+    """Current outcome of each email in ``batch`` (one account per email at most).
+
+    The accounts are first cut down to the batch's emails with a semi join
+    that broadcasts those emails after a size check, so a micro-batch does not
+    shuffle the whole directory.
+    """
+    emails = batch.select(F.col("email").alias("primary_email")).distinct()
+    touched = join_small(accounts, emails, ["primary_email"], "left_semi")
+    return usr.classify_users(batch, touched).select(
         "email",
         "region",
         F.col("outcome").alias("action"),
