@@ -8,6 +8,7 @@ inside the shared checkpoint folder (see :mod:`rostersync.session`).
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from rostersync.operators import admins as adm
@@ -136,11 +137,14 @@ def roster_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """
     roster = inputs.roster_users(spark, folder)
     out = work_folder(spark, "roster_quarantine")
-    reasoned = write_table(
-        chk.quarantine_reasons(roster, chk.conflicting_roster_keys(roster)), f"{out}/reasoned"
+    reasoned = chk.quarantine_reasons(roster, chk.conflicting_roster_keys(roster)).persist(
+        StorageLevel.MEMORY_AND_DISK
     )
-    write_table(chk.clean_roster_rows(reasoned), f"{out}/clean")
-    return write_table(chk.roster_quarantine(reasoned), f"{out}/quarantine")
+    try:
+        write_table(chk.clean_roster_rows(reasoned), f"{out}/clean")
+        return write_table(chk.roster_quarantine(reasoned), f"{out}/quarantine")
+    finally:
+        reasoned.unpersist()
 
 
 def roster_unknown_org_units(spark: SparkSession, folder: str) -> DataFrame:
