@@ -36,7 +36,7 @@ def grant_key(person: Column | str, org_unit: Column | str) -> Column:
 
 def _keyed_roster(roster_admins: DataFrame) -> DataFrame:
     key = grant_key("admin_email", "org_unit")
-    return roster_admins.withColumn("__rk", spread_null_key(key, roster_admins.columns))
+    return roster_admins.withColumn("__rk", spread_null_key(key))
 
 
 def match_admins(roster_admins: DataFrame, role_grants: DataFrame) -> DataFrame:
@@ -82,7 +82,7 @@ def unrequested_admin_grants(role_grants: DataFrame, roster_admins: DataFrame) -
         .distinct()
     )
     key = grant_key("assigned_to_lower", "assigned_org_unit")
-    held = role_grants.withColumn("__gk", spread_null_key(key, role_grants.columns))
+    held = role_grants.withColumn("__gk", spread_null_key(key))
     return salted_join(held, asked, "__gk", "__rk", "left_anti").select(
         "role_assignment_id", "assigned_to", "assigned_org_unit"
     )

@@ -13,22 +13,24 @@ KEYLESS_PREFIX = "\u0000keyless:"
 BROADCAST_MAX_ROWS = 200_000
 
 
-# Columns that tell roster rows apart; hashed to spread keyless rows.
-ROW_ID_COLUMNS = ("student_id", "updated_at")
+def row_salt() -> Column:
+    """A per-row number that differs even between exact copies of a row.
+
+    Built from the row's position in its input split, so recomputing a lost
+    partition from the same files gives the same values.
+    """
+    return F.xxhash64(F.monotonically_increasing_id())
 
 
-def spread_null_key(key: Column, row_columns: list[str]) -> Column:
-    """``key``, or for a null key a non-matching key derived from the row.
+def spread_null_key(key: Column) -> Column:
+    """``key``, or for a null key a distinct key that can never match.
 
     A null key never matches in an equi-join, but a shuffle join still hashes
     all null keys to one partition.  Replacing them with distinct keys that
-    cannot match keeps the result and spreads those rows over all tasks.  The
-    salt hashes the row-id columns when present (so the scan still reads only
-    the columns the query needs), else every column.
+    cannot match keeps the result and spreads those rows over all tasks, even
+    when they are copies of one row.
     """
-    ids = [c for c in ROW_ID_COLUMNS if c in row_columns] or list(row_columns)
-    salt = F.xxhash64(*[F.col(f"`{c}`") for c in ids]).cast("string")
-    return F.coalesce(key, F.concat(F.lit(KEYLESS_PREFIX), salt))
+    return F.coalesce(key, F.concat(F.lit(KEYLESS_PREFIX), row_salt().cast("string")))
 
 
 def has_at_most(df: DataFrame, max_rows: int) -> bool:
@@ -113,8 +115,8 @@ def salted_join(
 ) -> DataFrame:
     """Equi-join ``left.left_key == right.right_key`` that splits hot left keys.
 
-    Rows of a hot key get one of ``salts`` buckets from a hash of their
-    row-id columns, and only the right rows of hot keys are repeated once per
+    Rows of a hot key get one of ``salts`` buckets from :func:`row_salt` (so
+    even copies of one row spread), and only the right rows of hot keys are repeated once per
     bucket, so a key holding a third of ``left`` is joined by ``salts`` tasks
     while the right side grows by at most ``salts * max_keys`` rows.  The hot
     key list comes from a sampled top-k (:func:`hot_keys`), so its broadcast
@@ -123,8 +125,7 @@ def salted_join(
     dropped from the result.
     """
     hot = F.broadcast(hot_keys(left, left_key, min_rows, max_keys))
-    ids = [c for c in ROW_ID_COLUMNS if c in left.columns] or left.columns
-    salt = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in ids]), F.lit(salts))
+    salt = F.pmod(row_salt(), F.lit(salts))
     lft = (
         left.join(hot, F.col(left_key) == hot["__hot"], "left")
         .withColumn("__lsalt", F.when(F.col("__is_hot"), salt).otherwise(F.lit(0)))

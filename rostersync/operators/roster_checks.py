@@ -51,7 +51,7 @@ def quarantine_reasons(roster: DataFrame, conflicts: DataFrame) -> DataFrame:
     latest = conflicts.select(
         F.col("email").alias("__conflict_email"), F.col("latest_updated_at").alias("__latest")
     )
-    key = spread_null_key(F.col("email"), roster.columns)
+    key = spread_null_key(F.col("email"))
     left = roster.withColumn("__key", key)
     joined = salted_join(left, latest, "__key", "__conflict_email", "left")
     conflict = F.col("__conflict_email").isNotNull() & ~F.col("updated_at").eqNullSafe(

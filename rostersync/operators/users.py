@@ -64,7 +64,7 @@ def match_users(roster: DataFrame, accounts: DataFrame) -> DataFrame:
     is split over several tasks (:func:`~rostersync.operators.joins.salted_join`).
     """
     acc = accounts.select(*ACCOUNT_COLUMNS)
-    key = spread_null_key(F.col("email"), roster.columns)
+    key = spread_null_key(F.col("email"))
     left = roster.withColumn("__key", key)
     return (
         salted_join(left, acc, "__key", "primary_email", "left")

@@ -51,9 +51,10 @@ def test_email_domain(spark):
 
 
 def test_null_keys_never_match_but_spread(spark):
-    df = spark.createDataFrame([(None, 1, None), (None, 2, None), ("k", 3, None)],
+    # Two exact copies of a keyless row still get different keys.
+    df = spark.createDataFrame([(None, 1, None), (None, 1, None), ("k", 3, None)],
                                "email string, student_id bigint, updated_at timestamp")
-    keys = [r[0] for r in df.select(spread_null_key(F.col("email"), df.columns)).collect()]
+    keys = [r[0] for r in df.select(spread_null_key(F.col("email"))).collect()]
     assert keys[2] == "k" and keys[0] != keys[1] and all(k for k in keys)
 
 

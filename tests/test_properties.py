@@ -121,5 +121,5 @@ def test_hot_and_keyless_roster_rows_under_shuffle_join(spark):
     assert sum(n for (e, a), n in got.items() if e and e.startswith("u")) == 150
     # Keyless rows get distinct join keys, so they hash over all partitions.
     keys = roster.filter("email IS NULL").select(
-        spread_null_key(F.col("email"), roster.columns).alias("k")).distinct().count()
+        spread_null_key(F.col("email")).alias("k")).distinct().count()
     assert keys == 300
