@@ -50,8 +50,8 @@ def join_small(
 
     When ``small`` is proven to hold at most ``max_rows`` rows it is
     broadcast, so ``big`` is never shuffled.  Otherwise both sides are salted:
-    each ``big`` row gets one of ``salts`` buckets from a hash of its columns
-    and each ``small`` row is repeated once per bucket, so a key that holds a
+    each ``big`` row gets one of ``salts`` buckets from :func:`row_salt` and
+    each ``small`` row is repeated once per bucket, so a key that holds a
     large share of ``big`` is split over ``salts`` tasks.  ``small`` should be
     materialised (read from files or a written table) so the size check does
     not recompute it.
@@ -59,9 +59,7 @@ def join_small(
     if has_at_most(small, max_rows):
         return big.join(F.broadcast(small), on, how)
     salt_col = "__salt"
-    big_s = big.withColumn(
-        salt_col, F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in big.columns]), F.lit(salts))
-    )
+    big_s = big.withColumn(salt_col, F.pmod(row_salt(), F.lit(salts)))
     small_s = small.withColumn(salt_col, F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     return big_s.join(small_s, on + [salt_col], how).drop(salt_col)
 
