@@ -8,6 +8,18 @@ from pyspark.sql import functions as F
 from rostersync.functions.columns import ancestor_paths
 
 
+def _saved(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` to the shared checkpoint folder, computing it once.
+
+    Cached first so that writing the checkpoint reads the cache instead of
+    recomputing the round; the checkpointed copy is what later rounds use.
+    """
+    cached = df.persist()
+    saved = cached.checkpoint()
+    cached.unpersist()
+    return saved
+
+
 def ou_tree_closure(org_units: DataFrame, max_rounds: int = 64) -> DataFrame:
     """All ``(ancestor, descendant, depth)`` pairs found by following parent links.
 
@@ -20,11 +32,10 @@ def ou_tree_closure(org_units: DataFrame, max_rounds: int = 64) -> DataFrame:
     units = org_units.select(
         F.col("orgUnitPath").alias("path"), F.col("parentOrgUnitPath").alias("parent")
     )
-    pairs = (
+    pairs = _saved(
         units.filter(F.col("parent").isNotNull())
         .groupBy(F.col("parent").alias("ancestor"), F.col("path").alias("descendant"))
         .agg(F.lit(1).alias("depth"))
-        .checkpoint()
     )
     known = pairs.count()
     for _ in range(max_rounds):
@@ -34,11 +45,10 @@ def ou_tree_closure(org_units: DataFrame, max_rounds: int = 64) -> DataFrame:
             F.col("a.descendant").alias("descendant"),
             (F.col("a.depth") + F.col("b.depth")).alias("depth"),
         )
-        grown = (
+        grown = _saved(
             pairs.unionByName(longer)
             .groupBy("ancestor", "descendant")
             .agg(F.min("depth").alias("depth"))
-            .checkpoint()
         )
         now = grown.count()
         pairs = grown

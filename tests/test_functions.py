@@ -83,3 +83,12 @@ def test_salted_join_splits_hot_keys_without_changing_rows(spark, how):
     salted = salted_join(left, right, "key", "rkey", how, salts=8, min_rows=500)
     assert sorted(map(tuple, plain.collect())) == sorted(map(tuple, salted.collect()))
     assert [r["__hot"] for r in hot_keys(left, "key", min_rows=500).collect()] == ["hot"]
+
+
+def test_cli_lists_every_job(capsys):
+    from rostersync.__main__ import _jobs, main
+
+    main(["--list"])
+    out = capsys.readouterr().out
+    assert all(name in out for name in _jobs())
+    assert "user_actions" in out and "continuous_directory_reconcile" in out
