@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rostersync.functions.columns import ancestor_paths
-from rostersync.operators.joins import salted_join, spread_null_key
+from rostersync.operators.joins import join_small, salted_join, spread_null_key
 
 
 def snapshot_role_grants(grants: DataFrame, role: str) -> DataFrame:
@@ -128,3 +128,58 @@ def apply_admin_grants(role_grants: DataFrame, creates: DataFrame, role: str) ->
         .distinct()
         .withColumn("role_name", F.lit(role))
     )
+
+
+# Ancestor token every unit carries, which a whole-directory grant (null OU) matches.
+EVERY_UNIT = "\u0000every-unit"
+
+
+def admin_grant_coverage(
+    roster_admins: DataFrame, next_grants: DataFrame, org_units: DataFrame
+) -> DataFrame:
+    """What each roster admin can reset after the admin cycle.
+
+    Per person named by the roster (lower-cased): ``ou_grants``, the distinct
+    OUs of their grants; ``directory_wide``, whether one grant has no OU
+    (whole-directory scope); ``units_covered``, the org units of the tree that
+    some grant covers (the unit or an ancestor of it; the root covers every
+    path, a whole-directory grant every unit).  Units are expanded to their
+    ancestors and joined on equality; whole-directory grants match a token
+    every unit carries, so no unit-by-grant pairs are formed.
+    """
+    people = roster_admins.select(F.lower("admin_email").alias("person")).distinct()
+    grants = (
+        next_grants.select(
+            F.lower("assigned_to").alias("person"), F.col("assigned_org_unit").alias("ou")
+        )
+        .distinct()
+        .join(people, "person", "left_semi")
+    )
+    per_person = grants.groupBy("person").agg(
+        F.countDistinct("ou").cast("bigint").alias("ou_grants"),
+        F.max(F.col("ou").isNull()).alias("directory_wide"),
+    )
+    unit_ancestors = org_units.select(
+        F.col("orgUnitPath").alias("unit"),
+        F.explode(
+            F.concat(ancestor_paths("orgUnitPath"), F.array(F.lit(EVERY_UNIT)))
+        ).alias("__anc"),
+    )
+    keyed = grants.select("person", F.coalesce("ou", F.lit(EVERY_UNIT)).alias("__anc"))
+    covered = (
+        join_small(keyed, unit_ancestors, ["__anc"])
+        .select("person", "unit")
+        .distinct()
+        .groupBy("person")
+        .agg(F.count("*").alias("units_covered"))
+    )
+    return (
+        people.join(per_person, "person", "left")
+        .join(covered, "person", "left")
+        .select(
+            "person",
+            F.coalesce("ou_grants", F.lit(0)).cast("bigint").alias("ou_grants"),
+            F.coalesce("directory_wide", F.lit(False)).alias("directory_wide"),
+            F.coalesce("units_covered", F.lit(0)).cast("bigint").alias("units_covered"),
+        )
+    )

@@ -19,6 +19,7 @@ from rostersync.operators import roster_checks as chk
 from rostersync.operators import users as usr
 from rostersync.plans import cycles, inputs, prepare
 from rostersync.plans.cycles import write_table
+from rostersync.plans.settings import RESET_ROLE
 from rostersync.session import checkpoint_root, work_folder
 from rostersync.sources.change_sets import read_change_set, writable_rows
 from rostersync.streaming import directory_reconcile as dr
@@ -183,6 +184,14 @@ def parent_only_admin_grants(spark: SparkSession, folder: str) -> DataFrame:
     return adm.parent_only_admin_grants(creates, grants)
 
 
+def admin_grant_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Per roster admin: grants held after the admin cycle and org units they cover."""
+    grants = inputs.role_grants(spark, folder)
+    roster = inputs.roster_admins(spark, folder)
+    nxt = adm.apply_admin_grants(grants, writable_rows(adm.admins_to_create(roster, grants)), RESET_ROLE)
+    return adm.admin_grant_coverage(roster, nxt, inputs.org_units(spark, folder))
+
+
 # --- preparation and cycles ---------------------------------------------------
 
 

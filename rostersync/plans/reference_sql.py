@@ -403,3 +403,31 @@ roots AS (
 )
 SELECT email, region, from_ou_root, to_ou_root FROM roots
 WHERE from_ou_root IS DISTINCT FROM to_ou_root"""
+
+ADMIN_GRANT_COVERAGE_SQL = "WITH " + _GRANTS + """,
+next_grants AS (
+  SELECT DISTINCT assigned_to, assigned_org_unit FROM (
+    SELECT assigned_to, assigned_org_unit FROM role_grants
+    UNION ALL
+    SELECT admin_email, org_unit FROM admin_creates WHERE region IS NOT NULL)
+),
+people AS (SELECT DISTINCT lower("user") AS person FROM roster_admins),
+g AS (
+  SELECT DISTINCT lower(assigned_to) AS person, assigned_org_unit AS ou FROM next_grants
+  WHERE lower(assigned_to) IN (SELECT person FROM people)
+),
+per AS (
+  SELECT person, count(DISTINCT ou) AS ou_grants, bool_or(ou IS NULL) AS directory_wide
+  FROM g GROUP BY person
+),
+cov AS (
+  SELECT g.person, count(DISTINCT u.orgUnitPath) AS units_covered
+  FROM g JOIN org_units u
+    ON g.ou IS NULL OR u.orgUnitPath = g.ou OR starts_with(u.orgUnitPath, g.ou || '/')
+       OR (g.ou = '/' AND starts_with(u.orgUnitPath, '/'))
+  GROUP BY g.person
+)
+SELECT p.person, coalesce(per.ou_grants, 0) AS ou_grants,
+       coalesce(per.directory_wide, FALSE) AS directory_wide,
+       coalesce(cov.units_covered, 0) AS units_covered
+FROM people p LEFT JOIN per USING (person) LEFT JOIN cov USING (person)"""

@@ -51,6 +51,7 @@ CASES = [
     (jobs.membership_removal_reasons, ref.MEMBERSHIP_REMOVAL_REASONS_SQL),
     (jobs.region_key_spellings, ref.REGION_KEY_SPELLINGS_SQL),
     (jobs.account_region_moves, ref.ACCOUNT_REGION_MOVES_SQL),
+    (jobs.admin_grant_coverage, ref.ADMIN_GRANT_COVERAGE_SQL),
     (jobs.upsert_roster_latest, ref.UPSERT_ROSTER_LATEST_SQL),
     (jobs.stream_user_actions, ref.STREAM_USER_ACTIONS_SQL),
     (jobs.stream_region_action_counts, ref.STREAM_REGION_ACTION_COUNTS_SQL),
