@@ -107,3 +107,21 @@ def test_directory_csv_missing_column(spark, scratch):
     path = _write(scratch, "dir.csv", text)
     with pytest.raises(MissingColumnError, match="orgUnitPath"):
         read_directory_csv(spark, path)
+
+
+@pytest.mark.parametrize("scan,columns,missing", [
+    ("scan_roster_users", "email string, firstname string, lastname string, suspended string, "
+     "password string, changepassword string, group_email string, region string", "org"),
+    ("scan_directory_users", "primaryEmail string, givenName string, familyName string, "
+     "suspended string", "orgUnitPath"),
+    ("scan_roster_admins", "user string, region string", "OU"),
+    ("scan_directory_admins", "roleAssignmentId bigint, role string, assignedToUser string, "
+     "scopeType string", "orgUnit"),
+    ("scan_group_members", "group_email string, member_email string", "member_role"),
+])
+def test_scans_name_the_missing_column(spark, scan, columns, missing):
+    from rostersync.sources import tables
+
+    raw = spark.createDataFrame([], columns)
+    with pytest.raises(MissingColumnError, match=missing):
+        getattr(tables, scan)(raw)
