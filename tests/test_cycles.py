@@ -44,3 +44,18 @@ def test_admin_cycle_outputs(spark, data_root, scratch):
     )
     _, want = duck_bag(folder, ref.ADMIN_SYNC_CYCLE_SQL)
     assert bag(nxt.select("assigned_to", "assigned_org_unit", "role_name")) == want
+
+
+def test_missing_input_fails_instead_of_reading_empty(spark, data_root, scratch):
+    import pytest
+    from pyspark.errors import AnalysisException
+
+    from rostersync.plans import jobs
+
+    folder = os.path.join(data_root, "sf0.001")
+    partial = os.path.join(scratch, "exports")
+    os.makedirs(partial)
+    for table in ("roster_users", "directory_users"):  # group_members left out on purpose
+        os.symlink(os.path.join(folder, f"{table}.parquet"), os.path.join(partial, f"{table}.parquet"))
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        jobs.user_sync_cycle(spark, partial)
