@@ -48,27 +48,33 @@ def build_session(
     return spark
 
 
+def _context(spark: SparkSession):
+    """The session's SparkContext, or None where the session has none (Spark Connect)."""
+    try:
+        return spark.sparkContext
+    except Exception:
+        return None
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder; set a local one only where none is configured."""
     global _local_root
+    sc = _context(spark)
     conf = spark.conf.get("spark.checkpoint.dir", None)
     if conf:
-        _ensure_rdd_checkpoint_dir(spark, conf)
+        if sc is not None and not sc.getCheckpointDir():
+            sc.setCheckpointDir(conf)
         return conf.rstrip("/")
-    existing = spark.sparkContext.getCheckpointDir()
+    existing = sc.getCheckpointDir() if sc is not None else None
     if existing:
         return existing.rstrip("/")
     if _local_root is None:
         _local_root = tempfile.mkdtemp(prefix="rostersync-")
-    spark.sparkContext.setCheckpointDir(_local_root)
+    if sc is not None:
+        sc.setCheckpointDir(_local_root)
     return _local_root
 
 
-def _ensure_rdd_checkpoint_dir(spark: SparkSession, root: str) -> None:
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
-
-
 def new_run_id() -> str:
     """A unique id that sorts by start time."""
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
