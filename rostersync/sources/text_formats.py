@@ -160,12 +160,33 @@ def _read_column_layout(spark: SparkSession, path: str) -> DataFrame:
     docs = _documents(spark, path).select(
         "__doc", F.from_json("value", doc_schema, _FAILFAST).alias("d")
     )
+    # Column objects written by table exporters list the same row keys in the
+    # same order; then rows can be zipped straight from the parsed maps.
+    first_keys = F.map_keys(F.col("d.email"))
+    aligned = F.lit(True)
+    for c in ROSTER_COLUMN_NAMES:
+        aligned = aligned & (
+            F.col(f"d.{c}").isNull() | (F.map_keys(F.col(f"d.{c}")) == first_keys)
+        )
     present = docs.select(
-        *[F.max(F.col(f"d.{c}").isNotNull().cast("int")).alias(c) for c in ROSTER_USERS_REQUIRED]
+        *[F.max(F.col(f"d.{c}").isNotNull().cast("int")).alias(c) for c in ROSTER_USERS_REQUIRED],
+        F.min(aligned.cast("int")).alias("__aligned"),
     ).first()
     missing = [c for c in ROSTER_USERS_REQUIRED if not present[c]]
     if missing:
         raise MissingColumnError("roster_users", missing)
+    if present["__aligned"] == 1:
+        n = F.size(first_keys)
+        values = [
+            F.coalesce(
+                F.map_values(F.col(f"d.{c}")), F.array_repeat(F.lit(None).cast("string"), n)
+            ).alias(c)
+            for c in ROSTER_COLUMN_NAMES
+        ]
+        rows = docs.select(F.explode(F.arrays_zip(*values)).alias("__r")).select(
+            *[F.col("__r")[c].alias(c) for c in ROSTER_COLUMN_NAMES]
+        )
+        return scan_roster_users(_typed_roster(rows))
 
     def cells_of(name: str):
         return F.transform(

@@ -56,6 +56,16 @@ def test_column_layout(spark, scratch):
     assert _rows(read_roster_json(spark, compact)) == EXPECT
 
 
+def test_column_layout_with_keys_in_another_order(spark, scratch):
+    cols = {c: {str(i): r[c] for i, r in enumerate(RECORDS)} for c in RECORDS[0]}
+    cols["org"] = dict(reversed(list(cols["org"].items())))
+    del cols["student_id"]["1"]
+    path = _write(scratch, "roster.json", json.dumps(cols))
+    got = _rows(read_roster_json(spark, path))
+    expect = {r if r[1] != " Bo" else r[:9] + (None,) for r in EXPECT}
+    assert got == expect
+
+
 def test_line_layout(spark, scratch):
     path = _write(scratch, "roster.jsonl", "\n".join(json.dumps(r) for r in RECORDS) + "\n")
     assert _rows(read_roster_json(spark, path)) == EXPECT
