@@ -92,3 +92,27 @@ def test_cli_lists_every_job(capsys):
     out = capsys.readouterr().out
     assert all(name in out for name in _jobs())
     assert "user_actions" in out and "continuous_directory_reconcile" in out
+
+
+def test_ou_tree_closure_handles_cycles_and_missing_parents(spark):
+    from rostersync.operators.org_tree import ou_tree_closure
+    from rostersync.session import checkpoint_root
+
+    checkpoint_root(spark)
+    # Made-up tree: a chain, a parent that is no unit, and a three-unit cycle.
+    links = {"/": None, "/a": "/", "/a/b": "/a", "/a/b/c": "/a/b", "/x": "/missing",
+             "p": "q", "q": "r", "r": "p"}
+    units = spark.createDataFrame(
+        [(u, f"id{i}", parent, u, None) for i, (u, parent) in enumerate(links.items())],
+        "orgUnitPath string, orgUnitId string, parentOrgUnitPath string, name string, "
+        "description string")
+    got = {(r.ancestor, r.descendant): r.depth for r in ou_tree_closure(units).collect()}
+
+    want = {}
+    for unit in links:
+        want[(unit, unit)] = 0
+        node, depth = links[unit], 1
+        while node is not None and (node, unit) not in want:
+            want[(node, unit)] = depth
+            node, depth = links.get(node), depth + 1
+    assert got == want
