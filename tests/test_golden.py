@@ -109,3 +109,30 @@ def test_membership_delta(g):
     # Syncing again against the same snapshot changes nothing.
     again = grp.membership_sync(desired, nxt, targets)
     assert grp.group_membership_delta(again).count() == 0
+
+
+def test_apply_resolves_versions_and_ties(spark):
+    import datetime as dt
+
+    from rostersync.operators.apply import apply_user_creates, apply_user_updates
+
+    t0, t1 = dt.datetime(2026, 9, 1), dt.datetime(2026, 9, 2)
+    snapshot = spark.createDataFrame(
+        [("u@x.org", "Old", "L", "/S/N", False)],
+        "primary_email string, given_name string, family_name string, org_unit_path string, "
+        "is_suspended boolean")
+    # Made-up versions: an older and a newer update, and two creates tied on time.
+    updates = spark.createDataFrame(
+        [("u@x.org", "New", "L", "/S/S", "off", t1), ("u@x.org", "Older", None, "/S/E", "on", t0)],
+        "primary_email string, firstname string, lastname string, org string, suspended string, "
+        "updated_at timestamp")
+    creates = spark.createDataFrame(
+        [("n@x.org", "A", "L", "/S/N", "off", t1), ("n@x.org", "B", "L", "/S/W", "off", t1),
+         ("n@x.org", "C", "L", "/S/W", "off", t0), ("u@x.org", "Z", "Z", "/Z", "off", t1)],
+        "email string, firstname string, lastname string, org string, suspended string, "
+        "updated_at timestamp")
+    after = {r.primary_email: tuple(r) for r in apply_user_updates(
+        apply_user_creates(snapshot, creates), updates).collect()}
+    assert len(after) == 2
+    assert after["u@x.org"] == ("u@x.org", "New", "L", "/S/S", False)
+    assert after["n@x.org"] in {("n@x.org", "A", "L", "/S/N", False), ("n@x.org", "B", "L", "/S/W", False)}
