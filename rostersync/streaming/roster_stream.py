@@ -17,6 +17,7 @@ storage.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -121,9 +122,16 @@ def run_roster_upsert(
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer
-    query = writer.start()
-    if available_now:
-        query.awaitTermination()
+    if accounts is not None and available_now:
+        # Read the directory once for all micro-batches of this run.
+        accounts = accounts.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        query = writer.start()
+        if available_now:
+            query.awaitTermination()
+    finally:
+        if accounts is not None and available_now:
+            accounts.unpersist()
     return query
 
 
