@@ -39,6 +39,7 @@ from rostersync.llm.tables import join_narrow, saved
 COUNTED = np.uint64(3 << 61)
 # A shingle in so many sets is frequent; at most MOST_FREQUENT are treated so.
 FREQUENT, MOST_FREQUENT = 64, 1 << 20
+BATCH_GRAMS = 1_000_000
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -98,48 +99,59 @@ def _cut(values: np.ndarray, kind: str) -> bytes:
 def count_in_batches(width: int, groups: int):
     """Arrow function: one row per document, and its low shingles dealt into ``groups`` chunks.
 
-    A shingle that several documents of a batch share is sent once, with their number, so a
-    very frequent one reaches the group that counts it once per batch, not per document.
+    A batch holds as many documents as have ``BATCH_GRAMS`` low shingles.  A shingle that
+    several documents of a batch share is sent once, with their number, so a very frequent
+    one reaches the group that counts it once per batch, not per document.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, ids, own, nodes, held = [], [], [], {}, 0
         for whole in batches:
-            for at in range(0, whole.num_rows, 2048):
-                batch = whole.slice(at, 2048)
-                nodes: dict[int, tuple[int, np.ndarray]] = {}
-                keys = batch.column(0).to_pylist()
-                own = []
-                for text in batch.column(2).to_pylist():
+            for at in range(0, whole.num_rows, 512):
+                part = whole.slice(at, 512)
+                keys += part.column(0).to_pylist()
+                ids += part.column(1).to_pylist()
+                for text in part.column(2).to_pylist():
                     grams = shingles(text or b"", width)
-                    node = signed(xxh64_intdigest(grams.tobytes()))
-                    nodes.setdefault(node, (len(grams), grams[grams < COUNTED]))
-                    own.append(node)
-                low = np.concatenate([g for _, g in nodes.values()] or [np.zeros(0, np.uint64)])
-                owner = np.repeat(np.array(list(nodes), np.int64), [len(g) for _, g in nodes.values()])
-                gram, first, which, times = np.unique(
-                    low, return_index=True, return_inverse=True, return_counts=True)
-                alone = dict.fromkeys(nodes, 0)
-                single, count = np.unique(owner[times[which] == 1], return_counts=True)
-                alone.update(zip(single.tolist(), count.tolist()))
-                yield _mixed(0, row_key=keys, doc_id=batch.column(1).to_pylist(), node=own,
-                             n=[nodes[x][0] for x in own], alone=[alone[x] for x in own])
-                group = (gram * _MIX >> np.uint64(33)) % np.uint64(groups)
-                order = np.argsort(group, kind="stable")
-                cuts = np.searchsorted(group[order], np.arange(groups + 1))
-                parts = [order[s:e] for s, e in zip(cuts, cuts[1:])]
-                yield _mixed(1, part=list(range(groups)), grams=[_cut(gram[p], "<u8") for p in parts],
-                             owners=[_cut(owner[first[p]], "<i8") for p in parts],
-                             times=[_cut(times[p], "<u4") for p in parts])
+                    own.append(signed(xxh64_intdigest(grams.tobytes())))
+                    if own[-1] not in nodes:
+                        nodes[own[-1]] = len(grams), grams[grams < COUNTED]
+                        held += len(nodes[own[-1]][1])
+                if held >= BATCH_GRAMS:
+                    yield from _dealt(keys, ids, own, nodes, groups)
+                    keys, ids, own, nodes, held = [], [], [], {}, 0
+        if own:
+            yield from _dealt(keys, ids, own, nodes, groups)
 
     return run
 
 
-_KINDS = {"row_key": "long", "doc_id": "long", "node": "long", "n": "long", "alone": "long",
+def _dealt(keys: list, ids: list, own: list, nodes: dict, groups: int) -> Iterator[pa.RecordBatch]:
+    low = np.concatenate([g for _, g in nodes.values()])
+    owner = np.repeat(np.arange(len(nodes), dtype=np.uint32), [len(g) for _, g in nodes.values()])
+    gram, first, which, times = np.unique(low, return_index=True, return_inverse=True, return_counts=True)
+    alone = dict(zip(nodes, np.bincount(owner[times[which] == 1], minlength=len(nodes)).tolist()))
+    batch = signed(xxh64_intdigest(repr((len(keys), keys[0], keys[-1], own[0], own[-1])).encode()))
+    yield _mixed(0, batch=[batch] * len(own), row_key=keys, doc_id=ids, node=own,
+                 n=[nodes[x][0] for x in own], alone=[alone[x] for x in own])
+    yield _mixed(2, batch=[batch], owners=[_cut(np.array(list(nodes)), "<i8")])
+    group = (gram * _MIX >> np.uint64(33)) % np.uint64(groups)
+    order = np.argsort(group, kind="stable")
+    used, starts = np.unique(group[order], return_index=True)
+    parts = np.split(order, starts[1:])
+    if len(order):
+        yield _mixed(1, batch=[batch] * len(used), part=used.astype(np.int32).tolist(),
+                     grams=[_cut(gram[p], "<u8") for p in parts],
+                     owners=[_cut(owner[first[p]], "<u4") for p in parts],
+                     times=[_cut(times[p], "<u4") for p in parts])
+
+
+_KINDS = {"batch": "long", "row_key": "long", "doc_id": "long", "node": "long", "n": "long", "alone": "long",
           "part": "int", "grams": "binary", "owners": "binary", "times": "binary"}
 _ARROW = {"long": pa.int64(), "int": pa.int32(), "binary": pa.binary()}
 
 
 def _mixed(chunk: int, **columns: list) -> pa.RecordBatch:
-    """A batch of document rows (``chunk`` 0) or shingle chunks (1) with nulls elsewhere."""
+    """Rows of documents (``chunk`` 0), shingle chunks (1) or a batch's nodes (2), null elsewhere."""
     n = len(next(iter(columns.values())))
     arrays = [pa.array([chunk] * n, pa.int32())]
     arrays += [pa.array(columns.get(k, [None] * n), _ARROW[t]) for k, t in _KINDS.items()]
@@ -147,20 +159,32 @@ def _mixed(chunk: int, **columns: list) -> pa.RecordBatch:
 
 
 def meet(table: pa.Table) -> pa.Table:
-    """Count the shingles of one group: what each node shares elsewhere, and frequent shingles."""
-    read = lambda name, kind: np.frombuffer(b"".join(table.column(name).to_pylist()), kind)
-    grams, owners, times = read("grams", "<u8"), read("owners", "<i8"), read("times", "<u4")
-    gram, which = np.unique(grams, return_inverse=True)
+    """Count the shingles of one part; one row per batch with what its nodes share elsewhere.
+
+    The last row lists frequent shingles and their counts, without a batch.
+    """
+    sent = [np.frombuffer(x, "<u8") for x in table.column("grams").to_pylist()]
+    times = np.frombuffer(b"".join(table.column("times").to_pylist()), "<u4")
+    gram, which = np.unique(np.concatenate(sent), return_inverse=True)
     total = np.bincount(which, times, len(gram)).astype(np.int64)
-    node, shared = np.unique(owners[(times == 1) & (total[which] > 1)], return_counts=True)
+    shared = np.split((times == 1) & (total[which] > 1), np.cumsum([len(x) for x in sent])[:-1])
+    owners = [np.frombuffer(x, "<u4")[s] for x, s in zip(table.column("owners").to_pylist(), shared)]
     often = total >= FREQUENT
     return pa.table({
-        "node": pa.array(np.concatenate([node, gram[often].view(np.int64)]), pa.int64()),
-        "n": pa.array(np.concatenate([shared, total[often]]), pa.int64()),
-        "frequent": pa.array(np.arange(len(node) + often.sum()) >= len(node)),
+        "batch": pa.array([*table.column("batch").to_pylist(), None], pa.int64()),
+        "owners": [*(x.tobytes() for x in owners), gram[often].tobytes()],
+        "counts": [*([b""] * len(owners)), total[often].tobytes()],
     })
 
 
+def sum_up(table: pa.Table) -> pa.Table:
+    """(node, elsewhere) of one batch from the parts' answers and the list of its nodes."""
+    rows = table.to_pylist()
+    nodes = np.frombuffer(next(r["owners"] for r in rows if r["listed"]), "<i8")
+    found = np.frombuffer(b"".join(r["owners"] for r in rows if not r["listed"]), "<u4")
+    return pa.table({"node": nodes, "elsewhere": np.bincount(found, minlength=len(nodes)).astype(np.int64)})
+
+
 def linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
     """For each set the position of the first set in its component, by exact similarities."""
     m, sizes = len(sets), np.array([len(s) for s in sets])
@@ -221,6 +245,33 @@ def compare_groups(percent: int):
     return run
 
 
+def most_frequent(often: DataFrame, total: float) -> np.ndarray:
+    """The frequent shingles, sorted; if ``total`` is above MOST_FREQUENT, those of a higher count.
+
+    Counts are halved into classes, and the largest classes that fit are taken.
+    """
+    def classes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            for grams, counts in zip(b.column(0).to_pylist(), b.column(1).to_pylist()):
+                log = np.log2(np.frombuffer(counts, "<i8")).astype(np.int32)
+                for k in np.unique(log).tolist():
+                    chosen = np.frombuffer(grams, "<i8")[log == k]
+                    yield pa.RecordBatch.from_pydict({
+                        "class": pa.array([k], pa.int32()), "size": [len(chosen)], "grams": [chosen.tobytes()]})
+
+    rows = often.select("owners", "counts").mapInArrow(classes, "class int, size long, grams binary")
+    least = 0
+    if total > MOST_FREQUENT:
+        held = 0
+        for k, size in sorted(rows.groupBy("class").agg(F.sum("size")).collect(), reverse=True):
+            held += size
+            if held > MOST_FREQUENT:
+                least = k + 1
+                break
+    grams = [bytes(r[0]) for r in rows.where(F.col("class") >= least).select("grams").collect()]
+    return np.sort(np.frombuffer(b"".join(grams), "<u8"))
+
+
 def similar_components(
     docs: DataFrame, width: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text",
     block_grams: int = 400_000,
@@ -242,17 +293,21 @@ def similar_components(
     both = saved(rows.mapInArrow(count_in_batches(width, groups),
                                  "chunk int, " + ", ".join(f"{k} {t}" for k, t in _KINDS.items())))
     listed = both.where("chunk = 0").select("row_key", "doc_id", "node", "n", "alone")
-    met = saved(both.where("chunk = 1").groupBy("part").applyInArrow(meet, "node long, n long, frequent boolean"))
+    met = saved(both.where("chunk = 1").groupBy("part").applyInArrow(
+        meet, "batch long, owners binary, counts binary"))
 
-    # At most MOST_FREQUENT shingles can be this frequent, as each stands in so many sets.
-    often = met.where("frequent")
-    least = often.agg(F.sum("n")).first()[0] or 0
-    often = often.where(F.col("n") >= max(FREQUENT, -(-least // MOST_FREQUENT)))
-    frequent = spark.sparkContext.broadcast(np.sort(
-        np.array([r[0] for r in often.select("node").collect()], np.int64).view(np.uint64)))
+    # At most MOST_FREQUENT shingles can be so frequent, as each stands in many sets.
+    often = met.where("batch is null")
+    total = often.agg(F.sum(F.octet_length("counts") / 8)).first()[0] or 0
+    frequent = spark.sparkContext.broadcast(most_frequent(often, total))
 
     # A node whose low shingles are single more often than a link allows has no partner.
-    shared = met.where("not frequent").groupBy(F.col("node").alias("s")).agg(F.sum("n").alias("elsewhere"))
+    shared = (
+        met.where("batch is not null").select("batch", "owners", F.lit(False).alias("listed"))
+        .union(both.where("chunk = 2").select("batch", "owners", F.lit(True)))
+        .groupBy("batch").applyInArrow(sum_up, "node long, elsewhere long")
+        .groupBy(F.col("node").alias("s")).agg(F.max("elsewhere").alias("elsewhere"))
+    )
     nodes = listed.where("n > 0").groupBy("node").agg(
         F.min("row_key").alias("k"), F.max("n").alias("n"), F.min("alone").alias("alone"))
     most = F.col("n") - F.ceil(F.col("n") * percent / 100)
