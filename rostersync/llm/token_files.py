@@ -14,6 +14,7 @@ from __future__ import annotations
 import struct
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -39,7 +40,7 @@ class WordEncoder:
     token between them.
     """
 
-    def __init__(self, tokenizer_json: str, keep: int = 600_000):
+    def __init__(self, tokenizer_json: str, keep: int = 1_000_000):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
@@ -75,6 +76,12 @@ class WordEncoder:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
 
 
+@lru_cache(maxsize=1)
+def word_encoder(tokenizer_json: str) -> WordEncoder:
+    """One encoder for all tasks that a Python worker runs, so that known words stay known."""
+    return WordEncoder(tokenizer_json)
+
+
 def pack_frame(docs: list[tuple[int, bytes]]) -> bytes:
     sizes = [len(b) // 4 for _, b in docs]
     return b"".join([struct.pack("<q", len(docs)), np.array([i for i, _ in docs], "<i8").tobytes(),
@@ -167,7 +174,7 @@ def write_token_files(
         from pyspark import TaskContext
 
         task = TaskContext.get()
-        encoder, writer, out = WordEncoder(shared.value), None, None
+        encoder, writer, out = word_encoder(shared.value), None, None
         n_docs = n_tokens = held = 0
         end = struct.pack("<I", end_id)
         frame: list[tuple[int, bytes]] = []
