@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rostersync.functions.columns import ancestor_paths
-from rostersync.operators.joins import join_small, salted_join, spread_null_key
+from rostersync.operators.joins import salted_join, spread_null_key
 
 
 def snapshot_role_grants(grants: DataFrame, role: str) -> DataFrame:
@@ -130,10 +130,6 @@ def apply_admin_grants(role_grants: DataFrame, creates: DataFrame, role: str) ->
     )
 
 
-# Ancestor token every unit carries, which a whole-directory grant (null OU) matches.
-EVERY_UNIT = "\u0000every-unit"
-
-
 def admin_grant_coverage(
     roster_admins: DataFrame, next_grants: DataFrame, org_units: DataFrame
 ) -> DataFrame:
@@ -143,9 +139,9 @@ def admin_grant_coverage(
     OUs of their grants; ``directory_wide``, whether one grant has no OU
     (whole-directory scope); ``units_covered``, the org units of the tree that
     some grant covers (the unit or an ancestor of it; the root covers every
-    path, a whole-directory grant every unit).  Units are expanded to their
-    ancestors and joined on equality; whole-directory grants match a token
-    every unit carries, so no unit-by-grant pairs are formed.
+    path, a whole-directory grant every unit).  Units are counted once per
+    covering OU; of a person's grants only the outermost ones count, whose
+    subtrees are apart, so their counts add up and no grant meets single units.
     """
     people = roster_admins.select(F.lower("admin_email").alias("person")).distinct()
     grants = (
@@ -159,23 +155,23 @@ def admin_grant_coverage(
         F.countDistinct("ou").cast("bigint").alias("ou_grants"),
         F.max(F.col("ou").isNull()).alias("directory_wide"),
     )
-    unit_ancestors = org_units.select(
-        F.col("orgUnitPath").alias("unit"),
-        F.explode(
-            F.concat(ancestor_paths("orgUnitPath"), F.array(F.lit(EVERY_UNIT)))
-        ).alias("__anc"),
+    subtree_sizes = (
+        org_units.select("orgUnitPath").distinct()
+        .select(F.explode(ancestor_paths("orgUnitPath")).alias("ou"))
+        .groupBy("ou").agg(F.count("*").alias("units"))
     )
-    keyed = grants.select("person", F.coalesce("ou", F.lit(EVERY_UNIT)).alias("__anc"))
-    covered = (
-        join_small(keyed, unit_ancestors, ["__anc"])
-        .select("person", "unit")
-        .distinct()
-        .groupBy("person")
-        .agg(F.count("*").alias("units_covered"))
+    under = grants.filter(F.col("ou").isNotNull()).select(
+        "person", F.col("ou").alias("inner"), F.explode(ancestor_paths("ou", include_self=False)).alias("ou")
     )
+    nested = under.join(grants, ["person", "ou"], "left_semi").select("person", F.col("inner").alias("ou"))
+    outermost = grants.filter(F.col("ou").isNotNull()).join(nested, ["person", "ou"], "left_anti")
+    covered = outermost.join(subtree_sizes, "ou").groupBy("person").agg(F.sum("units").alias("some_units"))
+    total = org_units.agg(F.countDistinct("orgUnitPath").alias("all_units"))
     return (
         people.join(per_person, "person", "left")
         .join(covered, "person", "left")
+        .crossJoin(F.broadcast(total))  # one row
+        .withColumn("units_covered", F.when(F.col("directory_wide"), F.col("all_units")).otherwise(F.col("some_units")))
         .select(
             "person",
             F.coalesce("ou_grants", F.lit(0)).cast("bigint").alias("ou_grants"),

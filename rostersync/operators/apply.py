@@ -6,7 +6,7 @@ idempotent, so finishing an interrupted apply by applying everything again
 gives the same snapshot as an uninterrupted run.
 
 When one account has several differing change rows, the row with the
-greatest ``updated_at`` decides.  The newest row is picked with ``max_by`` in
+greatest ``updated_at`` decides.  The newest row is picked with ``max`` in
 a grouped aggregation, which combines map-side, so an account repeated on a
 large share of rows does not load one task.
 """
@@ -27,12 +27,13 @@ def latest_by_key(
 ) -> DataFrame:
     """One row per ``key`` with the values of its row of greatest ``order``.
 
-    Between differing rows that tie on ``order`` the choice is arbitrary.
+    Rows that tie on ``order``, or all lack it, are ordered by their values, so
+    the choice depends on the rows alone and is always one of them.
     """
     return (
         rows.groupBy(key)
-        .agg(F.max_by(F.struct(*value_columns), F.col(order)).alias("__v"))
-        .select(key, "__v.*")
+        .agg(F.max(F.struct(order, *value_columns)).alias("__v"))
+        .select(key, *[F.col("__v")[c].alias(c) for c in value_columns])
     )
 
 

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rostersync.functions.columns import ancestor_paths
-from rostersync.operators.joins import join_small
 
 
 def group_sync_targets(groups: DataFrame, ou_prefix: str = "/Students") -> DataFrame:
@@ -34,15 +33,14 @@ def ou_subtree_members(accounts: DataFrame, targets: DataFrame) -> DataFrame:
     """Desired ``(group_email, member_email)``: active accounts in the group's subtree.
 
     Each active account is expanded to the OUs that cover its path and joined
-    on equality with the small target table, which is broadcast after a size
-    check.  A group listed under several regions gets the union.
+    on equality with the target table.  A group listed under several regions gets the union.
     """
     candidates = accounts.filter(~F.coalesce(F.col("is_suspended"), F.lit(False))).select(
         F.col("primary_email").alias("member_email"),
         F.explode(ancestor_paths("org_unit_path", root_covers_all=False)).alias("ou_root"),
     )
     roots = targets.select("ou_root", "group_email")
-    return join_small(candidates, roots, ["ou_root"]).select("group_email", "member_email").distinct()
+    return candidates.join(roots, "ou_root").select("group_email", "member_email").distinct()
 
 
 def membership_sync(desired: DataFrame, current: DataFrame, targets: DataFrame) -> DataFrame:
@@ -54,7 +52,7 @@ def membership_sync(desired: DataFrame, current: DataFrame, targets: DataFrame)
     this one join.
     """
     target_groups = targets.select("group_email").distinct().withColumn("__target", F.lit(True))
-    cur = join_small(current, target_groups, ["group_email"], "left")
+    cur = current.join(target_groups, "group_email", "left")
     want = desired.select("group_email", "member_email").withColumn("__desired", F.lit(True))
     joined = want.join(cur, ["group_email", "member_email"], "full")
     change = F.when(F.col("__desired") & F.col("member_role").isNull(), F.lit("add")).when(
@@ -128,40 +126,17 @@ def multi_region_groups(groups: DataFrame) -> DataFrame:
     )
 
 
-def group_size_sketches(members: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct members per group (``hll``).
+def approx_group_sizes(members: DataFrame) -> DataFrame:
+    """Approximate number of distinct members per group, from one sketch for each.
 
     Sketches merge map-side, so a group holding a large share of all rows
     costs one small sketch per task.
     """
     return members.groupBy("group_email").agg(
-        F.approx_count_distinct("member_email", rsd=rsd).alias("hll")
+        F.hll_sketch_estimate(F.hll_sketch_agg("member_email", 14)).cast("double").alias("members_est")
     )
 
 
-def approx_group_sizes(
-    members: DataFrame, sketches: DataFrame, exact_below: int = 1000
-) -> DataFrame:
-    """Distinct members per group: the sketch for large groups, exact for small ones.
-
-    A sketch counts a handful of members badly when two of them share a
-    register, so groups the sketch sizes under ``exact_below`` are counted
-    exactly from their own rows only (a semi join with the small groups, which
-    is broadcast after a size check); the large groups never leave the sketch.
-    ``sketches`` is :func:`group_size_sketches` of ``members``, best read from
-    a written table so it is computed once.
-    """
-    small = sketches.filter(F.col("hll") < exact_below).select("group_email")
-    small_rows = join_small(members.select("group_email", "member_email"), small, ["group_email"], "left_semi")
-    exact = small_rows.distinct().groupBy("group_email").agg(
-        F.count("*").cast("double").alias("members_est")
-    )
-    large = sketches.filter(F.col("hll") >= exact_below).select(
-        "group_email", F.col("hll").cast("double").alias("members_est")
-    )
-    return large.unionByName(exact)
-
-
 def membership_removal_reasons(
     sync: DataFrame, snapshot: DataFrame, targets: DataFrame
 ) -> DataFrame:

@@ -9,10 +9,6 @@ from pyspark.sql import functions as F
 # no real key does, so such rows can never pair but still spread over tasks.
 KEYLESS_PREFIX = "\u0000keyless:"
 
-# Largest side, in rows, that a join broadcasts after checking its size.
-BROADCAST_MAX_ROWS = 200_000
-
-
 def row_salt() -> Column:
     """A per-row number that differs even between exact copies of a row.
 
@@ -33,51 +29,17 @@ def spread_null_key(key: Column) -> Column:
     return F.coalesce(key, F.concat(F.lit(KEYLESS_PREFIX), row_salt().cast("string")))
 
 
-def has_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has no more than ``max_rows`` rows (reads at most one more)."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def join_small(
-    big: DataFrame,
-    small: DataFrame,
-    on: list[str],
-    how: str = "inner",
-    max_rows: int = BROADCAST_MAX_ROWS,
-    salts: int = 64,
-) -> DataFrame:
-    """Equi-join ``big`` with a side expected to be small, without a hot task.
-
-    When ``small`` is proven to hold at most ``max_rows`` rows it is
-    broadcast, so ``big`` is never shuffled.  Otherwise both sides are salted:
-    each ``big`` row gets one of ``salts`` buckets from :func:`row_salt` and
-    each ``small`` row is repeated once per bucket, so a key that holds a
-    large share of ``big`` is split over ``salts`` tasks.  ``small`` should be
-    materialised (read from files or a written table) so the size check does
-    not recompute it.
-    """
-    if has_at_most(small, max_rows):
-        return big.join(F.broadcast(small), on, how)
-    salt_col = "__salt"
-    big_s = big.withColumn(salt_col, F.pmod(row_salt(), F.lit(salts)))
-    small_s = small.withColumn(salt_col, F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    return big_s.join(small_s, on + [salt_col], how).drop(salt_col)
-
-
 # A key with at least this many rows on the big side of a join is hot.
 HOT_KEY_ROWS = 500_000
-# At most this many hot keys are split (the hottest first); the list is broadcast.
-MAX_HOT_KEYS = 1_000
 
 
 def hot_keys(
     df: DataFrame,
     key: str,
     min_rows: int = HOT_KEY_ROWS,
-    max_keys: int = MAX_HOT_KEYS,
     expected_hits: int = 200,
 ) -> DataFrame:
-    """Keys of ``df`` holding about ``min_rows`` rows or more, hottest first, at most ``max_keys``.
+    """Keys of ``df`` holding about ``min_rows`` rows or more.
 
     Counting every key would shuffle one row per distinct key, nearly the
     whole table.  A key with ``min_rows`` rows is instead found in a fixed-rate
@@ -95,8 +57,6 @@ def hot_keys(
         seen.groupBy(F.col(key).alias("__hot"))
         .agg(F.count("*").alias("__n"))
         .filter(F.col("__n") >= (min_rows * fraction) / 2)
-        .orderBy(F.desc("__n"))
-        .limit(max_keys)
         .select("__hot", F.lit(True).alias("__is_hot"))
     )
 
@@ -109,20 +69,18 @@ def salted_join(
     how: str = "inner",
     salts: int = 32,
     min_rows: int = HOT_KEY_ROWS,
-    max_keys: int = MAX_HOT_KEYS,
 ) -> DataFrame:
     """Equi-join ``left.left_key == right.right_key`` that splits hot left keys.
 
     Rows of a hot key get one of ``salts`` buckets from :func:`row_salt` (so
     even copies of one row spread), and only the right rows of hot keys are repeated once per
     bucket, so a key holding a third of ``left`` is joined by ``salts`` tasks
-    while the right side grows by at most ``salts * max_keys`` rows.  The hot
-    key list comes from a sampled top-k (:func:`hot_keys`), so its broadcast
-    has a proven bound.  Works
+    while the right side grows only by the rows of hot keys.  There can be no more hot
+    keys than ``rows / min_rows``, so their list is short.  Works
     for inner, left, left_semi and left_anti joins; both salt columns are
     dropped from the result.
     """
-    hot = F.broadcast(hot_keys(left, left_key, min_rows, max_keys))
+    hot = hot_keys(left, left_key, min_rows)
     salt = F.pmod(row_salt(), F.lit(salts))
     lft = (
         left.join(hot, F.col(left_key) == hot["__hot"], "left")

@@ -20,7 +20,7 @@ def _saved(df: DataFrame) -> DataFrame:
     return saved
 
 
-def ou_tree_closure(org_units: DataFrame, max_rounds: int = 64) -> DataFrame:
+def ou_tree_closure(org_units: DataFrame) -> DataFrame:
     """All ``(ancestor, descendant, depth)`` pairs found by following parent links.
 
     Path doubling: each round joins the pairs found so far with themselves,
@@ -38,7 +38,7 @@ def ou_tree_closure(org_units: DataFrame, max_rounds: int = 64) -> DataFrame:
         .agg(F.lit(1).alias("depth"))
     )
     known = pairs.count()
-    for _ in range(max_rounds):
+    while True:
         a, b = pairs.alias("a"), pairs.alias("b")
         longer = a.join(b, F.col("a.ancestor") == F.col("b.descendant")).select(
             F.col("b.ancestor").alias("ancestor"),

@@ -229,10 +229,18 @@ def account_region_moves(classified: DataFrame, ou_prefix: str = "/Students") ->
     ``from_ou_root`` is the region root of the account's current OU and
     ``to_ou_root`` that of the roster's OU (null when an OU is outside the
     prefix, e.g. ``/Former``).  Such accounts leave one region group and join
-    another when groups are synced.
+    another when groups are synced.  Of an account's updates only the one that
+    is applied counts: the newest, ties ordered by values as in the apply step.
     """
     moved = ~region_root("org_unit_path", ou_prefix).eqNullSafe(region_root("org", ou_prefix))
-    return classified.filter((F.col("outcome") == "update") & moved).select(
+    values = ["updated_at", "firstname", "lastname", "org", "suspended"]
+    applied = (
+        classified.filter(F.col("outcome") == "update")
+        .groupBy("email", "org_unit_path")
+        .agg(F.max(F.struct(*values, "region")).alias("__u"))
+        .select("email", "org_unit_path", "__u.org", "__u.region")
+    )
+    return applied.filter(moved).select(
         "email",
         "region",
         region_root("org_unit_path", ou_prefix).alias("from_ou_root"),

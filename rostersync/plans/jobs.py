@@ -108,7 +108,7 @@ def always_updated_accounts(spark: SparkSession, folder: str) -> DataFrame:
 
 def account_region_moves(spark: SparkSession, folder: str) -> DataFrame:
     """Updates that move an account into another region's OU subtree."""
-    return usr.account_region_moves(_classified(spark, folder))
+    return usr.account_region_moves(writable_rows(_classified(spark, folder)))
 
 
 def directory_only_accounts(spark: SparkSession, folder: str) -> DataFrame:
@@ -329,10 +329,12 @@ def region_member_counts(spark: SparkSession, folder: str) -> DataFrame:
 def membership_removal_reasons(spark: SparkSession, folder: str) -> DataFrame:
     """Why each plain member removed by the group sync is removed."""
     plan = _planned(spark, folder, "membership_removal_reasons")
-    targets = write_table(plan.targets, f"{work_folder(spark, 'membership_removal_reasons')}/targets")
-    desired = grp.ou_subtree_members(plan.snapshot, targets)
+    work = work_folder(spark, "membership_removal_reasons")
+    targets = write_table(plan.targets, f"{work}/targets")
+    snapshot = write_table(plan.snapshot, f"{work}/snapshot")
+    desired = grp.ou_subtree_members(snapshot, targets)
     sync = grp.membership_sync(desired, inputs.group_members(spark, folder), targets)
-    return grp.membership_removal_reasons(sync, plan.snapshot, targets)
+    return grp.membership_removal_reasons(sync, snapshot, targets)
 
 
 def region_key_spellings(spark: SparkSession, folder: str) -> DataFrame:
@@ -342,11 +344,7 @@ def region_key_spellings(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_group_sizes(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate distinct members per group."""
-    members = inputs.group_members(spark, folder)
-    sketches = write_table(
-        grp.group_size_sketches(members), f"{work_folder(spark, 'approx_group_sizes')}/sketches"
-    )
-    return grp.approx_group_sizes(members, sketches)
+    return grp.approx_group_sizes(inputs.group_members(spark, folder))
 
 
 # --- org-unit tree -------------------------------------------------------------

@@ -399,7 +399,12 @@ roots AS (
   SELECT email, region,
          nullif(regexp_extract(org_unit_path, '^(/Students/[^/]+)', 1), '') AS from_ou_root,
          nullif(regexp_extract(org, '^(/Students/[^/]+)', 1), '') AS to_ou_root
-  FROM classified WHERE outcome = 'update'
+  FROM (
+    SELECT *, row_number() OVER (PARTITION BY email ORDER BY updated_at DESC NULLS LAST,
+      firstname DESC NULLS LAST, lastname DESC NULLS LAST, org DESC NULLS LAST,
+      suspended DESC NULLS LAST, region DESC) AS version
+    FROM classified WHERE outcome = 'update' AND region IS NOT NULL)
+  WHERE version = 1
 )
 SELECT email, region, from_ou_root, to_ou_root FROM roots
 WHERE from_ou_root IS DISTINCT FROM to_ou_root"""

@@ -68,6 +68,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     existing = sc.getCheckpointDir() if sc is not None else None
     if existing:
         return existing.rstrip("/")
+    if sc is not None and not sc.master.startswith("local"):
+        raise RuntimeError(
+            "set spark.checkpoint.dir to a folder that all executors share; "
+            f"a folder on this machine can't serve {sc.master}"
+        )
     if _local_root is None:
         _local_root = tempfile.mkdtemp(prefix="rostersync-")
     if sc is not None:

@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rostersync.operators import users as usr
-from rostersync.operators.joins import join_small
 from rostersync.sources.literal_frames import empty_frame
 from rostersync.sources.schemas import ROSTER_USERS_SCHEMA
 from rostersync.sources.tables import scan_roster_users
@@ -63,24 +62,25 @@ def read_roster_stream(spark: SparkSession, path: str, max_files_per_trigger: in
 
 
 def latest_per_email(stream: DataFrame) -> DataFrame:
-    """Streaming aggregation: the newest record of each non-null email."""
+    """Streaming aggregation: the newest record of each non-null email.
+
+    Records that tie on ``updated_at``, or all lack it, are ordered by their values.
+    """
     return (
         stream.filter(F.col("email").isNotNull())
         .groupBy("email")
-        .agg(F.max_by(F.struct(*ROSTER_COLUMNS), F.col("updated_at")).alias("__row"))
-        .select("__row.*")
+        .agg(F.max(F.struct("updated_at", F.struct(*ROSTER_COLUMNS).alias("row"))).alias("__newest"))
+        .select("__newest.row.*")
     )
 
 
 def _actions_of(batch: DataFrame, accounts: DataFrame, batch_id: int) -> DataFrame:
     """Current outcome of each email in ``batch`` (one account per email at most).
 
-    The accounts are first cut down to the batch's emails with a semi join
-    that broadcasts those emails after a size check, so a micro-batch does not
-    shuffle the whole directory.
+    The accounts are first cut down to the batch's emails with a semi join.
     """
     emails = batch.select(F.col("email").alias("primary_email")).distinct()
-    touched = join_small(accounts, emails, ["primary_email"], "left_semi")
+    touched = accounts.join(emails, "primary_email", "left_semi")
     return usr.classify_users(batch, touched).select(
         "email",
         "region",

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rostersync.functions.columns import ancestor_paths, differs, email_domain, flag_on, parse_true_false
-from rostersync.operators.joins import join_small, spread_null_key
+from rostersync.operators.joins import spread_null_key
 
 PATHS = ["/", "/Students", "/Students/North", "/Students/North/A", "/Students/Northwest",
          "/Students/North/", "//x", "", "a/b", "/a//b", "/Students/North A/Grade 01", None]
@@ -58,18 +58,6 @@ def test_null_keys_never_match_but_spread(spark):
     assert keys[2] == "k" and keys[0] != keys[1] and all(k for k in keys)
 
 
-@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_join_small_salted_path_equals_broadcast(spark, how):
-    big = spark.range(0, 5000).select(
-        F.when(F.col("id") % 3 == 0, F.lit("hot")).otherwise(F.concat(F.lit("k"), (F.col("id") % 50).cast("string"))).alias("key"),
-        F.col("id"))
-    small = spark.createDataFrame([("hot", 1), ("k1", 2), ("k2", 3), ("zz", 4)], "key string, v int")
-    fast = join_small(big, small, ["key"], how)
-    salted = join_small(big, small, ["key"], how, max_rows=0, salts=8)
-    assert "BroadcastHashJoin" in fast._jdf.queryExecution().executedPlan().toString()
-    assert sorted(map(tuple, fast.collect())) == sorted(map(tuple, salted.collect()))
-
-
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_join_splits_hot_keys_without_changing_rows(spark, how):
     from rostersync.operators.joins import hot_keys, salted_join
@@ -116,3 +104,36 @@ def test_ou_tree_closure_handles_cycles_and_missing_parents(spark):
             want[(node, unit)] = depth
             node, depth = links.get(node), depth + 1
     assert got == want
+
+
+def test_newest_row_is_whole_without_times_and_with_ties(spark):
+    from rostersync.operators.apply import latest_by_key
+
+    schema = "email string, firstname string, org string, updated_at timestamp"
+    rows = [("a", "Ann", "/x", None), ("a", "Ann", "/y", None), ("b", None, "/z", None)]
+    for parts in (1, 3):
+        got = latest_by_key(spark.createDataFrame(rows, schema).repartition(parts), "email", ["firstname", "org"])
+        assert sorted(map(tuple, got.collect()), key=repr) == [("a", "Ann", "/y"), ("b", None, "/z")]
+
+
+def test_coverage_of_overlapping_and_whole_directory_grants(spark):
+    from rostersync.operators.admins import admin_grant_coverage
+
+    units = spark.createDataFrame([("/",), ("/a",), ("/a/b",), ("/a/b/c",), ("/d",)], "orgUnitPath string")
+    roster = spark.createDataFrame([("x",), ("Y",), ("z",), ("none",)], "admin_email string")
+    grants = spark.createDataFrame(
+        [("x", "/a"), ("X", "/a/b"), ("x", "/d"), ("y", None), ("y", "/d"), ("z", "/missing")],
+        "assigned_to string, assigned_org_unit string")
+    got = {r.person: tuple(r)[1:] for r in admin_grant_coverage(roster, grants, units).collect()}
+    assert got == {"x": (3, False, 4), "y": (1, True, 5), "z": (1, False, 0), "none": (0, False, 0)}
+
+
+def test_cluster_without_shared_folder_is_refused():
+    from types import SimpleNamespace
+
+    from rostersync.session import checkpoint_root
+
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    session = SimpleNamespace(sparkContext=context, conf=SimpleNamespace(get=lambda *_: None))
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        checkpoint_root(session)
