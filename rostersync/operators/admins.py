@@ -179,3 +179,47 @@ def admin_grant_coverage(
             F.coalesce("units_covered", F.lit(0)).cast("bigint").alias("units_covered"),
         )
     )
+
+
+def admin_access_review(role_grants: DataFrame, directory: DataFrame, accounts: DataFrame) -> DataFrame:
+    """For every held grant: is its holder active, is it redundant, how many active pupils it reaches.
+
+    ``directory`` has the accounts of all domains, ``accounts`` the pupils.  A grant is
+    redundant if its holder has a wider one, or an equal one with a smaller id.  Pupils are
+    counted per org unit once, and grants look the number up.
+    """
+    holders = directory.select(
+        F.col("primary_email").alias("assigned_to_lower"),
+        F.when(F.col("is_suspended"), "suspended").otherwise("active").alias("holder"))
+    scopes = role_grants.filter(F.col("assigned_to_lower").isNotNull()).groupBy(
+        F.col("assigned_to_lower").alias("p"), F.col("assigned_org_unit").alias("u")
+    ).agg(F.min("role_assignment_id").alias("first_id"))
+    everywhere = scopes.filter(F.col("u").isNull()).select("p", F.lit(True).alias("everywhere"))
+    nested = (
+        scopes.select("p", F.col("u").alias("inner"), F.explode(ancestor_paths("u", include_self=False)).alias("u"))
+        .join(scopes, ["p", "u"], "left_semi").select("p", F.col("inner").alias("u")).distinct()
+        .withColumn("nested", F.lit(True))
+    )
+    scopes = scopes.join(everywhere, "p", "left").join(nested, ["p", "u"], "left").select(
+        "p", "u", "first_id",
+        ((F.col("everywhere") & F.col("u").isNotNull()) | F.coalesce("nested", F.lit(False))).alias("covered"))
+    active = accounts.filter(~F.coalesce("is_suspended", F.lit(False)))
+    reached = (
+        active.groupBy("org_unit_path").agg(F.count("*").alias("n"))
+        .select(F.explode(ancestor_paths("org_unit_path")).alias("assigned_org_unit"), "n")
+        .groupBy("assigned_org_unit").agg(F.sum("n").alias("under"))
+    )
+    same = F.col("assigned_to_lower").eqNullSafe(F.col("p")) & F.col("assigned_org_unit").eqNullSafe(F.col("u"))
+    return (
+        role_grants.join(holders, "assigned_to_lower", "left")
+        .join(scopes, same, "left")
+        .join(reached, "assigned_org_unit", "left")
+        .crossJoin(F.broadcast(active.agg(F.count("*").alias("all_pupils"))))  # one row
+        .select(
+            "role_assignment_id", "assigned_to", "assigned_org_unit",
+            F.coalesce("holder", F.lit("missing")).alias("holder"),
+            F.coalesce(F.coalesce("covered", F.lit(False)) | (F.col("role_assignment_id") > F.col("first_id")),
+                       F.lit(False)).alias("redundant"),
+            F.when(F.col("assigned_org_unit").isNull(), F.col("all_pupils"))
+            .otherwise(F.coalesce("under", F.lit(0))).alias("active_pupils"))
+    )

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rostersync.operators import admins as adm
 from rostersync.operators import apply
 from rostersync.operators import groups as grp
+from rostersync.operators import history as hist
 from rostersync.operators import org_tree as tree
 from rostersync.operators import roster_checks as chk
 from rostersync.operators import users as usr
@@ -281,6 +282,25 @@ def rerun_user_actions(spark: SparkSession, folder: str) -> DataFrame:
     return cycles.rerun_user_actions(inputs.roster_users(spark, folder), plan.snapshot)
 
 
+# --- history and reviews ---------------------------------------------------------
+
+
+def account_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every directory account's states over time."""
+    return hist.account_history(inputs.directory_users(spark, folder), inputs.directory_reports(spark, folder))
+
+
+def directory_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Manual edits in the directory that departed from the roster."""
+    return hist.directory_drift(account_history(spark, folder), inputs.roster_users(spark, folder))
+
+
+def admin_access_review(spark: SparkSession, folder: str) -> DataFrame:
+    """Holder, redundancy and reach of every held password-reset grant."""
+    return adm.admin_access_review(
+        inputs.role_grants(spark, folder), inputs.directory_users(spark, folder), inputs.pupil_accounts(spark, folder))
+
+
 # --- groups ------------------------------------------------------------------
 
 

@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rostersync.operators import admins as adm
 from rostersync.operators import users as usr
-from rostersync.sources.literal_frames import literal_frame
-from rostersync.sources.change_sets import REPORT_SCHEMA, change_sets_report, write_change_sets
-
-
-def _report(spark: SparkSession, frames: dict[str, DataFrame]) -> DataFrame:
-    """The small per-region report (bounded by the number of region keys)."""
-    return literal_frame(spark, change_sets_report(frames), REPORT_SCHEMA)
+from rostersync.plans.settings import PUPIL_DOMAIN, RESET_ROLE
+from rostersync.sources.change_sets import read_change_set, write_change_sets, write_report
+from rostersync.sources.text_formats import (
+    ROSTER_ADMINS_JSON,
+    read_directory_csv,
+    read_role_assignments_csv,
+    read_roster_json,
+)
 
 
 def user_change_sets(classified: DataFrame) -> dict[str, DataFrame]:
@@ -39,7 +43,7 @@ def prep_users(
     try:
         frames = user_change_sets(classified)
         run_id = write_change_sets(spark, frames, root)
-        report = _report(spark, frames)
+        report = write_report(spark, frames, root, run_id)
     finally:
         classified.unpersist()
     return report, run_id
@@ -55,7 +59,34 @@ def prep_admins(
     try:
         frames = {"admin_create": creates}
         run_id = write_change_sets(spark, frames, root)
-        report = _report(spark, frames).drop("change_set")
+        report = write_report(spark, frames, root, run_id).drop("change_set")
     finally:
         creates.unpersist()
     return report, run_id
+
+
+# Columns of a change set in the common form, where they go by another name.
+_COMMON_NAMES = {"primary_email": "email", "admin_email": "email", "org_unit": "org"}
+_COMMON_COLUMNS = ["region_key", "region", "email", "firstname", "lastname", "suspended", "org",
+                   "password", "changepassword", "group_email"]
+
+
+def prep_from_exports(spark: SparkSession, exports: dict[str, str], root: str) -> DataFrame:
+    """Prepare users and admins from their export files; returns all written rows.
+
+    ``exports`` gives the files of ``roster_users`` and ``roster_admins`` (JSON) and of
+    ``directory_users`` and ``directory_admins`` (CSV).  The rows of the four change sets
+    are read back in one common form, null where a change set lacks a column.
+    """
+    accounts = usr.snapshot_domain_users(read_directory_csv(spark, exports["directory_users"]), PUPIL_DOMAIN)
+    grants = adm.snapshot_role_grants(read_role_assignments_csv(spark, exports["directory_admins"]), RESET_ROLE)
+    prep_users(spark, read_roster_json(spark, exports["roster_users"]), accounts, root)
+    prep_admins(spark, read_roster_json(spark, exports["roster_admins"], table=ROSTER_ADMINS_JSON), grants, root)
+
+    def common(name: str) -> DataFrame:
+        rows = read_change_set(spark, root, name).withColumnsRenamed(_COMMON_NAMES)
+        return rows.select(F.lit(name).alias("change_set"), *(
+            F.col(c) if c in rows.columns else F.lit(None).cast("string").alias(c) for c in _COMMON_COLUMNS))
+
+    names = ("user_create", "user_update", "group", "admin_create")
+    return reduce(DataFrame.unionByName, map(common, names))

@@ -10,7 +10,8 @@ one record to ``_runs`` only after all of them are written.  Readers open the
 newest run in that log, so only the latest complete run is readable: an
 empty run hides every earlier file, and a run that died half way is never
 seen.  Nothing is overwritten or deleted, which keeps a rerun after a failure
-safe and leaves earlier runs available for audit.
+safe.  Files of earlier runs hold initial passwords; whoever owns the folder
+should give it a retention rule.
 
 ``region`` keeps its original case inside the files; ``region_key`` is the
 folder name.  Rows with a null region are not written (a region is what the
@@ -19,6 +20,8 @@ apply step iterates over), and are reported instead.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +32,9 @@ from rostersync.sources.literal_frames import empty_frame
 from rostersync.sources.schemas import CHANGE_SET_SCHEMAS
 from rostersync.sources.text_formats import CSV_READ_OPTIONS, CSV_WRITE_OPTIONS
 
+# Folder value of the empty region key; Spark keeps no difference between '' and null there.
+EMPTY_KEY = "\u0001"
+
 RUN_LOG = "_runs"
 RUN_LOG_SCHEMA = T.StructType(
     [
@@ -37,14 +43,6 @@ RUN_LOG_SCHEMA = T.StructType(
         T.StructField("committed_at", T.TimestampType()),
     ]
 )
-REPORT_SCHEMA = T.StructType(
-    [
-        T.StructField("change_set", T.StringType()),
-        T.StructField("region_key", T.StringType()),
-        T.StructField("rows", T.LongType()),
-    ]
-)
-
 
 def writable_rows(df: DataFrame, by: str = "region") -> DataFrame:
     """The rows the sink writes, with their ``region_key``: non-null region only."""
@@ -61,6 +59,7 @@ def write_change_set(df: DataFrame, root: str, name: str, run_id: str, by: str =
     """
     (
         writable_rows(df, by)
+        .replace("", EMPTY_KEY, "region_key")
         .hint("rebalance", "region_key")
         .write.mode("errorifexists")
         .partitionBy("region_key")
@@ -89,12 +88,11 @@ def write_change_sets(
     return run_id
 
 
-def latest_run(spark: SparkSession, root: str) -> str:
-    """Id of the newest committed run under ``root``; raises when there is none."""
+def latest_run(spark: SparkSession, root: str, name: str) -> str:
+    """Id of the newest committed run that wrote ``name``; raises when there is none."""
     try:
-        row = spark.read.schema(RUN_LOG_SCHEMA).json(f"{root}/{RUN_LOG}").agg(
-            F.max("run_id").alias("run_id")
-        ).first()
+        log = spark.read.schema(RUN_LOG_SCHEMA).json(f"{root}/{RUN_LOG}")
+        row = log.filter(F.array_contains("change_sets", name)).agg(F.max("run_id").alias("run_id")).first()
     except AnalysisException as exc:
         raise FileNotFoundError(f"no committed change-set run under {root}") from exc
     if row is None or row["run_id"] is None:
@@ -102,6 +100,10 @@ def latest_run(spark: SparkSession, root: str) -> str:
     return row["run_id"]
 
 
+class SupersededRunError(ValueError):
+    """A change set of an earlier run was asked for."""
+
+
 def change_set_schema(name: str) -> T.StructType:
     return T.StructType(
         CHANGE_SET_SCHEMAS[name].fields + [T.StructField("region_key", T.StringType())]
@@ -118,38 +120,24 @@ def read_change_set(
     """Read a change set back with its declared schema, for all regions or one.
 
     The ``region_key`` filter prunes partitions, so only that region's files
-    are opened.  A region with nothing written gives zero rows.
+    are opened.  A region with nothing written gives zero rows.  Only the latest
+    run can be read; naming an earlier one raises :class:`SupersededRunError`.
     """
-    run_id = run_id or latest_run(spark, root)
+    latest = latest_run(spark, root, name)
+    if run_id not in (None, latest):
+        raise SupersededRunError(f"run {run_id} of {name} was replaced by {latest}")
     schema = change_set_schema(name)
     try:
         df = spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(
-            f"{root}/{name}/run={run_id}"
+            f"{root}/{name}/run={latest}"
         )
     except AnalysisException as exc:
         if "PATH_NOT_FOUND" not in str(exc):
             raise
         df = empty_frame(spark, schema)
     if region_key is not None:
-        df = df.filter(F.col("region_key") == F.lit(region_key))
-    return df
-
-
-def change_sets_report(frames: dict[str, DataFrame], by: str = "region") -> list[tuple]:
-    """Rows written per change set and ``region_key``, in one aggregation.
-
-    Each change set also gets a row with a null key counting the rows left
-    out for a null region (0 when none).  The result is small: one row per
-    change set and region key.
-    """
-    tagged = None
-    for name, df in frames.items():
-        part = df.select(F.lit(name).alias("change_set"), F.lower(F.col(by)).alias("region_key"))
-        tagged = part if tagged is None else tagged.unionByName(part)
-    counted = tagged.groupBy("change_set", "region_key").agg(F.count("*").alias("rows")).collect()
-    rows = [(r["change_set"], r["region_key"], r["rows"]) for r in counted]
-    have_null = {r[0] for r in rows if r[1] is None}
-    return rows + [(name, None, 0) for name in frames if name not in have_null]
+        df = df.filter(F.col("region_key") == F.lit(region_key or EMPTY_KEY))
+    return df.replace(EMPTY_KEY, "", "region_key")
 
 
 def change_set_report(name: str, df: DataFrame, by: str = "region") -> DataFrame:
@@ -170,6 +158,13 @@ def change_set_report(name: str, df: DataFrame, by: str = "region") -> DataFrame
     )
 
 
+def write_report(spark: SparkSession, frames: dict[str, DataFrame], root: str, run_id: str) -> DataFrame:
+    """Write the reports of a run's change sets as one table and read it back."""
+    path = f"{root}/_reports/run={run_id}"
+    reduce(DataFrame.unionByName, (change_set_report(n, df) for n, df in frames.items())).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 # Ledger of applied change sets: which (run, change set, region key) reached
 # a written snapshot.  Append-only, so a restart can tell finished regions
 # from the ones to apply again.

@@ -1,9 +1,4 @@
-"""Small DataFrames built from literals inside the JVM.
-
-Building a frame from a Python list ships the rows through Python workers;
-these helpers use ``range`` plus literal expressions instead, so run logs,
-reports and empty results cost no Python round trip.
-"""
+"""Empty DataFrames built inside the JVM, without a round trip through Python workers."""
 
 from __future__ import annotations
 
@@ -15,14 +10,3 @@ from pyspark.sql import types as T
 def empty_frame(spark: SparkSession, schema: T.StructType) -> DataFrame:
     """Zero rows with ``schema``."""
     return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
-
-
-def literal_frame(spark: SparkSession, rows: list[tuple], schema: T.StructType) -> DataFrame:
-    """A few rows given as tuples, typed by ``schema``."""
-    if not rows:
-        return empty_frame(spark, schema)
-    structs = [
-        F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(row, schema.fields)])
-        for row in rows
-    ]
-    return spark.range(1).select(F.explode(F.array(*structs)).alias("__r")).select("__r.*")

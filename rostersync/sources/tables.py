@@ -9,7 +9,7 @@ pruning and filter pushdown reach the Parquet reader.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rostersync.functions.columns import parse_true_false
@@ -52,12 +52,12 @@ def scan_roster_users(raw: DataFrame) -> DataFrame:
     return raw.select(*cols)
 
 
-def scan_directory_users(raw: DataFrame) -> DataFrame:
+def scan_directory_users(raw: DataFrame, *extra: Column) -> DataFrame:
     """Directory accounts bound by header name, with the suspension flag parsed.
 
     Accepts ``givenName`` or the dotted ``name.givenName`` (likewise for the
     family name).  ``is_suspended`` is true for ``True``, false for ``False``
-    (case ignored) and null for anything else.
+    (case ignored) and null for anything else.  ``extra`` columns follow.
     """
     # Header name found in the input for each export column (dotted alias allowed).
     have = set(raw.columns)
@@ -76,7 +76,14 @@ def scan_directory_users(raw: DataFrame) -> DataFrame:
             cols.append(parse_true_false(c.cast("string")).alias(ours))
         else:
             cols.append(c.cast("string").alias(ours))
-    return raw.select(*cols)
+    return raw.select(*cols, *extra)
+
+
+def scan_directory_reports(raw: DataFrame) -> DataFrame:
+    """Reports of an account's full state, with their number and the time of the state."""
+    require_columns(raw.columns, ["reportId", "reportedAt"], "directory_reports")
+    return scan_directory_users(
+        raw, F.col("reportId").cast("bigint").alias("report_id"), F.col("reportedAt").alias("reported_at"))
 
 
 def scan_roster_admins(raw: DataFrame) -> DataFrame:

@@ -21,7 +21,8 @@ empty field is the empty string.
 
 from __future__ import annotations
 
-import re
+from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,11 +30,17 @@ from pyspark.sql import types as T
 
 from rostersync.sources.literal_frames import empty_frame
 from rostersync.sources.schemas import (
+    ROSTER_ADMINS_COLUMNS,
     ROSTER_USERS_REQUIRED,
     ROSTER_USERS_SCHEMA,
     MissingColumnError,
 )
-from rostersync.sources.tables import scan_directory_users, scan_roster_users
+from rostersync.sources.tables import (
+    scan_directory_admins,
+    scan_directory_users,
+    scan_roster_admins,
+    scan_roster_users,
+)
 
 # A value that never occurs in real text.  Spark turns a field equal to the
 # null marker into null; pointing the marker here leaves a quoted empty field
@@ -65,28 +72,43 @@ CSV_WRITE_OPTIONS = {
 
 ROSTER_COLUMN_NAMES = [f.name for f in ROSTER_USERS_SCHEMA.fields]
 
-_COLUMNS_LAYOUT = re.compile(r'^\s*\{\s*("(?:[^"\\]|\\.)*"\s*:\s*\{)?\s*$|^\s*\{\s*"(?:[^"\\]|\\.)*"\s*:\s*\{')
+# First line of a document in the column layout: a brace, and the first column's if it is there.
+_COLUMNS_LAYOUT = r'^\s*\{\s*($|"([^"\\]|\\.)*+"\s*:\s*\{)'
 
 
-def detect_json_layout(spark: SparkSession, path: str) -> str:
-    """Tell the three roster layouts apart from the first non-blank line.
+class EmptyExportError(ValueError):
+    """An export file has no content, not even an empty list."""
 
-    Only the first 4 KiB of that line reach the driver.
-    """
+    def __init__(self, path: str):
+        super().__init__(f"{path} is empty")
+
+
+@dataclass(frozen=True)
+class JsonTable:
+    """A table that is exported as JSON: its columns, those it must have, and its scan."""
+
+    name: str
+    columns: list[str]
+    required: list[str]
+    scan: Callable[[DataFrame], DataFrame]
+
+
+def detect_json_layout(spark: SparkSession, path: str) -> str:
+    """Tell the three roster layouts apart from how the first non-blank line starts."""
+    line = F.col("value")
     head = (
         spark.read.text(path)
-        .select(F.substring("value", 1, 4096).alias("h"))
-        .filter(F.trim("h") != "")
+        .filter(F.trim("value") != "")
+        .select(
+            F.when(line.rlike(r"^\s*\["), F.lit("records"))
+            .when(line.rlike(_COLUMNS_LAYOUT), F.lit("columns"))
+            .otherwise(F.lit("lines"))
+        )
         .first()
     )
     if head is None:
-        return "records"
-    text = head["h"].lstrip()
-    if text.startswith("["):
-        return "records"
-    if _COLUMNS_LAYOUT.match(text):
-        return "columns"
-    return "lines"
+        raise EmptyExportError(path)
+    return head[0]
 
 
 def _typed_roster(raw: DataFrame) -> DataFrame:
@@ -109,8 +131,17 @@ def _typed_roster(raw: DataFrame) -> DataFrame:
     return raw.select(*cols)
 
 
-def _empty_roster(spark: SparkSession) -> DataFrame:
-    return empty_frame(spark, ROSTER_USERS_SCHEMA)
+ROSTER_USERS_JSON = JsonTable(
+    "roster_users", ROSTER_COLUMN_NAMES, ROSTER_USERS_REQUIRED, lambda raw: scan_roster_users(_typed_roster(raw))
+)
+ROSTER_ADMINS_JSON = JsonTable(
+    "roster_admins", list(ROSTER_ADMINS_COLUMNS), list(ROSTER_ADMINS_COLUMNS), scan_roster_admins
+)
+
+
+def _no_rows(spark: SparkSession, table: JsonTable) -> DataFrame:
+    text = T.StructType([T.StructField(c, T.StringType()) for c in table.columns])
+    return table.scan(empty_frame(spark, text))
 
 
 _TEXT_MAP = T.MapType(T.StringType(), T.StringType())
@@ -124,69 +155,69 @@ def _documents(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def _records_from_maps(spark: SparkSession, records: DataFrame) -> DataFrame:
+def _records_from_maps(spark: SparkSession, records: DataFrame, table: JsonTable) -> DataFrame:
     """Rows from one ``map<string,string>`` per record, after the key check."""
     present = records.select(
         F.count("*").alias("__n"),
-        *[F.max(F.map_contains_key("__m", c).cast("int")).alias(c) for c in ROSTER_USERS_REQUIRED],
+        *[F.max(F.map_contains_key("__m", c).cast("int")).alias(c) for c in table.required],
     ).first()
     if present["__n"] == 0:
-        return _empty_roster(spark)
-    missing = [c for c in ROSTER_USERS_REQUIRED if not present[c]]
+        return _no_rows(spark, table)
+    missing = [c for c in table.required if not present[c]]
     if missing:
-        raise MissingColumnError("roster_users", missing)
-    rows = records.select(*[F.col("__m")[c].alias(c) for c in ROSTER_COLUMN_NAMES])
-    return scan_roster_users(_typed_roster(rows))
+        raise MissingColumnError(table.name, missing)
+    rows = records.select(*[F.col("__m")[c].alias(c) for c in table.columns])
+    return table.scan(rows)
 
 
-def _read_array_layout(spark: SparkSession, path: str) -> DataFrame:
+def _read_array_layout(spark: SparkSession, path: str, table: JsonTable) -> DataFrame:
     records = _documents(spark, path).select(
         F.explode(F.from_json("value", T.ArrayType(_TEXT_MAP), _FAILFAST)).alias("__m")
     )
-    return _records_from_maps(spark, records)
+    return _records_from_maps(spark, records, table)
 
 
-def _read_line_layout(spark: SparkSession, path: str) -> DataFrame:
+def _read_line_layout(spark: SparkSession, path: str, table: JsonTable) -> DataFrame:
     records = (
         spark.read.text(path)
         .filter(F.trim("value") != "")
         .select(F.from_json("value", _TEXT_MAP, _FAILFAST).alias("__m"))
     )
-    return _records_from_maps(spark, records)
+    return _records_from_maps(spark, records, table)
 
 
-def _read_column_layout(spark: SparkSession, path: str) -> DataFrame:
-    doc_schema = T.StructType([T.StructField(c, _TEXT_MAP) for c in ROSTER_COLUMN_NAMES])
+def _read_column_layout(spark: SparkSession, path: str, table: JsonTable) -> DataFrame:
+    doc_schema = T.StructType([T.StructField(c, _TEXT_MAP) for c in table.columns])
     docs = _documents(spark, path).select(
         "__doc", F.from_json("value", doc_schema, _FAILFAST).alias("d")
     )
     # Column objects written by table exporters list the same row keys in the
     # same order; then rows can be zipped straight from the parsed maps.
-    first_keys = F.map_keys(F.col("d.email"))
+    first_keys = F.map_keys(F.col(f"d.{table.required[0]}"))
     aligned = F.lit(True)
-    for c in ROSTER_COLUMN_NAMES:
+    for c in table.columns:
         aligned = aligned & (
             F.col(f"d.{c}").isNull() | (F.map_keys(F.col(f"d.{c}")) == first_keys)
         )
     present = docs.select(
-        *[F.max(F.col(f"d.{c}").isNotNull().cast("int")).alias(c) for c in ROSTER_USERS_REQUIRED],
+        *[F.max(F.col(f"d.{c}").isNotNull().cast("int")).alias(c) for c in table.required],
         F.min(aligned.cast("int")).alias("__aligned"),
     ).first()
-    missing = [c for c in ROSTER_USERS_REQUIRED if not present[c]]
+    missing = [c for c in table.required if not present[c]]
     if missing:
-        raise MissingColumnError("roster_users", missing)
+        raise MissingColumnError(table.name, missing)
     if present["__aligned"] == 1:
         n = F.size(first_keys)
         values = [
             F.coalesce(
                 F.map_values(F.col(f"d.{c}")), F.array_repeat(F.lit(None).cast("string"), n)
             ).alias(c)
-            for c in ROSTER_COLUMN_NAMES
+            for c in table.columns
         ]
         rows = docs.select(F.explode(F.arrays_zip(*values)).alias("__r")).select(
-            *[F.col("__r")[c].alias(c) for c in ROSTER_COLUMN_NAMES]
+            *[F.col("__r")[c].alias(c) for c in table.columns]
         )
-        return scan_roster_users(_typed_roster(rows))
+        return table.scan(rows)
 
     def cells_of(name: str):
         return F.transform(
@@ -199,37 +230,47 @@ def _read_column_layout(spark: SparkSession, path: str) -> DataFrame:
     # One (column, row index, value) cell per entry, then one row per
     # (document, index); the shuffle spreads the rows over all tasks.
     cells = docs.select(
-        "__doc", F.explode(F.flatten(F.array(*[cells_of(c) for c in ROSTER_COLUMN_NAMES]))).alias("cell")
+        "__doc", F.explode(F.flatten(F.array(*[cells_of(c) for c in table.columns]))).alias("cell")
     ).select("__doc", "cell.*")
     rows = cells.groupBy("__doc", "idx").agg(
-        *[F.max(F.when(F.col("name") == c, F.col("value"))).alias(c) for c in ROSTER_COLUMN_NAMES]
+        *[F.max(F.when(F.col("name") == c, F.col("value"))).alias(c) for c in table.columns]
     )
-    return scan_roster_users(_typed_roster(rows.drop("__doc", "idx")))
+    return table.scan(rows.drop("__doc", "idx"))
 
 
-def read_roster_json(spark: SparkSession, path: str, layout: str = "auto") -> DataFrame:
+def read_roster_json(
+    spark: SparkSession, path: str, layout: str = "auto", table: JsonTable = ROSTER_USERS_JSON
+) -> DataFrame:
     """Read a roster JSON document in any of its layouts with the declared schema.
 
-    Fails with :class:`MissingColumnError` naming any missing required column;
-    an empty array gives zero rows with the full schema.
+    Fails with :class:`MissingColumnError` naming any missing required column, and
+    with :class:`EmptyExportError` if the file has no content.  An empty array gives
+    zero rows with the full schema.
     """
-    if layout == "auto":
-        layout = detect_json_layout(spark, path)
+    found = detect_json_layout(spark, path)
+    layout = found if layout == "auto" else layout
     if layout == "records":
-        return _read_array_layout(spark, path)
+        return _read_array_layout(spark, path, table)
     if layout == "lines":
-        return _read_line_layout(spark, path)
+        return _read_line_layout(spark, path, table)
     if layout == "columns":
-        return _read_column_layout(spark, path)
+        return _read_column_layout(spark, path, table)
     raise ValueError(f"unknown JSON layout {layout!r}")
 
 
+def _read_csv(spark: SparkSession, path: str) -> DataFrame:
+    """A CSV export with a header as text columns named by the header."""
+    raw = spark.read.options(**CSV_READ_OPTIONS).csv(path)
+    if not raw.columns:
+        raise EmptyExportError(path)
+    return raw
+
+
 def read_directory_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a directory account export (CSV with header), binding columns by name."""
-    raw = spark.read.options(**CSV_READ_OPTIONS).csv(path)
-    return scan_directory_users(raw)
+    return scan_directory_users(_read_csv(spark, path))
 
 
-def read_csv_table(spark: SparkSession, path: str) -> DataFrame:
-    """Read any CSV export with a header as text columns named by the header."""
-    return spark.read.options(**CSV_READ_OPTIONS).csv(path)
+def read_role_assignments_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read a role assignment export (CSV with header), binding columns by name."""
+    return scan_directory_admins(_read_csv(spark, path))

@@ -57,7 +57,7 @@ def test_only_latest_run_is_readable(spark, scratch):
     assert read_change_set(spark, scratch, "admin_create").count() == 1
     empty = _grants(spark, ROWS).filter(F.lit(False))
     last = write_change_sets(spark, {"admin_create": empty}, scratch)
-    assert latest_run(spark, scratch) == last
+    assert latest_run(spark, scratch, "admin_create") == last
     assert read_change_set(spark, scratch, "admin_create").count() == 0
 
 
