@@ -11,6 +11,7 @@ token counts (8 bytes each), then all token ids (4 bytes each), little endian.
 
 from __future__ import annotations
 
+import re
 import struct
 import zlib
 from collections.abc import Iterator
@@ -32,12 +33,24 @@ _SKIP, _SEEK, _SEEK_END = 0x184D2A50, 0x184D2A5E, 0x8F92EAB1  # magic numbers of
 _MISSING = -(1 << 63)  # stands for a null document id, first in order
 
 
+# Latin letters whose small form is one letter, and perhaps a mark that ends a clause.
+_PLAIN = re.compile("([A-Za-zÀ-ÖØ-öø-įı-ſ]+)([.,]?)")
+
+
+def byte_letters() -> dict[int, int]:
+    """The characters that byte-level tokenizers write bytes as: printable ones as themselves."""
+    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = [b for b in range(256) if b not in printable]
+    return {b: 256 + i for i, b in enumerate(others)}
+
+
 class WordEncoder:
-    """Token ids of whole texts by a tokenizer that never looks across white space.
+    """Token ids of whole texts by a byte-level, lower-casing tokenizer that splits at white space.
 
-    Each distinct run of other characters is encoded once and its packed ids are kept,
-    up to ``keep`` of them.  Runs are sent to the tokenizer together, with a special
-    token between them.
+    Each distinct run of other characters is encoded once and its packed ids are kept, up
+    to ``keep`` of them.  A word of plain letters is one piece to the tokenizer, so it goes
+    to the vocabulary's model directly.  All other runs take the tokenizer's whole way,
+    together, with a special token between them.
     """
 
     def __init__(self, tokenizer_json: str, keep: int = 1_000_000):
@@ -47,6 +60,8 @@ class WordEncoder:
         mark, token = max(self.tokenizer.get_added_tokens_decoder().items())
         self.mark, self.mark_text = mark, token.content
         self.keep, self.known = keep, dict[bytes, bytes]()
+        self.model, self.letters = self.tokenizer.model, byte_letters()
+        self.marks = {m: self._ids(m).tobytes() if m else b"" for m in ("", ".", ",")}
 
     def packed(self, texts: list[bytes]) -> list[bytes]:
         """The ids of UTF-8 texts as little-endian unsigned 32-bit integers."""
@@ -60,18 +75,30 @@ class WordEncoder:
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
     def _learn(self, new: set[bytes]) -> None:
-        odd = [w for w in new if b"<|" in w]
-        plain = list(new.difference(odd))
-        for w in odd:
-            self.known[w] = self._ids(w.decode("utf-8", "replace")).tobytes()
-        if plain:
-            ids = self._ids(self.mark_text.join(w.decode("utf-8", "replace") for w in plain))
+        rest = []
+        for w in new:
+            plain = _PLAIN.fullmatch(text := w.decode("utf-8", "replace"))
+            if plain:
+                self.known[w] = self._word(plain[1].lower().encode()) + self.marks[plain[2]]
+            elif "<|" in text:
+                self.known[w] = self._ids(text).tobytes()
+            else:
+                rest.append(w)
+        if rest:
+            ids = self._ids(self.mark_text.join(w.decode("utf-8", "replace") for w in rest))
             ends = np.append(np.flatnonzero(ids == self.mark), len(ids))
             raw, at = ids.tobytes(), 0
-            for w, end in zip(plain, ends.tolist()):
+            for w, end in zip(rest, ends.tolist()):
                 self.known[w] = raw[4 * at:4 * end]
                 at = end + 1
 
+    def _word(self, word: bytes) -> bytes:
+        ids = self.known.get(word)
+        if ids is None:
+            pieces = self.model.tokenize(word.decode("latin-1").translate(self.letters))
+            ids = self.known[word] = struct.pack(f"<{len(pieces)}I", *(p.id for p in pieces))
+        return ids
+
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
 
