@@ -39,7 +39,8 @@ from rostersync.llm.tables import join_narrow, saved
 COUNTED = np.uint64(3 << 61)
 # A shingle in so many sets is frequent; at most MOST_FREQUENT are treated so.
 FREQUENT, MOST_FREQUENT = 64, 1 << 20
-BATCH_GRAMS = 1_000_000
+# A batch of documents ends at either; nodes are numbered by 16 bits, and come 512 at a time.
+BATCH_GRAMS, BATCH_NODES = 1_000_000, 65_000
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -116,7 +117,7 @@ def count_in_batches(width: int, groups: int):
                     if own[-1] not in nodes:
                         nodes[own[-1]] = len(grams), grams[grams < COUNTED]
                         held += len(nodes[own[-1]][1])
-                if held >= BATCH_GRAMS:
+                if held >= BATCH_GRAMS or len(nodes) >= BATCH_NODES:
                     yield from _dealt(keys, ids, own, nodes, groups)
                     keys, ids, own, nodes, held = [], [], [], {}, 0
         if own:
@@ -135,14 +136,14 @@ def _dealt(keys: list, ids: list, own: list, nodes: dict, groups: int) -> Iterat
                  n=[nodes[x][0] for x in own], alone=[alone[x] for x in own])
     yield _mixed(2, batch=[batch], owners=[_cut(np.array(list(nodes)), "<i8")])
     group = (gram * _MIX >> np.uint64(33)) % np.uint64(groups)
-    order = np.argsort(group, kind="stable")
+    order = np.lexsort((times > 1, group))  # in each group those that were repeated come last
     used, starts = np.unique(group[order], return_index=True)
     parts = np.split(order, starts[1:])
     if len(order):
         yield _mixed(1, batch=[batch] * len(used), part=used.astype(np.int32).tolist(),
                      grams=[_cut(gram[p], "<u8") for p in parts],
-                     owners=[_cut(owner[first[p]], "<u4") for p in parts],
-                     times=[_cut(times[p], "<u4") for p in parts])
+                     owners=[_cut(owner[first[p]], "<u2") for p in parts],
+                     times=[_cut(times[p][times[p] > 1], "<u4") for p in parts])
 
 
 _KINDS = {"batch": "long", "row_key": "long", "doc_id": "long", "node": "long", "n": "long", "alone": "long",
@@ -164,11 +165,13 @@ def meet(table: pa.Table) -> pa.Table:
     The last row lists frequent shingles and their counts, without a batch.
     """
     sent = [np.frombuffer(x, "<u8") for x in table.column("grams").to_pylist()]
-    times = np.frombuffer(b"".join(table.column("times").to_pylist()), "<u4")
+    times = np.concatenate([
+        np.append(np.ones(len(x) - len(t) // 4, np.uint32), np.frombuffer(t, "<u4"))
+        for x, t in zip(sent, table.column("times").to_pylist())])
     gram, which = np.unique(np.concatenate(sent), return_inverse=True)
     total = np.bincount(which, times, len(gram)).astype(np.int64)
     shared = np.split((times == 1) & (total[which] > 1), np.cumsum([len(x) for x in sent])[:-1])
-    owners = [np.frombuffer(x, "<u4")[s] for x, s in zip(table.column("owners").to_pylist(), shared)]
+    owners = [np.frombuffer(x, "<u2")[s] for x, s in zip(table.column("owners").to_pylist(), shared)]
     often = total >= FREQUENT
     return pa.table({
         "batch": pa.array([*table.column("batch").to_pylist(), None], pa.int64()),
@@ -181,7 +184,7 @@ def sum_up(table: pa.Table) -> pa.Table:
     """(node, elsewhere) of one batch from the parts' answers and the list of its nodes."""
     rows = table.to_pylist()
     nodes = np.frombuffer(next(r["owners"] for r in rows if r["listed"]), "<i8")
-    found = np.frombuffer(b"".join(r["owners"] for r in rows if not r["listed"]), "<u4")
+    found = np.frombuffer(b"".join(r["owners"] for r in rows if not r["listed"]), "<u2")
     return pa.table({"node": nodes, "elsewhere": np.bincount(found, minlength=len(nodes)).astype(np.int64)})
 
 
