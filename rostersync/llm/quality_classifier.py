@@ -72,7 +72,8 @@ def train_quality(
         yield pa.RecordBatch.from_pydict({"weights": [fit(rows, bits).tobytes()]})
 
     ordered = rounds.repartition(1).sortWithinPartitions("round", "order", "text")
-    return np.frombuffer(ordered.mapInArrow(learn, "weights binary").first()[0], np.float32)
+    row = ordered.mapInArrow(learn, "weights binary").first()
+    return np.frombuffer(row[0], np.float32) if row else np.zeros((1 << bits) + 1, np.float32)
 
 
 def score_quality(docs: DataFrame, weights: np.ndarray, text: str = "text") -> DataFrame:
