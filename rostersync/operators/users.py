@@ -54,8 +54,8 @@ def snapshot_domain_users(accounts: DataFrame, domain: str) -> DataFrame:
     )
 
 
-def match_users(roster: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Left join of roster rows to accounts on the exact email.
+def match_users(roster: DataFrame, accounts: DataFrame, how: str = "left") -> DataFrame:
+    """Left (or inner) join of roster rows to accounts on the exact email.
 
     Adds ``in_directory`` (paired) and ``want_suspended`` (suspended is
     exactly ``on``).  Repeated keys on either side multiply rows.  Null
@@ -67,7 +67,7 @@ def match_users(roster: DataFrame, accounts: DataFrame) -> DataFrame:
     key = spread_null_key(F.col("email"))
     left = roster.withColumn("__key", key)
     return (
-        salted_join(left, acc, "__key", "primary_email", "left")
+        salted_join(left, acc, "__key", "primary_email", how)
         .drop("__key")
         .withColumn("in_directory", F.col("primary_email").isNotNull())
         .withColumn("want_suspended", flag_on("suspended"))
@@ -103,6 +103,22 @@ def classify_users(roster: DataFrame, accounts: DataFrame) -> DataFrame:
     return classify(match_users(roster, accounts))
 
 
+def classify_pairs(roster: DataFrame, accounts: DataFrame) -> DataFrame:
+    """The rows of :func:`classify_users` that have an account, by an inner join."""
+    return classify(match_users(roster.filter(F.col("email").isNotNull()), accounts, "inner"))
+
+
+def classify_new(roster: DataFrame, accounts: DataFrame) -> DataFrame:
+    """The roster rows of :func:`classify_users` with outcome ``create``, by an anti join."""
+    active = roster.filter(F.col("suspended") == "off").withColumn(
+        "__key", spread_null_key(F.col("email")))
+    return (
+        salted_join(active, accounts.select("primary_email"), "__key", "primary_email", "left_anti")
+        .drop("__key")
+        .withColumn("outcome", F.lit("create"))
+    )
+
+
 def user_actions(classified: DataFrame) -> DataFrame:
     """``email, region, action`` for every row or pair to create or update."""
     return classified.filter(F.col("outcome").isin(*ACTIONS)).select(

@@ -31,6 +31,16 @@ def _classified(spark: SparkSession, folder: str) -> DataFrame:
     return usr.classify_users(inputs.roster_users(spark, folder), inputs.pupil_accounts(spark, folder))
 
 
+def _with_account(spark: SparkSession, folder: str) -> DataFrame:
+    """Only the classified pairs, for jobs that need nothing else."""
+    return usr.classify_pairs(inputs.roster_users(spark, folder), inputs.pupil_accounts(spark, folder))
+
+
+def _without_account(spark: SparkSession, folder: str) -> DataFrame:
+    """Only the roster rows to create, for jobs that need nothing else."""
+    return usr.classify_new(inputs.roster_users(spark, folder), inputs.pupil_accounts(spark, folder))
+
+
 # --- scans and snapshots -------------------------------------------------
 
 
@@ -79,12 +89,12 @@ def user_actions(spark: SparkSession, folder: str) -> DataFrame:
 
 def users_to_create(spark: SparkSession, folder: str) -> DataFrame:
     """The user_create change set."""
-    return usr.users_to_create(_classified(spark, folder))
+    return usr.users_to_create(_without_account(spark, folder))
 
 
 def users_to_update(spark: SparkSession, folder: str) -> DataFrame:
     """The user_update change set."""
-    return usr.users_to_update(_classified(spark, folder))
+    return usr.users_to_update(_with_account(spark, folder))
 
 
 def distinct_groups(spark: SparkSession, folder: str) -> DataFrame:
@@ -260,7 +270,7 @@ def _planned(spark: SparkSession, folder: str, job: str) -> cycles.PlannedCycle:
 
 def apply_user_creates(spark: SparkSession, folder: str) -> DataFrame:
     """Pupil snapshot with the create change set applied."""
-    c = _classified(spark, folder)
+    c = _without_account(spark, folder)
     return apply.apply_user_creates(
         inputs.pupil_accounts(spark, folder),
         writable_rows(usr.users_to_create(c, keep_version=True)),
@@ -269,7 +279,7 @@ def apply_user_creates(spark: SparkSession, folder: str) -> DataFrame:
 
 def apply_user_updates(spark: SparkSession, folder: str) -> DataFrame:
     """Pupil snapshot with the update change set applied."""
-    c = _classified(spark, folder)
+    c = _with_account(spark, folder)
     return apply.apply_user_updates(
         inputs.pupil_accounts(spark, folder),
         writable_rows(usr.users_to_update(c, keep_version=True)),
@@ -418,17 +428,16 @@ def stream_region_action_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def continuous_directory_reconcile(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream roster and directory changes; return the changes still pending."""
+    """Stream roster and directory changes in, apply what they require and return it."""
     work = _run_stream(spark, folder, "continuous_directory_reconcile", with_actions=False)
     dr.run_directory_upsert(
         dr.read_directory_stream(spark, f"{folder.rstrip('/')}/directory_users.parquet"),
         f"{work}/directory_state",
         f"{work}/directory_checkpoint",
     )
-    return dr.pending_changes(
-        rs.read_keyed_roster(spark, f"{work}/roster_latest"),
-        dr.read_directory_state(spark, f"{work}/directory_state"),
+    return dr.converge(
+        rs.compact_roster(spark, f"{work}/roster_latest"),
+        f"{work}/directory_state",
         inputs.group_members(spark, folder),
-        f"{work}/pending",
-    )
-
+        f"{work}/converged",
+    ).changes

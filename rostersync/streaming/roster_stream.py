@@ -7,8 +7,9 @@ late, older record never replaces a newer one.  ``foreachBatch`` upserts those
 records into the keyed table and, when directory accounts are given, writes
 each touched email's current action next to them.
 
-The keyed table is stored as append-only batch layers; reading it takes the
-newest record per email.  A micro-batch replayed after a restart writes the
+The keyed table is stored as batch layers over a compacted base
+(:mod:`rostersync.streaming.keyed_table`); reading it takes the newest record per
+email.  A micro-batch replayed after a restart writes the
 same records again, which the read resolves to one row, so the result has no
 lost or doubled rows whatever the arrival order, batch sizes or restarts.
 Progress lives in the query's checkpoint folder, which must be on shared
@@ -18,15 +19,14 @@ storage.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rostersync.operators import users as usr
-from rostersync.sources.literal_frames import empty_frame
 from rostersync.sources.schemas import ROSTER_USERS_SCHEMA
 from rostersync.sources.tables import scan_roster_users
+from rostersync.streaming import keyed_table
 
 ROSTER_COLUMNS = [f.name for f in ROSTER_USERS_SCHEMA.fields]
 ACTION_SCHEMA = T.StructType(
@@ -35,9 +35,9 @@ ACTION_SCHEMA = T.StructType(
         T.StructField("region", T.StringType()),
         T.StructField("action", T.StringType()),
         T.StructField("updated_at", T.TimestampType()),
-        T.StructField("batch_id", T.LongType()),
     ]
 )
+NEWEST = ["updated_at", "batch_id"]
 
 
 def file_stream_path(path: str) -> str:
@@ -74,7 +74,7 @@ def latest_per_email(stream: DataFrame) -> DataFrame:
     )
 
 
-def _actions_of(batch: DataFrame, accounts: DataFrame, batch_id: int) -> DataFrame:
+def _actions_of(batch: DataFrame, accounts: DataFrame) -> DataFrame:
     """Current outcome of each email in ``batch`` (one account per email at most).
 
     The accounts are first cut down to the batch's emails with a semi join.
@@ -86,7 +86,6 @@ def _actions_of(batch: DataFrame, accounts: DataFrame, batch_id: int) -> DataFra
         "region",
         F.col("outcome").alias("action"),
         "updated_at",
-        F.lit(batch_id).cast("bigint").alias("batch_id"),
     )
 
 
@@ -107,11 +106,9 @@ def run_roster_upsert(
     def upsert(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode(
-                "append"
-            ).parquet(table)
+            keyed_table.append_layer(batch, table, batch_id)
             if accounts is not None and actions_table:
-                _actions_of(batch, accounts, batch_id).write.mode("append").parquet(actions_table)
+                keyed_table.append_layer(_actions_of(batch, accounts), actions_table, batch_id)
         finally:
             batch.unpersist()
 
@@ -135,36 +132,21 @@ def run_roster_upsert(
     return query
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException as exc:
-        if "PATH_NOT_FOUND" not in str(exc):
-            raise
-        return empty_frame(spark, schema)
+def read_keyed_roster(spark: SparkSession, table: str, upto: int | None = None) -> DataFrame:
+    """The keyed table: newest record per email, the eleven roster columns."""
+    return keyed_table.newest_rows(spark, table, ROSTER_USERS_SCHEMA, "email", NEWEST, upto)
 
 
-def read_keyed_roster(spark: SparkSession, table: str) -> DataFrame:
-    """The keyed table: newest record per email, the eleven roster columns."""
-    layers = _read_or_empty(
-        spark, table, T.StructType(ROSTER_USERS_SCHEMA.fields + [T.StructField("batch_id", T.LongType())])
-    )
-    return (
-        layers.groupBy("email")
-        .agg(F.max_by(F.struct(*ROSTER_COLUMNS), F.struct("updated_at", "batch_id")).alias("__r"))
-        .select("__r.*")
-    )
+def compact_roster(spark: SparkSession, table: str) -> DataFrame:
+    """Write the newest record per email as the table's base and return those records."""
+    upto = keyed_table.last_batch(spark, table)
+    return keyed_table.write_base(read_keyed_roster(spark, table, upto), table, upto)
 
 
 def read_current_actions(spark: SparkSession, actions_table: str) -> DataFrame:
     """``email, region, action`` of every email whose newest record needs an action."""
-    layers = _read_or_empty(spark, actions_table, ACTION_SCHEMA)
-    latest = layers.groupBy("email").agg(
-        F.max_by(F.struct("region", "action"), F.struct("updated_at", "batch_id")).alias("__a")
-    )
-    return latest.select("email", "__a.region", "__a.action").filter(
-        F.col("action").isin(*usr.ACTIONS)
-    )
+    latest = keyed_table.newest_rows(spark, actions_table, ACTION_SCHEMA, "email", NEWEST)
+    return latest.select("email", "region", "action").filter(F.col("action").isin(*usr.ACTIONS))
 
 
 def region_action_counts(actions: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ import os
 
 from rostersync.operators import users as usr
 from rostersync.sources import tables
+from rostersync.streaming import directory_reconcile as dr
 from rostersync.streaming import roster_stream as rs
 from tests import golden
 
@@ -65,35 +66,75 @@ def test_stream_actions_follow_newest_record(spark, scratch):
     assert counts == {("North", "create", 1), (None, "create", 1), ("East", "create", 1)}
 
 
-def test_directory_changes_stream_in(spark, scratch):
-    from rostersync.streaming import directory_reconcile as dr
+def _pairs(rows, kind):
+    return {(r.email, r.region, r.action) for r in rows if r.change_kind == kind}
 
+
+def test_directory_changes_are_applied_and_settle(spark, scratch):
     raw = golden.frames(spark)
     roster = tables.scan_roster_users(raw["roster_users"])
     members = tables.scan_group_members(raw["group_members"])
-    d_src, d_table, d_ckpt = (os.path.join(scratch, x) for x in ("dsrc", "dt", "dc"))
-    raw["directory_users"].write.parquet(os.path.join(d_src, "b0"))
-    rs_src = os.path.join(scratch, "rsrc")
-    raw["roster_users"].write.parquet(rs_src)
-
-    def pending(tag):
-        dr.run_directory_upsert(dr.read_directory_stream(spark, d_src + "/*"), d_table, d_ckpt)
-        state = dr.read_directory_state(spark, d_table)
-        return dr.pending_changes(roster, state, members, os.path.join(scratch, tag),
-                                  domain="example.org")
-
-    before = {tuple(r) for r in pending("p0").collect()}
-    assert ("account", "first@example.org", None, "North", "update") in before
-    # The batch result equals the batch operators over the same inputs.
+    source, table, progress = (os.path.join(scratch, x) for x in ("source", "table", "progress"))
+    raw["directory_users"].write.parquet(os.path.join(source, "b0"))
+
+    def stream_in():
+        dr.run_directory_upsert(dr.read_directory_stream(spark, source + "/*"), table, progress)
+
+    def converge(tag, members):
+        return dr.converge(roster, table, members, os.path.join(scratch, tag), domain="example.org")
+
+    stream_in()
+    first = converge("first", members)
+    # The changes are those of the batch operators over the same inputs.
     accounts = usr.snapshot_domain_users(tables.scan_directory_users(raw["directory_users"]),
                                          "example.org")
     batch = {(r.email, r.region, r.action)
              for r in usr.user_actions(usr.classify_users(roster, accounts)).collect()}
-    assert {(e, r, a) for k, e, _, r, a in before if k == "account"} == batch
-    # The directory now reports first@ with the roster's first name (made-up row).
-    fixed = [("first@example.org", "Ed", "Ray", "/Students/North", "False")]
-    spark.createDataFrame(fixed, raw["directory_users"].schema).write.parquet(
-        os.path.join(d_src, "b1"))
-    after = {tuple(r) for r in pending("p1").collect()}
-    assert ("account", "first@example.org", None, "North", "update") not in after
-    assert before - after == {("account", "first@example.org", None, "North", "update")}
+    found = _pairs(first.changes.collect(), "account")
+    assert found == batch and ("first@example.org", "North", "update") in found
+
+    # What is left after applying them is left again each time.
+    second = converge("second", first.members)
+    left = _pairs(second.changes.collect(), "account")
+    assert ("first@example.org", "North", "update") not in left and len(left) < len(found)
+    assert _pairs(second.changes.collect(), "membership") == set()
+    third = converge("third", second.members)
+    assert _pairs(third.changes.collect(), "account") == left
+
+    # Someone changes the name by hand (made-up row): the report calls for an update again.
+    renamed = [("first@example.org", "Edited", "Ray", "/Students/North", "False")]
+    spark.createDataFrame(renamed, raw["directory_users"].schema).write.parquet(
+        os.path.join(source, "b1"))
+    stream_in()
+    again = _pairs(converge("fourth", third.members).changes.collect(), "account")
+    assert again - left == {("first@example.org", "North", "update")}
+
+
+def test_newest_report_of_one_batch_wins(spark, scratch):
+    schema = golden.frames(spark)["directory_users"].schema
+    source, table, progress = (os.path.join(scratch, x) for x in ("source", "table", "progress"))
+    for i, name in enumerate(["Zoe", "Max", "Ann"]):  # made-up reports of one account
+        path = os.path.join(source, f"b{i}")
+        spark.createDataFrame([("a@x.org", name, "L", "/S", "False")], schema).coalesce(1).write.parquet(path)
+        for file in os.listdir(path):
+            os.utime(os.path.join(path, file), (1_700_000_000 + i, 1_700_000_000 + i))
+    dr.run_directory_upsert(dr.read_directory_stream(spark, source + "/*"), table, progress)
+    assert [r.given_name for r in dr.read_directory_state(spark, table).collect()] == ["Ann"]
+
+
+def test_compacted_roster_reads_as_before(spark, scratch):
+    source, table, progress = (os.path.join(scratch, x) for x in ("source", "table", "progress"))
+    parts = _versions(spark)
+
+    def stream_in(i):
+        parts[i].write.parquet(os.path.join(source, f"p{i}"))
+        rs.run_roster_upsert(rs.read_roster_stream(spark, source + "/*", 1), table, progress)
+
+    stream_in(0)
+    stream_in(1)
+    before = {tuple(r) for r in rs.read_keyed_roster(spark, table).collect()}
+    assert {tuple(r) for r in rs.compact_roster(spark, table).collect()} == before
+    assert {tuple(r) for r in rs.read_keyed_roster(spark, table).collect()} == before
+    stream_in(2)
+    assert {r.email: r.firstname for r in rs.read_keyed_roster(spark, table).collect()} == {
+        "a@x.org": "A3", "b@x.org": "B2", "c@x.org": "C1", "d@x.org": "D1"}
