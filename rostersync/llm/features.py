@@ -56,6 +56,7 @@ def labelled_sample(
     """(text, label) of up to ``max_rows`` labelled documents that aren't held out.
 
     The choice depends on the key's hash alone.  Rows without a key, label or text are left out.
+    Of several texts under one key, the smallest is taken, so a repeated key can't exceed the bound.
     """
     chosen = (
         labels.where(~held_out(F.col(key)) & F.col(key).isNotNull() & F.col(label).isNotNull())
@@ -63,5 +64,6 @@ def labelled_sample(
         .orderBy(F.xxhash64("k"), "label").limit(max_rows)
     )
     # At most max_rows pairs of numbers are broadcast.
-    return docs.join(F.broadcast(chosen), F.col(key) == F.col("k")).where(F.col(text).isNotNull()).select(
-        F.col(text).cast("binary").alias("text"), "label", F.xxhash64("k").alias("order"))
+    texts = docs.join(F.broadcast(chosen), F.col(key) == F.col("k")).where(F.col(text).isNotNull())
+    return texts.groupBy("k", "label").agg(F.min(F.col(text).cast("binary")).alias("text")).select(
+        "text", "label", F.xxhash64("k").alias("order"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from rostersync.llm import (
     chat, decontaminate, licences, line_rules, mixing, ngram_join, quality_classifier, sharding, token_files, toxicity,
 )
+from rostersync.llm.features import labelled_sample
 from tests.llm import brute
 
 LONG = " ".join(f"w{i}" for i in range(60))
@@ -137,3 +138,11 @@ def test_boilerplate_lines_go_and_depleted_documents_fail(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
     kept = {r.doc_id: r.text for r in line_rules.kept_documents(docs, line_rules.judge_documents(docs)).collect()}
     assert sorted(kept) == list(range(1, 40)) and not any("notice" in t for t in kept.values())
+
+
+def test_repeated_keys_stay_within_the_sample_bound(spark):
+    docs = spark.range(400).selectExpr("id % 8 AS doc_id", "concat('text ', id) AS text")
+    labels = spark.range(8).selectExpr("id AS doc_id", "cast(id % 2 AS int) AS quality")
+    sample = labelled_sample(docs, labels.union(labels), "quality", max_rows=5).collect()
+    assert 0 < len(sample) <= 5
+    assert len({r.order for r in sample}) == len(sample)
