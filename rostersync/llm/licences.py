@@ -1,8 +1,8 @@
 """Find licence statements by ordered signature rules.
 
-A text is read as lower-case words with single spaces.  Each rule has a keyword, a
-pattern over the words, a priority and a confidence.  Only texts with a common licence
-word are searched, and in them only rules whose keyword occurs.  Where detections
+A text is read as lower-case words with single spaces.  Each rule has a cue, a keyword, a
+pattern over the words, a priority and a confidence.  Only texts with a cue, such as
+"licen" or "under", are searched, and in them only rules whose keyword occurs.  Where detections
 overlap, one that lies inside another is dropped, and of two with equal ends the rule
 with the smaller priority number stays.
 """
@@ -10,6 +10,7 @@ with the smaller priority number stays.
 from __future__ import annotations
 
 import json
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -61,17 +62,18 @@ NAMES = [
     ("cc-by-nc", "creative commons", "creative commons attribution non ?commercial(?: [1-4] [0-5])?"),
 ]
 
-# How texts refer to a licence by name, surest first: pattern, confidence.
+# How texts refer to a licence by name, surest first: cue (part of a word that is always there),
+# pattern, confidence.
 STATEMENTS = [
-    ("spdx licen[cs]e identifier (?:{})", 1.0),
-    ("(?:licensed|released|distributed|available|published|provided) under (?:the )?(?:terms of (?:the )?)?(?:{})(?: licen[cs]e)?", 0.95),
-    ("under (?:the )?(?:terms (?:and conditions )?of (?:the )?)?(?:{})(?: licen[cs]e)?", 0.9),
-    ("subject to (?:the )?(?:terms of (?:the )?)?(?:{})(?: licen[cs]e)?", 0.85),
-    ("licen[cs]e:? (?:{})", 0.8),
-    ("(?:the )?(?:{}) licen[cs]e", 0.7),
+    ("licen", "spdx licen[cs]e identifier (?:{})", 1.0),
+    ("under", "(?:licensed|released|distributed|available|published|provided) under (?:the )?(?:terms of (?:the )?)?(?:{})(?: licen[cs]e)?", 0.95),
+    ("under", "under (?:the )?(?:terms (?:and conditions )?of (?:the )?)?(?:{})(?: licen[cs]e)?", 0.9),
+    ("subject", "subject to (?:the )?(?:terms of (?:the )?)?(?:{})(?: licen[cs]e)?", 0.85),
+    ("licen", "licen[cs]e:? (?:{})", 0.8),
+    ("licen", "(?:the )?(?:{}) licen[cs]e", 0.7),
 ]
 
-# Statements that name no licence by a version.
+# Statements that name no licence by a version: label, keyword and cue, pattern, confidence.
 OTHER_RULES = [
     ("all-rights-reserved", "reserved", "all rights reserved", 0.9),
     ("public-domain", "domain", "(?:in|into|to) the public domain", 0.8),
@@ -91,19 +93,20 @@ def signature_rules(phrases: dict[str, str]) -> list[dict]:
         for v in versions:
             number = v if " " in v else f"{v}(?: 0)?"
             names.append((f"{family}-{v.replace(' ', '.')}", keyword, f"{name}(?: version| v)? ?{number}"))
-    rules = [(label, words, words, 0.9) for words, label in phrases.items()]
-    for pattern, sure in STATEMENTS:
-        rules += [(label, keyword, pattern.format(name), sure) for label, keyword, name in names]
-    rules += OTHER_RULES
-    return [{"priority": i, "label": label, "keyword": keyword, "pattern": f"(?<= )(?:{pattern})(?= )",
+    rules = [(max(words.split(), key=len), label, words, words, 0.9) for words, label in phrases.items()]
+    for cue, pattern, sure in STATEMENTS:
+        rules += [(cue, label, keyword, pattern.format(name), sure) for label, keyword, name in names]
+    rules += [(keyword, label, keyword, pattern, sure) for label, keyword, pattern, sure in OTHER_RULES]
+    return [{"priority": i, "label": label, "cue": cue, "keyword": keyword, "pattern": f"(?<= )(?:{pattern})(?= )",
              "sure": sure, "phrase": i < len(phrases)}
-            for i, (label, keyword, pattern, sure) in enumerate(rules)]
+            for i, (cue, label, keyword, pattern, sure) in enumerate(rules)]
 
 
-def keyword_gate(rules: list[dict]) -> str:
-    """A pattern over the raw text that holds wherever some rule's keyword can stand."""
-    keywords = {r["keyword"].split(" ")[0] for r in rules}
-    return "(?i)" + "|".join(sorted(k for k in keywords if not any(o != k and o in k for o in keywords)))
+def has_cue(lower_text: Column, rules: list[dict]) -> Column:
+    """Whether a text in lower case has the cue of some rule."""
+    cues = {r["cue"] for r in rules}
+    fewest = sorted(c for c in cues if not any(o != c and o in c for o in cues))
+    return reduce(Column.__or__, (F.contains(lower_text, F.lit(c)) for c in fewest))
 
 
 def _spaces(text: Column) -> Column:
@@ -158,11 +161,12 @@ def scan_licences(docs: DataFrame, phrases: dict[str, str], text: str = "text")
 
     start = F.struct(F.lit(0).alias("reach"), F.array().cast(kind).alias("kept"))
     return (
-        docs.withColumn("n_words", count_matches(F.col(text), r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"))
-        .withColumn("__words", F.when(F.rlike(F.col(text), F.lit(keyword_gate(listed))), words))
+        docs.withColumn("n_words", count_matches(F.col(text), r"[0-9A-Za-z\x{80}-\x{10FFFF}]++"))
+        .withColumn("__lower", F.lower(text))
+        .withColumn("__words", F.when(has_cue(F.col("__lower"), listed), words))
         .withColumn("__hits", F.coalesce(hits, F.array()))
         .withColumn("licences", F.aggregate(outer_first, start, suppress, lambda s: s["kept"]))
         .withColumn("phrase_hits", F.transform(F.filter("__hits", lambda h: h["phrase"]), lambda h: F.struct(
             h["start"].alias("start"), h["end"].alias("end"), h["label"].alias("label"), h["sure"].alias("sure"))))
-        .drop("__words", "__hits")
+        .drop("__lower", "__words", "__hits")
     )
