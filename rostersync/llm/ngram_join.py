@@ -11,7 +11,8 @@ Two documents link if their sets of n-word shingles have a similarity of at leas
   :func:`prefix_signatures`.
 
 How many documents have a shingle is counted for those with a low hash, over all
-documents; only they can be rare ones.  The same counts show most documents to have no
+documents; only they can be rare ones.  Counting tells shingles apart by 48 bits of their
+hash.  Where two look the same, more documents seem to have them, which loses no link.  The same counts show most documents to have no
 partner: a link leaves few of a document's shingles unshared.
 
 Documents with the same signature meet under the signature's smallest member, not as
@@ -22,6 +23,7 @@ leaves it.  Exact copies are one node throughout.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -68,8 +70,13 @@ def can_link(n: int, percent: int) -> bool:
     return least_shared(n, percent) < n or percent * (n + 1) <= 100 * n
 
 
+def brief(grams: np.ndarray) -> np.ndarray:
+    """The upper 48 bits of shingle hashes, by which shingles are counted."""
+    return grams >> np.uint64(16)
+
+
 def prefix_signatures(grams: np.ndarray, frequent: np.ndarray, percent: int) -> np.ndarray:
-    """Signatures of a sorted shingle set; ``frequent`` is the sorted array of frequent shingles.
+    """Signatures of a sorted shingle set; ``frequent`` lists the frequent ones, brief and sorted.
 
     Let x and y link, x having the smaller last prefix shingle.  x has a shingles that y
     lacks and y has b that x lacks.  A shingle that y lacks breaks one rare signature or two
@@ -83,8 +90,8 @@ def prefix_signatures(grams: np.ndarray, frequent: np.ndarray, percent: int) ->
     broken = n + (-(2 * percent - 100) * least_shared(n, percent)) // percent
     often = grams >= COUNTED
     if len(frequent):
-        at = np.minimum(np.searchsorted(frequent, grams), len(frequent) - 1)
-        often |= frequent[at] == grams
+        short = brief(grams)
+        often |= frequent[np.minimum(np.searchsorted(frequent, short), len(frequent) - 1)] == short
     rare = grams[~often]
     need = broken // 2 + 1
     if len(rare) >= need:
@@ -97,6 +104,26 @@ def _cut(values: np.ndarray, kind: str) -> bytes:
     return values.astype(kind).tobytes()
 
 
+def pack(grams: np.ndarray) -> bytes:
+    """Brief shingles in 6 bytes each."""
+    return grams.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6].tobytes()
+
+
+def unpack(data: bytes) -> np.ndarray:
+    wide = np.zeros((len(data) // 6, 8), np.uint8)
+    wide[:, :6] = np.frombuffer(data, np.uint8).reshape(-1, 6)
+    return wide.view("<u8").ravel()
+
+
+def pack_ascending(numbers: np.ndarray) -> bytes:
+    """Ascending 16-bit numbers, as compressed steps."""
+    return zlib.compress(_cut(np.diff(numbers, prepend=numbers.dtype.type(0)), "<u2"), 1)
+
+
+def unpack_ascending(data: bytes) -> np.ndarray:
+    return np.cumsum(np.frombuffer(zlib.decompress(data), "<u2"), dtype=np.uint16)
+
+
 def count_in_batches(width: int, groups: int):
     """Arrow function: one row per document, and its low shingles dealt into ``groups`` chunks.
 
@@ -115,7 +142,7 @@ def count_in_batches(width: int, groups: int):
                     grams = shingles(text or b"", width)
                     own.append(signed(xxh64_intdigest(grams.tobytes())))
                     if own[-1] not in nodes:
-                        nodes[own[-1]] = len(grams), grams[grams < COUNTED]
+                        nodes[own[-1]] = len(grams), brief(grams[grams < COUNTED])
                         held += len(nodes[own[-1]][1])
                 if held >= BATCH_GRAMS or len(nodes) >= BATCH_NODES:
                     yield from _dealt(keys, ids, own, nodes, groups)
@@ -136,13 +163,14 @@ def _dealt(keys: list, ids: list, own: list, nodes: dict, groups: int) -> Iterat
                  n=[nodes[x][0] for x in own], alone=[alone[x] for x in own])
     yield _mixed(2, batch=[batch], owners=[_cut(np.array(list(nodes)), "<i8")])
     group = (gram * _MIX >> np.uint64(33)) % np.uint64(groups)
-    order = np.lexsort((times > 1, group))  # in each group those that were repeated come last
+    # In each group those that were repeated come last; only the others need their owner.
+    order = np.lexsort((owner[first], times > 1, group))
     used, starts = np.unique(group[order], return_index=True)
     parts = np.split(order, starts[1:])
     if len(order):
         yield _mixed(1, batch=[batch] * len(used), part=used.astype(np.int32).tolist(),
-                     grams=[_cut(gram[p], "<u8") for p in parts],
-                     owners=[_cut(owner[first[p]], "<u2") for p in parts],
+                     grams=[pack(gram[p]) for p in parts],
+                     owners=[pack_ascending(owner[first[p[times[p] == 1]]]) for p in parts],
                      times=[_cut(times[p][times[p] > 1], "<u4") for p in parts])
 
 
@@ -164,14 +192,15 @@ def meet(table: pa.Table) -> pa.Table:
 
     The last row lists frequent shingles and their counts, without a batch.
     """
-    sent = [np.frombuffer(x, "<u8") for x in table.column("grams").to_pylist()]
+    sent = [unpack(x) for x in table.column("grams").to_pylist()]
     times = np.concatenate([
         np.append(np.ones(len(x) - len(t) // 4, np.uint32), np.frombuffer(t, "<u4"))
         for x, t in zip(sent, table.column("times").to_pylist())])
     gram, which = np.unique(np.concatenate(sent), return_inverse=True)
     total = np.bincount(which, times, len(gram)).astype(np.int64)
     shared = np.split((times == 1) & (total[which] > 1), np.cumsum([len(x) for x in sent])[:-1])
-    owners = [np.frombuffer(x, "<u2")[s] for x, s in zip(table.column("owners").to_pylist(), shared)]
+    alone = map(unpack_ascending, table.column("owners").to_pylist())
+    owners = [x[s[:len(x)]] for x, s in zip(alone, shared)]
     often = total >= FREQUENT
     return pa.table({
         "batch": pa.array([*table.column("batch").to_pylist(), None], pa.int64()),
@@ -249,7 +278,7 @@ def compare_groups(percent: int):
 
 
 def most_frequent(often: DataFrame, total: float) -> np.ndarray:
-    """The frequent shingles, sorted; if ``total`` is above MOST_FREQUENT, those of a higher count.
+    """The frequent shingles, brief and sorted; if ``total`` is above MOST_FREQUENT, those of a higher count.
 
     Counts are halved into classes, and the largest classes that fit are taken.
     """

@@ -74,7 +74,7 @@ def test_linked_sets_always_share_a_signature(percent):
                                           rng.integers(0, 1 << 63, rng.integers(0, n // 6 + 1), dtype=np.uint64)]))
             shared = len(np.intersect1d(x, y))
             if 100 * shared >= percent * (len(x) + len(y) - shared) and shared < max(len(x), len(y)):
-                often = np.sort(rng.permutation(np.union1d(x, y))[: rng.integers(0, n + 1)])
+                often = ngram_join.brief(np.sort(rng.permutation(np.union1d(x, y))[: rng.integers(0, n + 1)]))
                 a, b = (ngram_join.prefix_signatures(s, often, percent) for s in (x, y))
                 assert len(np.intersect1d(a, b)), (n, len(x), len(y), shared)
 
