@@ -75,14 +75,14 @@ def measure(batch: dict[str, list]) -> dict[str, list]:
 def judge_documents(
     docs: DataFrame, text: str = "text", host: str = "source", key: str = "doc_id",
     keep: list[str] | None = None, min_words: int = 20, max_repeat_percent: int = 30,
-    min_texts: int = 20, max_host_percent: int = 10, min_left_percent: int = 30,
+    min_texts: int = 20, min_left_percent: int = 30,
 ) -> DataFrame:
     """Columns ``keep`` (default ``key``) of every document with its measures and verdict.
 
     A line is boilerplate in a host if at least ``min_texts`` different texts of the host
-    have it and they are more than ``max_host_percent`` % of its texts; copies of a text
-    count once.  ``boilerplate`` lists the hashes (:func:`line_key`) of such lines in the
-    document, ``n_removed_words`` their words.  A document passes if the base rules hold
+    have it, however many texts the host has; copies of a text count once.
+    ``boilerplate`` lists the hashes (:func:`line_key`) of such lines in the document,
+    ``n_removed_words`` their words.  A document passes if the base rules hold
     (``min_words``, words in repeated 8-word windows) and at least ``min_left_percent`` %
     of its words are left.
 
@@ -96,14 +96,11 @@ def judge_documents(
         .select(*keep, F.col(host).alias("__host"), *(f.split()[0] for f in _MEASURES.split(", "))))
     texts = measured.select("__host", "text_key", "lines").where(F.size("lines") > 0)
     lines = texts.select("__host", "text_key", F.explode(F.array_distinct("lines.hash")).alias("hash"))
-    per_host = measured.groupBy("__host").agg(F.approx_count_distinct("text_key", 0.02).alias("texts"))
     often = (
         lines.groupBy("__host", "hash", "text_key").agg(F.lit(1).alias("one"))
         .groupBy("__host", "hash").agg(F.count("one").alias("n")).where(F.col("n") >= min_texts)
+        .select(F.col("__host").alias("h"), F.col("hash").alias("line"))
     )
-    limits = per_host.select(F.col("__host").alias("h"), "texts")
-    often = often.join(limits, F.col("__host").eqNullSafe(F.col("h"))).where(
-        100 * F.col("n") > max_host_percent * F.col("texts")).select("h", F.col("hash").alias("line"))
     hit = join_narrow(
         measured.select("__host", "row_key", F.explode(F.array_distinct("lines")).alias("l")),
         often, F.col("__host").eqNullSafe(F.col("h")) & (F.col("l.hash") == F.col("line")))

@@ -140,6 +140,15 @@ def test_boilerplate_lines_go_and_depleted_documents_fail(spark):
     assert sorted(kept) == list(range(1, 40)) and not any("notice" in t for t in kept.values())
 
 
+def test_passage_in_a_small_share_of_a_large_host_is_boilerplate(spark):
+    passage = " ".join(f"passage{i}" for i in range(60))
+    own = "concat_ws(' ', transform(sequence(1, 30), i -> concat('w', id, 'x', i)))"
+    docs = spark.range(2000).selectExpr(
+        "id AS doc_id", f"concat({own}, if(id < 20, '\n{passage}', if(id < 39, '\nseldom', ''))) AS text", "'h' AS source")
+    judged = {r.doc_id: (r.n_removed_words, r.kept) for r in line_rules.judge_documents(docs, min_left_percent=50).collect()}
+    assert judged == {i: (60, False) if i < 20 else (0, True) for i in range(2000)}
+
+
 def test_repeated_keys_stay_within_the_sample_bound(spark):
     docs = spark.range(400).selectExpr("id % 8 AS doc_id", "concat('text ', id) AS text")
     labels = spark.range(8).selectExpr("id AS doc_id", "cast(id % 2 AS int) AS quality")
