@@ -16,9 +16,12 @@ hash.  Where two look the same, more documents seem to have them, which loses no
 partner: a link leaves few of a document's shingles unshared.
 
 Documents with the same signature meet under the signature's smallest member, not as
-pairs.  The groups of one such leader are split into blocks, the shingle sets of each
-pair of blocks are compared exactly in one task, and only a spanning forest of the links
-leaves it.  Exact copies are one node throughout.
+pairs.  The group of one such leader is split into chunks that all hold the leader, and the
+shingle sets of a chunk are compared exactly in one task.  Near copies are linked to their
+leader by then, each sent once.  Only the sets that are not, are compared with the rest of
+the group too, in pairs of blocks.  Just a spanning forest of the links leaves a task, and a
+task's sets are bounded by their shingles and their number.  Exact copies are one node
+throughout.
 """
 
 from __future__ import annotations
@@ -28,7 +31,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -277,6 +280,54 @@ def compare_groups(percent: int):
     return run
 
 
+def _blocks(chosen: Column, block_grams: int, block_sets: int) -> Column:
+    """Number of blocks for the chosen sets of a group, by their shingles and their number."""
+    return F.ceil(F.greatest(F.sum(F.when(chosen, F.col("size"))) / block_grams,
+                             F.count(F.when(chosen, 1)) / block_sets)).cast("int")
+
+
+def _chunks(members: DataFrame, block_grams: int, block_sets: int) -> DataFrame:
+    return members.groupBy(F.col("leader").alias("l")).agg(
+        _blocks(F.lit(True), block_grams, block_sets).alias("chunks"))
+
+
+def chunk_tasks(members: DataFrame, block_grams: int, block_sets: int) -> DataFrame:
+    """(task, member): the groups of ``members`` (leader, owner, size) in chunks that all hold the leader."""
+    chunk = F.when(F.col("owner") == F.col("leader"), F.sequence(F.lit(0), F.col("chunks") - 1)).otherwise(
+        F.array(F.pmod(F.xxhash64("owner"), F.col("chunks")).cast("int")))
+    return (
+        members.join(_chunks(members, block_grams, block_sets), F.col("leader") == F.col("l"))
+        .select("leader", F.col("owner").alias("member"), F.explode(chunk).alias("chunk"))
+        .select(F.xxhash64("leader", "chunk").alias("task"), "member")
+    )
+
+
+def open_tasks(members: DataFrame, links: DataFrame, block_grams: int, block_sets: int) -> DataFrame:
+    """(task, member): sets of several chunks' groups that no link (a, b) joins to their leader, with the whole group.
+
+    Blocks of such open sets come first and meet every block; the others meet only these.
+    """
+    large = _chunks(members, block_grams, block_sets).where("chunks > 1")
+    found = links.distinct()
+    state = saved(
+        join_narrow(members, large, F.col("leader") == F.col("l"))
+        .join(found, (F.col("owner") == F.col("a")) & (F.col("leader") == F.col("b")), "left")
+        .select("leader", "owner", "size", (F.col("a").isNull() & (F.col("owner") != F.col("leader"))).alias("open")))
+    blocks = state.groupBy(F.col("leader").alias("l")).agg(
+        _blocks(F.col("open"), block_grams, block_sets).alias("first"),
+        _blocks(~F.col("open"), block_grams, block_sets).alias("others")).where("first > 0")
+    place = F.xxhash64("owner")
+    block = F.when(F.col("open"), F.pmod(place, F.col("first"))).otherwise(
+        F.col("first") + F.pmod(place, F.col("others"))).cast("int")
+    met = F.when(F.col("open"), F.col("first") + F.col("others")).otherwise(F.col("first"))
+    return (
+        join_narrow(state, blocks, F.col("leader") == F.col("l"))
+        .select("leader", F.col("owner").alias("member"), block.alias("block"),
+                F.explode(F.sequence(F.lit(0), met - 1)).alias("other"))
+        .select(F.xxhash64("leader", F.least("block", "other"), F.greatest("block", "other")).alias("task"), "member")
+    )
+
+
 def most_frequent(often: DataFrame, total: float) -> np.ndarray:
     """The frequent shingles, brief and sorted; if ``total`` is above MOST_FREQUENT, those of a higher count.
 
@@ -306,7 +357,7 @@ def most_frequent(often: DataFrame, total: float) -> np.ndarray:
 
 def similar_components(
     docs: DataFrame, width: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text",
-    block_grams: int = 400_000,
+    block_grams: int = 400_000, block_sets: int = 1000,
 ) -> DataFrame:
     """(doc_id, row_key, n_shingles, component_id), one row per document.
 
@@ -359,22 +410,17 @@ def similar_components(
         F.min("owner").alias("leader"), F.max("owner").alias("other")).where("leader <> other")
     members = saved(signs.join(leaders, F.col("sign") == F.col("s")).select("leader", "owner", "size").distinct())
 
-    # A large group becomes blocks; each pair of blocks is a task of bounded size.
-    blocks = members.groupBy(F.col("leader").alias("l")).agg(
-        F.ceil(F.sum("size") / block_grams).cast("int").alias("blocks"))
-    block = F.pmod(F.xxhash64("owner"), F.col("blocks"))
-    tasks = members.join(blocks, F.col("leader") == F.col("l")).select(
-        "leader", F.col("owner").alias("member"), block.alias("block"),
-        F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-    task = F.xxhash64("leader", F.least("block", "other"), F.greatest("block", "other"))
-    compared = (
-        tasks.select(task.alias("task"), "member")
-        .join(sets.select("owner", "grams"), F.col("member") == F.col("owner"))
-        .select("task", "member", "grams")
-        .repartition("task").sortWithinPartitions("task", "member")
-        .mapInArrow(compare_groups(percent), "a long, b long")
-    )
-    roots = smallest_reachable(compared)
+    def compared(placed: DataFrame) -> DataFrame:
+        return (
+            placed.select("task", "member", "grams")
+            .repartition("task").sortWithinPartitions("task", "member")
+            .mapInArrow(compare_groups(percent), "a long, b long")
+        )
+
+    grams, same = sets.select("owner", "grams"), F.col("member") == F.col("owner")
+    links = saved(compared(chunk_tasks(members, block_grams, block_sets).join(grams, same)))
+    more = compared(join_narrow(grams, open_tasks(members, links, block_grams, block_sets), same))
+    roots = smallest_reachable(links.union(more))
     named = listed.where("n > 0").groupBy("node").agg(F.min("doc_id").alias("least"))
     named = named.join(roots.withColumnRenamed("node", "r"), F.col("node") == F.col("r"), "left").withColumn(
         "root", F.coalesce("root", "node"))

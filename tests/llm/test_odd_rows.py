@@ -64,6 +64,32 @@ def test_repeated_and_near_copies_are_one_component(spark):
     assert got == {(1, 56): 1, (None, 57): 1, (2, 0): 2, (3, 0): 3, (5, 2): 5}
 
 
+def test_large_groups_are_compared_in_bounded_tasks(spark):
+    # 3,000 short sets under one leader: each is sent once, and no task holds many more than 100.
+    members = spark.range(3000).selectExpr("0L AS leader", "id AS owner", "16 AS size")
+    tasks = ngram_join.chunk_tasks(members, 400_000, 100)
+    counts = tasks.groupBy("task").count().toPandas()["count"]
+    assert len(counts) == 30 and counts.max() < 150 and counts.sum() == 3000 + 29
+    # All but ten are linked to the leader: only these ten meet every other set.
+    links = spark.range(1, 2990).selectExpr("id AS a", "0L AS b")
+    rest = ngram_join.open_tasks(members, links, 400_000, 100)
+    counts = rest.groupBy("task").count().toPandas()["count"]
+    assert counts.max() < 160 and counts.sum() == 2990 + 10 * 31
+    assert {r.member for r in rest.groupBy("member").count().where("count > 1").collect()} == set(range(2990, 3000))
+
+
+def test_groups_in_many_chunks_give_the_same_components(spark):
+    rng = np.random.default_rng(5)
+    texts, now = [], [f"w{i}" for i in range(60)]
+    for i in range(120):  # a chain: each text differs a little from the one before, and much from the first
+        now[rng.integers(0, 60)] = f"v{i}"
+        texts.append((i, " ".join(now)))
+    want = brute.components(texts, 4, 80)
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    got = ngram_join.similar_components(docs, 4, 80, block_sets=3).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == want
+
+
 @pytest.mark.parametrize("percent", [75, 80, 85, 95])
 def test_linked_sets_always_share_a_signature(percent):
     rng = np.random.default_rng(percent)
