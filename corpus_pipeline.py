@@ -29,9 +29,10 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents of which benchmark items make up less than 5 % of the words."""
+    """Documents of which benchmark items make up less than 5 % of the words, without these words."""
     found = decontaminate.find_items(docs.select(COLUMNS), read(spark, folder, "benchmark"))
-    return found.where(~decontaminate.contaminated(5)).select(COLUMNS)
+    clean = decontaminate.remove_spans(found.where(~decontaminate.contaminated(5)), min_words=1)
+    return clean.select(COLUMNS).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
