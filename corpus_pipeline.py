@@ -43,9 +43,11 @@ def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def shard(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents with their shard and slot in an order along a Hilbert curve."""
-    return sharding.shard_by_curve(
+    """The documents with their shard and slot along a Hilbert curve, each file a run of one shard."""
+    placed = sharding.shard_by_curve(
         docs.select(COLUMNS), document_dimensions("n_chars"), SHARDS, F.col("doc_id"))
+    files = -(-int(spark.conf.get("spark.sql.shuffle.partitions")) // SHARDS)
+    return sharding.in_files(placed, SHARDS, docs.count(), files)
 
 
 STAGES = [

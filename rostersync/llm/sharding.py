@@ -101,3 +101,13 @@ def shard_by_curve(
         .withColumn("slot", (F.col("rank") - first).cast("long"))
         .drop("c", "p", "at", "total", "rank", "__tie", "__part")
     )
+
+
+def in_files(placed: DataFrame, shards: int, rows: int, files: int) -> DataFrame:
+    """The ``rows`` rows of :func:`shard_by_curve` in ``files`` partitions a shard, each a run of its slots in order.
+
+    Written as they are, files end at shard borders and cover few cells of the curve.
+    """
+    piece = F.floor(F.col("slot") * (shards * files) / max(rows, 1))
+    file = F.col("shard") * files + F.least(piece, F.lit(files - 1))
+    return placed.repartitionById(shards * files, file.cast("int")).sortWithinPartitions("shard", "slot")
