@@ -24,6 +24,7 @@ FAMILIES = [
     ("gpl", "general public", "(?:gnu )?general public licen[cs]e", ["1", "2", "3"]),
     ("lgpl", "lgpl", "(?:gnu )?lgpl", ["2", "2 1", "3"]),
     ("lgpl", "lesser general", "(?:gnu )?lesser general public licen[cs]e", ["2 1", "3"]),
+    ("lgpl", "library general", "(?:gnu )?library general public licen[cs]e", ["2"]),
     ("agpl", "agpl", "(?:gnu )?agpl", ["3"]),
     ("agpl", "affero", "(?:gnu )?affero general public licen[cs]e", ["3"]),
     ("mpl", "mpl", "mpl", ["1 1", "2"]),
@@ -36,6 +37,26 @@ FAMILIES = [
     ("ofl", "open font", "(?:sil )?open font licen[cs]e", ["1 1"]),
 ]
 
+# Families named without a version: label, keyword, name.  Names that are common words need "licence".
+UNVERSIONED = [
+    ("apache", "apache", "apache(?: software)? licen[cs]e"),
+    ("gpl", "gpl", "(?:gnu )?gpl"),
+    ("gpl", "general public", "(?:gnu )?general public licen[cs]e"),
+    ("lgpl", "lgpl", "(?:gnu )?lgpl"),
+    ("lgpl", "general public", "(?:gnu )?(?:lesser|library) general public licen[cs]e"),
+    ("agpl", "agpl", "(?:gnu )?agpl"),
+    ("agpl", "affero", "(?:gnu )?affero general public licen[cs]e"),
+    ("mpl", "mpl", "mpl"),
+    ("mpl", "mozilla public", "mozilla public licen[cs]e"),
+    ("epl", "epl", "epl"),
+    ("epl", "eclipse public", "eclipse public licen[cs]e"),
+    ("cddl", "cddl", "cddl"),
+    ("artistic", "artistic", "artistic licen[cs]e"),
+    ("boost", "boost", "boost(?: software)? licen[cs]e"),
+    ("ofl", "open font", "(?:sil )?open font licen[cs]e"),
+    ("bsd", "bsd", "bsd(?: style)?"),
+]
+
 # Licences named in one way whatever the version: label, keyword, name.
 NAMES = [
     ("mit", "mit", "mit(?: x11)?"),
@@ -73,6 +94,20 @@ STATEMENTS = [
     ("licen", "(?:the )?(?:{}) licen[cs]e", 0.7),
 ]
 
+# A licence's full name, or "gpl" with a version, says enough without such a sentence: pattern, confidence.
+MENTION = ("(?:the )?(?:{})", 0.6)
+
+# Passages of the licences themselves: label, keyword and cue, pattern, confidence.
+PASSAGES = [
+    ("mit", "permission", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files the software to deal in the software without restriction", 0.95),
+    ("boost-1", "permission", "permission is hereby granted free of charge to any person or organi[sz]ation obtaining a copy of the software", 0.95),
+    ("isc", "permission", "permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee is hereby granted provided that the above copyright notice", 0.95),
+    ("bsd-3", "redistribution", "redistribution and use in source and binary forms with or without modification are permitted(?: [^ ]+){1,150}? neither the names?(?: [^ ]+){1,20}? may be used to endorse or promote products", 0.95),
+    ("bsd", "redistribution", "redistribution and use in source and binary forms with or without modification are permitted", 0.9),
+    ("zlib", "altered source", "altered source versions must be plainly marked as such", 0.9),
+    ("unlicense", "unencumbered", "this is free and unencumbered software released into the public domain", 0.95),
+]
+
 # Statements that name no licence by a version: label, keyword and cue, pattern, confidence.
 OTHER_RULES = [
     ("all-rights-reserved", "reserved", "all rights reserved", 0.9),
@@ -88,15 +123,26 @@ _BREAKS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 def signature_rules(phrases: dict[str, str]) -> list[dict]:
     """All rules in order of priority; ``phrases`` (words to label) come first, as exact words."""
-    names = [*NAMES]
+    names, mentions = [*NAMES], []
     for family, keyword, name, versions in FAMILIES:
         for v in versions:
             number = v if " " in v else f"{v}(?: 0)?"
-            names.append((f"{family}-{v.replace(' ', '.')}", keyword, f"{name}(?: version| v)? ?{number}"))
+            label = f"{family}-{v.replace(' ', '.')}"
+            notice = "(?: as published by the free software foundation)?(?: either)?"
+            forms = "{0}%s(?: version| v|v)? ?%s(?: of the licen[cs]e)?|version %s of (?:the )?{0}" % (notice, number, number)
+            names.append((label, keyword, forms.format(name)))
+            full = name.replace("(?: licen[cs]e)?", " licen[cs]e")
+            if "licen" in full or "gpl" in keyword:
+                mentions.append((label, keyword, forms.format(full)))
+    mentions += [n for n in UNVERSIONED if "licen" in n[2]]
     rules = [(max(words.split(), key=len), label, words, words, 0.9) for words, label in phrases.items()]
     for cue, pattern, sure in STATEMENTS:
         rules += [(cue, label, keyword, pattern.format(name), sure) for label, keyword, name in names]
-    rules += [(keyword, label, keyword, pattern, sure) for label, keyword, pattern, sure in OTHER_RULES]
+    rules += [(keyword, label, keyword, pattern, sure) for label, keyword, pattern, sure in PASSAGES + OTHER_RULES]
+    for cue, pattern, sure in STATEMENTS:
+        rules += [(cue, label, keyword, pattern.format(name), sure) for label, keyword, name in UNVERSIONED]
+    rules += [("gpl" if "gpl" in keyword else "licen", label, keyword, MENTION[0].format(name), MENTION[1])
+              for label, keyword, name in mentions]
     return [{"priority": i, "label": label, "cue": cue, "keyword": keyword, "pattern": f"(?<= )(?:{pattern})(?= )",
              "sure": sure, "phrase": i < len(phrases)}
             for i, (cue, label, keyword, pattern, sure) in enumerate(rules)]
