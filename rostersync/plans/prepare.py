@@ -29,6 +29,12 @@ def user_change_sets(classified: DataFrame) -> dict[str, DataFrame]:
     }
 
 
+def write_run(spark: SparkSession, frames: dict[str, DataFrame], root: str) -> tuple[DataFrame, str]:
+    """Write change sets as one run under ``root``; returns their report and the run id."""
+    run_id = write_change_sets(spark, frames, root)
+    return write_report(spark, frames, root, run_id), run_id
+
+
 def prep_users(
     spark: SparkSession, roster: DataFrame, accounts: DataFrame, root: str
 ) -> tuple[DataFrame, str]:
@@ -41,12 +47,9 @@ def prep_users(
     """
     classified = usr.classify_users(roster, accounts).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        frames = user_change_sets(classified)
-        run_id = write_change_sets(spark, frames, root)
-        report = write_report(spark, frames, root, run_id)
+        return write_run(spark, user_change_sets(classified), root)
     finally:
         classified.unpersist()
-    return report, run_id
 
 
 def prep_admins(
@@ -57,12 +60,10 @@ def prep_admins(
         StorageLevel.MEMORY_AND_DISK
     )
     try:
-        frames = {"admin_create": creates}
-        run_id = write_change_sets(spark, frames, root)
-        report = write_report(spark, frames, root, run_id).drop("change_set")
+        report, run_id = write_run(spark, {"admin_create": creates}, root)
     finally:
         creates.unpersist()
-    return report, run_id
+    return report.drop("change_set"), run_id
 
 
 # Columns of a change set in the common form, where they go by another name.
@@ -71,22 +72,33 @@ _COMMON_COLUMNS = ["region_key", "region", "email", "firstname", "lastname", "su
                    "password", "changepassword", "group_email"]
 
 
-def prep_from_exports(spark: SparkSession, exports: dict[str, str], root: str) -> DataFrame:
-    """Prepare users and admins from their export files; returns all written rows.
+def prep_from_exports(
+    spark: SparkSession, exports: dict[str, str], root: str, domain: str = PUPIL_DOMAIN, role: str = RESET_ROLE
+) -> tuple[DataFrame, DataFrame]:
+    """Prepare users and admins from their export files as one run.
 
     ``exports`` gives the files of ``roster_users`` and ``roster_admins`` (JSON) and of
-    ``directory_users`` and ``directory_admins`` (CSV).  The rows of the four change sets
-    are read back in one common form, null where a change set lacks a column.
+    ``directory_users`` and ``directory_admins`` (CSV).  All four change sets become readable
+    together, so a stop in between leaves the earlier run whole.  Returns the written rows,
+    read back in one common form with null where a change set lacks a column, and the report
+    of rows written and left out per region.
     """
-    accounts = usr.snapshot_domain_users(read_directory_csv(spark, exports["directory_users"]), PUPIL_DOMAIN)
-    grants = adm.snapshot_role_grants(read_role_assignments_csv(spark, exports["directory_admins"]), RESET_ROLE)
-    prep_users(spark, read_roster_json(spark, exports["roster_users"]), accounts, root)
-    prep_admins(spark, read_roster_json(spark, exports["roster_admins"], table=ROSTER_ADMINS_JSON), grants, root)
+    roster = read_roster_json(spark, exports["roster_users"])
+    accounts = usr.snapshot_domain_users(read_directory_csv(spark, exports["directory_users"]), domain)
+    asked = read_roster_json(spark, exports["roster_admins"], table=ROSTER_ADMINS_JSON)
+    grants = adm.snapshot_role_grants(read_role_assignments_csv(spark, exports["directory_admins"]), role)
+    classified = usr.classify_users(roster, accounts).persist(StorageLevel.MEMORY_AND_DISK)
+    creates = adm.admins_to_create(asked, grants).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        frames = {**user_change_sets(classified), "admin_create": creates}
+        report, run_id = write_run(spark, frames, root)
+    finally:
+        classified.unpersist()
+        creates.unpersist()
 
     def common(name: str) -> DataFrame:
-        rows = read_change_set(spark, root, name).withColumnsRenamed(_COMMON_NAMES)
+        rows = read_change_set(spark, root, name, run_id).withColumnsRenamed(_COMMON_NAMES)
         return rows.select(F.lit(name).alias("change_set"), *(
             F.col(c) if c in rows.columns else F.lit(None).cast("string").alias(c) for c in _COMMON_COLUMNS))
 
-    names = ("user_create", "user_update", "group", "admin_create")
-    return reduce(DataFrame.unionByName, map(common, names))
+    return reduce(DataFrame.unionByName, map(common, frames)), report

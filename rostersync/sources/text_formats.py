@@ -2,32 +2,39 @@
 
 The roster export is a single JSON document in one of three layouts:
 
-* ``records`` - a (pretty-printed) array of objects, one per row
+* ``records`` - a (pretty-printed or compact) array of flat objects, one per row
 * ``columns`` - an object mapping each column to ``{row index: value}``
-* ``lines``   - one object per line (JSON Lines, the only splittable layout)
+* ``lines``   - one object per line (JSON Lines)
 
 Every record is parsed into a ``map<string,string>``, so values are read as
 text whatever their JSON type: ``"007"`` keeps its zeros and a password
 written as the number ``1234`` reads as ``'1234'``; the map keys also tell
-which columns the input has.  A single JSON document is parsed by one task
-(the file is read whole and parsed with ``from_json``); large rosters should
-be exported as JSON Lines or Parquet, which Spark splits across tasks.
+which columns the input has.
 
 The directory export is CSV with a header row.  Columns are bound by header
 name, quoted fields keep embedded quotes, commas, newlines and surrounding
 spaces, ``NA`` and ``null`` stay text, an empty field is null and a quoted
-empty field is the empty string.
+empty field is the empty string.  A double quote stands only in quoted fields.
+
+One file is read by many tasks, see :mod:`rostersync.sources.split_records`;
+only a document in the column layout is parsed by one task.  Every export is
+parsed once: its rows are saved as Parquet in a new folder under the shared
+work folder, and jobs run on that table.  Roster rows hold initial passwords,
+so the work folder should have a retention rule.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rostersync.session import work_folder
 from rostersync.sources.literal_frames import empty_frame
 from rostersync.sources.schemas import (
     ROSTER_ADMINS_COLUMNS,
@@ -35,6 +42,7 @@ from rostersync.sources.schemas import (
     ROSTER_USERS_SCHEMA,
     MissingColumnError,
 )
+from rostersync.sources.split_records import count_json_quotes, split_records
 from rostersync.sources.tables import (
     scan_directory_admins,
     scan_directory_users,
@@ -72,8 +80,8 @@ CSV_WRITE_OPTIONS = {
 
 ROSTER_COLUMN_NAMES = [f.name for f in ROSTER_USERS_SCHEMA.fields]
 
-# First line of a document in the column layout: a brace, and the first column's if it is there.
-_COLUMNS_LAYOUT = r'^\s*\{\s*($|"([^"\\]|\\.)*+"\s*:\s*\{)'
+# How a document in the column layout begins: its brace, the first column's name and brace.
+_COLUMNS_LAYOUT = r'\s*\{\s*"([^"\\]|\\.)*"\s*:\s*\{'
 
 
 class EmptyExportError(ValueError):
@@ -94,21 +102,13 @@ class JsonTable:
 
 
 def detect_json_layout(spark: SparkSession, path: str) -> str:
-    """Tell the three roster layouts apart from how the first non-blank line starts."""
-    line = F.col("value")
-    head = (
-        spark.read.text(path)
-        .filter(F.trim("value") != "")
-        .select(
-            F.when(line.rlike(r"^\s*\["), F.lit("records"))
-            .when(line.rlike(_COLUMNS_LAYOUT), F.lit("columns"))
-            .otherwise(F.lit("lines"))
-        )
-        .first()
-    )
-    if head is None:
+    """Tell the three roster layouts apart by what stands before and after the first key."""
+    # Pieces up to a colon, so that no long line or column is read whole.
+    start = spark.read.text(path, lineSep=":").where("_metadata.file_block_start = 0 and trim(value) <> ''").take(3)
+    if not start:
         raise EmptyExportError(path)
-    return head[0]
+    head = ":".join(r.value for r in start)
+    return "records" if re.match(r"\s*\[", head) else "columns" if re.match(_COLUMNS_LAYOUT, head) else "lines"
 
 
 def _typed_roster(raw: DataFrame) -> DataFrame:
@@ -155,24 +155,34 @@ def _documents(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def _imported(rows: DataFrame) -> DataFrame:
+    """``rows`` saved as a table of their own, so that the export isn't parsed again."""
+    path = work_folder(rows.sparkSession, "imports")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
 def _records_from_maps(spark: SparkSession, records: DataFrame, table: JsonTable) -> DataFrame:
     """Rows from one ``map<string,string>`` per record, after the key check."""
-    present = records.select(
-        F.count("*").alias("__n"),
-        *[F.max(F.map_contains_key("__m", c).cast("int")).alias(c) for c in table.required],
-    ).first()
+    has = {c: f"__has_{i}" for i, c in enumerate(table.required)}
+    rows = _imported(records.select(
+        *(F.col("__m")[c].alias(c) for c in table.columns),
+        *(F.map_contains_key("__m", c).alias(h) for c, h in has.items())))
+    present = rows.select(F.count("*").alias("__n"), *(F.max(h).alias(h) for h in has.values())).first()
     if present["__n"] == 0:
         return _no_rows(spark, table)
-    missing = [c for c in table.required if not present[c]]
+    missing = [c for c, h in has.items() if not present[h]]
     if missing:
         raise MissingColumnError(table.name, missing)
-    rows = records.select(*[F.col("__m")[c].alias(c) for c in table.columns])
-    return table.scan(rows)
+    return table.scan(rows.select(*table.columns))
 
 
 def _read_array_layout(spark: SparkSession, path: str, table: JsonTable) -> DataFrame:
-    records = _documents(spark, path).select(
-        F.explode(F.from_json("value", T.ArrayType(_TEXT_MAP), _FAILFAST)).alias("__m")
+    """Records end at closing braces; the array's own marks stand before or after them."""
+    body = F.regexp_replace("record", r"^[\s\[\],]+", "")
+    records = (
+        split_records(spark, path, "}", count_json_quotes).select(body.alias("body")).where("body <> ''")
+        .select(F.from_json(F.concat("body", F.lit("}")), _TEXT_MAP, _FAILFAST).alias("__m"))
     )
     return _records_from_maps(spark, records, table)
 
@@ -188,9 +198,9 @@ def _read_line_layout(spark: SparkSession, path: str, table: JsonTable) -> DataF
 
 def _read_column_layout(spark: SparkSession, path: str, table: JsonTable) -> DataFrame:
     doc_schema = T.StructType([T.StructField(c, _TEXT_MAP) for c in table.columns])
-    docs = _documents(spark, path).select(
+    docs = _imported(_documents(spark, path).select(
         "__doc", F.from_json("value", doc_schema, _FAILFAST).alias("d")
-    )
+    ))
     # Column objects written by table exporters list the same row keys in the
     # same order; then rows can be zipped straight from the parsed maps.
     first_keys = F.map_keys(F.col(f"d.{table.required[0]}"))
@@ -259,11 +269,23 @@ def read_roster_json(
 
 
 def _read_csv(spark: SparkSession, path: str) -> DataFrame:
-    """A CSV export with a header as text columns named by the header."""
-    raw = spark.read.options(**CSV_READ_OPTIONS).csv(path)
-    if not raw.columns:
+    """A CSV export with a header as text columns named by the header.
+
+    Each part of an export in several files repeats the header.
+    """
+    options = {**CSV_READ_OPTIONS, "header": "false"}
+    header = spark.read.options(**options).csv(path).first()
+    if header is None:
         raise EmptyExportError(path)
-    return raw
+    # Lines end with a carriage return too if the header's does.
+    line = spark.read.text(path, lineSep="\n").where("_metadata.file_block_start = 0").first()[0]
+    record = F.regexp_replace("record", "\r$", "") if line.endswith("\r") else F.col("record")
+    fields = ", ".join(f"c{i} string" for i in range(len(header)))
+    rows = _imported(split_records(spark, path, "\n").select(record.alias("record")).where("record <> ''").select(
+        F.from_csv("record", fields, options).alias("r")).select("r.*"))
+    is_header = reduce(Column.__and__, (F.col(f"c{i}").eqNullSafe(v) for i, v in enumerate(header)))
+    named = {v: f"c{i}" for i, v in reversed(list(enumerate(header))) if v}
+    return rows.where(~is_header).select(*(F.col(c).alias(v) for v, c in named.items()))
 
 
 def read_directory_csv(spark: SparkSession, path: str) -> DataFrame:

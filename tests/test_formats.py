@@ -2,11 +2,15 @@
 
 import json
 import os
+import random
+from collections import Counter
 
 import pytest
 
 from rostersync.sources.schemas import MissingColumnError
-from rostersync.sources.text_formats import read_directory_csv, read_roster_json
+from rostersync.sources.text_formats import (
+    ROSTER_ADMINS_JSON, EmptyExportError, read_directory_csv, read_roster_json,
+)
 
 # Made-up roster records for the tests.
 RECORDS = [
@@ -119,6 +123,66 @@ def test_directory_csv_missing_column(spark, scratch):
         read_directory_csv(spark, path)
 
 
+# Made-up texts that hold every mark the formats use.
+HARD = ["plain", "", None, '"', '""', "}", "{", "],[", "a\nb", "\r\n", "\\\\", '\\\\"', 'x},{"email":"y"', ",", "NA", " 007 ", "é\u0301"]
+
+
+@pytest.fixture(params=[250, 1 << 20])
+def small_blocks(spark, request):
+    """Files are read in blocks of so many bytes."""
+    spark.conf.set("spark.sql.files.maxPartitionBytes", request.param)
+    yield
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def _hard_rows(columns, n=120):
+    rng = random.Random(3)
+    return [{c: rng.choice(HARD) for c in columns} for _ in range(n)]
+
+
+@pytest.mark.parametrize("indent", [None, 2])
+def test_one_json_array_in_many_blocks(spark, scratch, small_blocks, indent):
+    columns = ["user", "OU", "region"]
+    rows = _hard_rows(columns)
+    path = _write(scratch, "admins.json", json.dumps(rows, indent=indent))
+    got = read_roster_json(spark, path, table=ROSTER_ADMINS_JSON).collect()
+    assert Counter(map(tuple, got)) == Counter(tuple(r[c] for c in columns) for r in rows)
+
+
+@pytest.mark.parametrize("end", ["\n", "\r\n"])
+def test_one_csv_in_many_blocks(spark, scratch, small_blocks, end):
+    columns = ["orgUnitPath", "primaryEmail", "name.givenName", "familyName", "suspended"]
+    rows = _hard_rows(columns)
+    field = lambda v: "" if v is None else '"' + v.replace('"', '""') + '"'
+    lines = [",".join(columns)] + [",".join(field(r[c]) for c in columns) for r in rows]
+    path = _write(scratch, "users.csv", "")
+    with open(path, "w", encoding="utf-8", newline="") as f:
+        f.write(end.join(lines) + end)
+    got = read_directory_csv(spark, path).select("primary_email", "given_name", "family_name", "org_unit_path").collect()
+    want = Counter(tuple(r[c] for c in ("primaryEmail", "name.givenName", "familyName", "orgUnitPath")) for r in rows)
+    assert Counter(map(tuple, got)) == want
+
+
+def test_many_tasks_read_one_file(spark, scratch, small_blocks):
+    path = _write(scratch, "admins.json", json.dumps(_hard_rows(["user", "OU", "region"])))
+    size = int(spark.conf.get("spark.sql.files.maxPartitionBytes"))
+    tasks = spark.read.text(path, lineSep="}").rdd.getNumPartitions()
+    assert tasks >= os.path.getsize(path) // size
+
+
+def test_file_that_ends_inside_quotes_fails(spark, scratch):
+    # Deliberately broken export: the last field never ends.
+    path = _write(scratch, "users.csv", DIRECTORY_CSV + '/S/W,yes,Lee,x,e@x.org,"Dee\n')
+    with pytest.raises(Exception, match="ends inside quotes"):
+        read_directory_csv(spark, path)
+
+
+def test_empty_file_is_an_error(spark, scratch):
+    for name, read in (("users.csv", read_directory_csv), ("roster.json", read_roster_json)):
+        with pytest.raises(EmptyExportError, match=name):
+            read(spark, _write(scratch, name, ""))
+
+
 @pytest.mark.parametrize("scan,columns,missing", [
     ("scan_roster_users", "email string, firstname string, lastname string, suspended string, "
      "password string, changepassword string, group_email string, region string", "org"),
