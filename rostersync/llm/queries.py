@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rostersync.llm import (
-    decontaminate, licences, line_rules, mixing, ngram_join, quality_classifier, sharding,
-    token_files, toxicity,
+    decontaminate, licences, line_rules, mixing, ngram_join, quality_classifier, resampling, sharding,
+    simhash, token_files, toxicity, whitening,
 )
 from rostersync.llm.chat import format_conversations, read_conversations
 from rostersync.llm.features import held_out
@@ -137,3 +137,20 @@ def shard_places(spark: SparkSession, folder: str) -> DataFrame:
     placed = sharding.shard_by_curve(docs, document_dimensions("size"), SHARDS, F.col("doc_id"))
     return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
                          F.lit(None).cast("int").alias("grown_shard"))
+
+
+def fingerprint_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """SimHash of each document and the group that differences of at most 2 bits connect."""
+    found = simhash.fingerprint_components(read(spark, folder, "documents"))
+    return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding in whitened coordinates of the four strongest components."""
+    return whitening.whiten(read(spark, folder, "embeddings")).withColumn("deviation", F.col("deviation").cast("long"))
+
+
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A quarter of the documents, drawn towards the word distribution of the benchmark items."""
+    drawn = resampling.resample(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")

@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from rostersync.llm import (
-    chat, decontaminate, licences, line_rules, mixing, ngram_join, quality_classifier, sharding, token_files, toxicity,
+    chat, decontaminate, licences, line_rules, mixing, ngram_join, quality_classifier, resampling, sharding,
+    simhash, token_files, toxicity,
 )
 from rostersync.llm.features import labelled_sample
 from tests.llm import brute
@@ -39,6 +40,8 @@ OPERATORS = {
     "quality": lambda df: quality_classifier.score_quality(df, zero_weights(10)),
     "toxicity": lambda df: toxicity.score_toxicity(df, zero_weights(10)),
     "scan_licences": lambda df: licences.scan_licences(df, {"mit license": "mit"}),
+    "resample": lambda df: resampling.resample(df, df),
+    "fingerprint_components": simhash.fingerprint_components,
     "shard_by_curve": lambda df: sharding.shard_by_curve(df, {"s": F.col("source"), "n": F.col("size")}, 2, F.col("doc_id")),
 }
 LEFT = {"kept_documents": 3, "one_of_each": 4}
