@@ -90,6 +90,14 @@ def strongest_components(covariance: np.ndarray, top: int) -> tuple[np.ndarray,
             above, lowest = count, middle
         else:
             tried = middle
+    # The filter is sharp only relative to the interval's length: bring the upper end close.
+    reached = lowest
+    while high - reached > 0.05 * (high - lowest) and high - reached > 1e-12 * high:
+        middle = (reached + high) / 2
+        if eigenvalues_above(covariance, middle):
+            reached = middle
+        else:
+            high = middle
     values, vectors = eigenpairs_between(covariance, lowest, high, above)
     return values[:top], vectors[:, :top]
 

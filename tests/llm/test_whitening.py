@@ -37,7 +37,8 @@ def spectrum(values, seed=1):
 
 @pytest.mark.parametrize("values", [
     np.arange(40.0), np.ones(20), np.array([5, 5, 5, 5, 5, 5, 1, 0, 0]), np.array([1e9, 1, 1, 1e-2, 0]),
-    np.array([2.0]), np.array([3, 3 - 1e-9, 1, 0.5, 0.5, 0.5]), np.geomspace(1, 1e-12, 60)])
+    np.array([2.0]), np.array([3, 3 - 1e-9, 1, 0.5, 0.5, 0.5]), np.geomspace(1, 1e-12, 60),
+    1000 + np.random.default_rng(4).random(64), np.append(1000 + np.random.default_rng(5).random(200), 5000)])
 def test_components_of_known_spectra(values):
     matrix = spectrum(np.sort(values))
     found, vectors = whitening.strongest_components(matrix, 4)
