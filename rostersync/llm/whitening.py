@@ -1,10 +1,10 @@
 """Whiten embeddings along their strongest principal components.
 
 The covariance of the distinct vectors is summed up by Spark.  Its largest eigenvalues are
-then found as an interval of the spectrum, by the FEAST method:
+then found as intervals of the spectrum, by the FEAST method:
 
 * Inertia counts (the signs of the pivots of a symmetric elimination) tell how many
-  eigenvalues lie above a number.  They place the interval around the wanted ones.
+  eigenvalues lie above a number.  They place narrow intervals around the wanted ones.
 * A contour integral of the resolvent, by quadrature over complex shifts, filters a random
   block of vectors down to the eigenvectors of the interval.
 * Rayleigh-Ritz extracts eigenpairs from the filtered block, until their residuals vanish
@@ -50,8 +50,7 @@ def eigenvalues_above(matrix: np.ndarray, shift: float) -> int:
 
 def eigenpairs_between(matrix: np.ndarray, low: float, high: float, expected: int, nodes: int = 16) -> tuple[np.ndarray, np.ndarray]:
     """The ``expected`` eigenvalues in an interval, falling, and their unit eigenvectors as columns."""
-    size = min(len(matrix), 2 * expected + 4)
-    block = np.random.default_rng(0).standard_normal((len(matrix), size))
+    block = np.random.default_rng(0).standard_normal((len(matrix), block_size(expected, len(matrix))))
     centre, radius = (low + high) / 2, (high - low) / 2
     # Gauss nodes on the upper half circle; the lower half gives the complex conjugate.
     at, weight = np.polynomial.legendre.leggauss(nodes)
@@ -71,6 +70,27 @@ def eigenpairs_between(matrix: np.ndarray, low: float, high: float, expected: in
     raise ArithmeticError(f"{int(inside.sum())} of {expected} eigenvalues found between {low} and {high}")
 
 
+def narrow_intervals(matrix: np.ndarray, low: float, high: float, inside: int) -> list[tuple[float, float, int]]:
+    """Split an interval with ``inside`` eigenvalues until few others lie close to each part.
+
+    A filter can't tell eigenvalues just outside from those inside, so both must fit in a block.
+    """
+    margin = (high - low) / 2
+    near = eigenvalues_above(matrix, low - margin) - eigenvalues_above(matrix, high + margin)
+    if near <= block_size(inside, len(matrix)):
+        return [(low, high, inside)]
+    # Not the very middle, where spectra of round numbers have values.
+    middle = low + 0.4937 * (high - low)
+    upper = eigenvalues_above(matrix, middle) - eigenvalues_above(matrix, high)
+    return [part for lo, hi, n in ((middle, high, upper), (low, middle, inside - upper)) if n
+            for part in narrow_intervals(matrix, lo, hi, n)]
+
+
+def block_size(expected: int, limit: int) -> int:
+    """Vectors that are filtered to find ``expected`` eigenvalues."""
+    return min(limit, 2 * expected + 4)
+
+
 def strongest_components(covariance: np.ndarray, top: int) -> tuple[np.ndarray, np.ndarray]:
     """Up to ``top`` largest positive eigenvalues of a covariance, falling, and their unit eigenvectors.
 
@@ -90,16 +110,11 @@ def strongest_components(covariance: np.ndarray, top: int) -> tuple[np.ndarray,
             above, lowest = count, middle
         else:
             tried = middle
-    # The filter is sharp only relative to the interval's length: bring the upper end close.
-    reached = lowest
-    while high - reached > 0.05 * (high - lowest) and high - reached > 1e-12 * high:
-        middle = (reached + high) / 2
-        if eigenvalues_above(covariance, middle):
-            reached = middle
-        else:
-            high = middle
-    values, vectors = eigenpairs_between(covariance, lowest, high, above)
-    return values[:top], vectors[:, :top]
+    parts = [eigenpairs_between(covariance, *part)[1] for part in narrow_intervals(covariance, lowest, high, above)]
+    # One more Rayleigh-Ritz step makes vectors of neighbouring intervals orthogonal.
+    basis = np.linalg.qr(np.hstack(parts))[0]
+    values, inner = np.linalg.eigh(basis.T @ covariance @ basis)
+    return values[::-1][:top], (basis @ inner)[:, ::-1][:, :top]
 
 
 @dataclass
