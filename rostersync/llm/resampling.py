@@ -140,8 +140,9 @@ def resample(
         F.lit(f"{seed}:"), F.coalesce(F.col(key).cast("string"), F.lit(""))).cast("binary"), 256), 1, 8), 16, 10)
     gumbel = -1000 * F.log(-F.log((h.cast("double") + 0.5) / 2.0**32))
     added = ["n_words", "n_features", "weight", "score", "rank"]
-    scored = weighed.withColumn("score", F.col("weight") + F.floor(gumbel)).select(
-        *(c for c in keep if c not in added), F.col(key).alias("__key"), *added[:-1])
+    # Saved, as a sort reads its rows twice.
+    scored = saved(weighed.withColumn("score", F.col("weight") + F.floor(gumbel)).select(
+        *(c for c in keep if c not in added), F.col(key).alias("__key"), *added[:-1]))
     # Sorted partitions are saved; a row's rank is its place in one plus the rows before it.
     able = F.col("n_words") >= min_words
     ordered = saved(scored.orderBy(able.desc(), F.desc("score"), "__key")).withColumns({
