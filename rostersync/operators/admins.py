@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rostersync.functions.columns import ancestor_paths
-from rostersync.operators.joins import salted_join, spread_null_key
+from rostersync.operators.joins import spread_join
 
 
 def snapshot_role_grants(grants: DataFrame, role: str) -> DataFrame:
@@ -35,20 +35,19 @@ def grant_key(person: Column | str, org_unit: Column | str) -> Column:
 
 
 def _keyed_roster(roster_admins: DataFrame) -> DataFrame:
-    key = grant_key("admin_email", "org_unit")
-    return roster_admins.withColumn("__rk", spread_null_key(key))
+    return roster_admins.withColumn("__rk", grant_key("admin_email", "org_unit"))
 
 
 def match_admins(roster_admins: DataFrame, role_grants: DataFrame) -> DataFrame:
     """Each roster grant with every held grant satisfying it (left join).
 
-    Joined on one ``(person, OU)`` key through :func:`salted_join`, so a grant
-    repeated on a large share of the roster is split over several tasks.
+    Joined on one ``(person, OU)`` key through :func:`spread_join`, so a grant
+    repeated on a large share of the roster doesn't pile into one task.
     """
     g = role_grants.select(
         "role_assignment_id", "assigned_to", "assigned_to_lower", "assigned_org_unit"
     ).withColumn("__gk", grant_key("assigned_to_lower", "assigned_org_unit"))
-    return salted_join(_keyed_roster(roster_admins), g, "__rk", "__gk", "left").select(
+    return spread_join(_keyed_roster(roster_admins), g, "__rk", "__gk", "left").select(
         "admin_email",
         "org_unit",
         "region",
@@ -62,14 +61,14 @@ def admins_to_create(roster_admins: DataFrame, role_grants: DataFrame) -> DataFr
     """The ``admin_create`` change set: roster grants no held grant satisfies.
 
     Held keys are made distinct before the anti join, so the build side
-    holds each key once; hot roster grants are salted as in :func:`match_admins`.
+    holds each key once; often repeated roster grants are treated as in :func:`match_admins`.
     """
     held = (
         role_grants.select(grant_key("assigned_to_lower", "assigned_org_unit").alias("__gk"))
         .filter(F.col("__gk").isNotNull())
         .distinct()
     )
-    return salted_join(_keyed_roster(roster_admins), held, "__rk", "__gk", "left_anti").select(
+    return spread_join(_keyed_roster(roster_admins), held, "__rk", "__gk", "left_anti").select(
         "admin_email", "org_unit", "region"
     )
 
@@ -81,9 +80,8 @@ def unrequested_admin_grants(role_grants: DataFrame, roster_admins: DataFrame) -
         .filter(F.col("__rk").isNotNull())
         .distinct()
     )
-    key = grant_key("assigned_to_lower", "assigned_org_unit")
-    held = role_grants.withColumn("__gk", spread_null_key(key))
-    return salted_join(held, asked, "__gk", "__rk", "left_anti").select(
+    held = role_grants.withColumn("__gk", grant_key("assigned_to_lower", "assigned_org_unit"))
+    return spread_join(held, asked, "__gk", "__rk", "left_anti").select(
         "role_assignment_id", "assigned_to", "assigned_org_unit"
     )
 
@@ -223,3 +221,40 @@ def admin_access_review(role_grants: DataFrame, directory: DataFrame, accounts:
             F.when(F.col("assigned_org_unit").isNull(), F.col("all_pupils"))
             .otherwise(F.coalesce("under", F.lit(0))).alias("active_pupils"))
     )
+
+
+def reset_helpers(pupils: DataFrame, grants: DataFrame, directory: DataFrame) -> DataFrame:
+    """For every active pupil, how many admins can reset the password, and where the nearest ones sit.
+
+    ``grants`` are held grants (assigned_to, assigned_org_unit); a null unit is the whole
+    directory.  An admin counts if ``directory`` has an account of that name which isn't
+    suspended.  Of an admin's grants only the outermost count towards ``admins``, so the
+    numbers of the units above a pupil add up and no grant meets single pupils.
+    """
+    active = directory.where(~F.coalesce("is_suspended", F.lit(False))).select(F.col("primary_email").alias("admin"))
+    held = grants.select(F.lower("assigned_to").alias("admin"), F.col("assigned_org_unit").alias("unit")).distinct().join(
+        active, "admin", "left_semi")
+    everywhere = held.where(F.col("unit").isNull()).select("admin")
+    local = held.where(F.col("unit").isNotNull())
+    nested = (
+        local.select("admin", F.col("unit").alias("inner"), F.explode(ancestor_paths("unit", include_self=False)).alias("unit"))
+        .join(local, ["admin", "unit"], "left_semi").select("admin", F.col("inner").alias("unit"), F.lit(True).alias("covered"))
+        .union(local.join(everywhere, "admin", "left_semi").select("admin", "unit", F.lit(True))).distinct()
+    )
+    units = local.join(nested, ["admin", "unit"], "left").groupBy("unit").agg(
+        F.count("*").alias("here"), F.count_if(F.col("covered").isNull()).alias("outermost"))
+    staying = pupils.where(~F.coalesce("is_suspended", F.lit(False))).select("primary_email", "org_unit_path")
+    paths = (
+        staying.select("org_unit_path").distinct()
+        .select(F.col("org_unit_path").alias("path"), F.explode(ancestor_paths("org_unit_path")).alias("unit"))
+        .join(units, "unit").groupBy("path")
+        .agg(F.sum("outermost").alias("above"), F.max(F.struct(F.length("unit").alias("n"), "unit", "here")).alias("nearest"))
+    )
+    return (
+        staying.join(paths, F.col("org_unit_path") == F.col("path"), "left")
+        .crossJoin(F.broadcast(everywhere.agg(F.count("*").alias("everywhere"))))  # one row
+        .select("primary_email", "org_unit_path",
+                (F.coalesce("above", F.lit(0)) + F.col("everywhere")).alias("admins"),
+                F.col("nearest.unit").alias("nearest_unit"),
+                F.coalesce("nearest.here", "everywhere").alias("nearest_admins"))
+    )

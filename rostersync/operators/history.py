@@ -46,11 +46,17 @@ def directory_drift(history: DataFrame, roster: DataFrame) -> DataFrame:
         "primary_email", F.col("valid_from").alias("changed_at"), F.struct(*STATE).alias("new"),
         F.lag(F.struct(*STATE)).over(in_time).alias("old"),
     ).filter(F.col("old").isNotNull())
-    wanted = roster.filter(F.col("email").isNotNull() & F.col("updated_at").isNotNull()).select(
-        "email", F.struct("updated_at", "firstname", "lastname", "org", flag_on("suspended").alias("off")).alias("w"))
+    wanted = (
+        roster.filter(F.col("email").isNotNull() & F.col("updated_at").isNotNull())
+        .groupBy(F.col("email").alias("primary_email"), F.col("updated_at").alias("changed_at"))
+        .agg(F.max(F.struct("firstname", "lastname", "org", flag_on("suspended").alias("off"))).alias("w"))
+    )
+    # In order of time, roster records before changes of the same moment, each change sees the last record.
+    so_far = W.partitionBy("primary_email").orderBy("changed_at", F.col("new").isNotNull())
     in_force = (
-        changes.join(wanted, (F.col("primary_email") == F.col("email")) & (F.col("w.updated_at") <= F.col("changed_at")))
-        .groupBy("primary_email", "changed_at", "new", "old").agg(F.max("w").alias("w"))
+        changes.unionByName(wanted, allowMissingColumns=True)
+        .withColumn("w", F.last("w", ignorenulls=True).over(so_far))
+        .filter(F.col("new").isNotNull() & F.col("w").isNotNull())
     )
     pairs = {"first_name": ("given_name", "firstname"), "last_name": ("family_name", "lastname"),
              "org_unit": ("org_unit_path", "org"), "suspension": ("is_suspended", "off")}

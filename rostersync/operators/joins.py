@@ -1,104 +1,53 @@
-"""Join helpers that keep hot keys from piling into one task."""
+"""A join that keeps repeated and null keys from piling into one task."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Join keys given to rows whose real key is null start with this text, which
-# no real key does, so such rows can never pair but still spread over tasks.
-KEYLESS_PREFIX = "\u0000keyless:"
+# A key is heavy from this share of the rows on, and from so many rows on.
+HEAVY_SHARE = 1 / 500
+HEAVY_ROWS = 100_000
+# A heavy key's rows are sent to all tasks if the other side has no more of them than this.
+COPIED_ROWS = 1_000
 
-def row_salt() -> Column:
-    """A per-row number that differs even between exact copies of a row.
 
-    Built from the row's position in its input split, so recomputing a lost
-    partition from the same files gives the same values.
-    """
-    return F.xxhash64(F.monotonically_increasing_id())
-
-
-def spread_null_key(key: Column) -> Column:
-    """``key``, or for a null key a distinct key that can never match.
-
-    A null key never matches in an equi-join, but a shuffle join still hashes
-    all null keys to one partition.  Replacing them with distinct keys that
-    cannot match keeps the result and spreads those rows over all tasks, even
-    when they are copies of one row.
-    """
-    return F.coalesce(key, F.concat(F.lit(KEYLESS_PREFIX), row_salt().cast("string")))
-
-
-# A key with at least this many rows on the big side of a join is hot.
-HOT_KEY_ROWS = 500_000
-
-
-def hot_keys(
-    df: DataFrame,
-    key: str,
-    min_rows: int = HOT_KEY_ROWS,
-    expected_hits: int = 200,
-) -> DataFrame:
-    """Keys of ``df`` holding about ``min_rows`` rows or more.
+def heavy_keys(df: DataFrame, key: str, min_rows: int = HEAVY_ROWS) -> list:
+    """Keys with a large share of the rows, at most ``1 / HEAVY_SHARE`` of them.
 
-    Counting every key would shuffle one row per distinct key, nearly the
-    whole table.  A key with ``min_rows`` rows is instead found in a fixed-rate
-    sample (``expected_hits / min_rows`` of the rows, independent of the table
-    size) where it appears about ``expected_hits`` times; keys seen at least
-    half that often are hot.  The sample only chooses which keys to spread:
-    every row still takes part in the join, and a key that is missed is joined
-    without salting, which changes no result.
+    Each task sums up its keys in a small summary of frequent items, and the summaries are
+    merged, so only they leave the tasks.  Their error is far below ``HEAVY_SHARE``.
     """
-    fraction = min(1.0, expected_hits / float(min_rows))
-    seen = df.select(key).filter(F.col(key).isNotNull())
-    if fraction < 1.0:
-        seen = seen.sample(withReplacement=False, fraction=fraction, seed=17)
-    return (
-        seen.groupBy(F.col(key).alias("__hot"))
-        .agg(F.count("*").alias("__n"))
-        .filter(F.col("__n") >= (min_rows * fraction) / 2)
-        .select("__hot", F.lit(True).alias("__is_hot"))
-    )
+    found = df.where(F.col(key).isNotNull()).agg(
+        F.count("*").alias("rows"), F.expr(f"approx_top_k(`{key}`, {round(1 / HEAVY_SHARE)}, 10000)").alias("top")).first()
+    least = max(min_rows, found["rows"] * HEAVY_SHARE)
+    return [t["item"] for t in found["top"] or [] if t["count"] >= least]
 
 
-def salted_join(
-    left: DataFrame,
-    right: DataFrame,
-    left_key: str,
-    right_key: str,
-    how: str = "inner",
-    salts: int = 32,
-    min_rows: int = HOT_KEY_ROWS,
+def spread_join(
+    left: DataFrame, right: DataFrame, left_key: str, right_key: str, how: str = "inner",
+    min_rows: int = HEAVY_ROWS,
 ) -> DataFrame:
-    """Equi-join ``left.left_key == right.right_key`` that splits hot left keys.
+    """Equi-join ``left.left_key == right.right_key`` in which heavy left keys don't move.
 
-    Rows of a hot key get one of ``salts`` buckets from :func:`row_salt` (so
-    even copies of one row spread), and only the right rows of hot keys are repeated once per
-    bucket, so a key holding a third of ``left`` is joined by ``salts`` tasks
-    while the right side grows only by the rows of hot keys.  There can be no more hot
-    keys than ``rows / min_rows``, so their list is short.  Works
-    for inner, left, left_semi and left_anti joins; both salt columns are
-    dropped from the result.
+    A shuffle sends all rows of a key to one task.  Rows of ``left`` with a heavy key stay
+    where they are instead and meet a copy of the few ``right`` rows of these keys; rows with
+    a null key, which match nothing, stay too.  All others are joined by one shuffle of each
+    side.  Nothing depends on the order or position of rows, so a repeated task gives the same
+    rows.  Works for inner, left, left_semi and left_anti joins.
     """
-    hot = hot_keys(left, left_key, min_rows)
-    salt = F.pmod(row_salt(), F.lit(salts))
-    lft = (
-        left.join(hot, F.col(left_key) == hot["__hot"], "left")
-        .withColumn("__lsalt", F.when(F.col("__is_hot"), salt).otherwise(F.lit(0)))
-        .drop("__hot", "__is_hot")
-    )
-    rgt = (
-        right.join(hot, F.col(right_key) == hot["__hot"], "left")
-        .withColumn(
-            "__rsalt",
-            F.explode(
-                F.when(F.col("__is_hot"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(
-                    F.array(F.lit(0))
-                )
-            ),
-        )
-        .drop("__hot", "__is_hot")
-    )
-    cond = (lft[left_key] == rgt[right_key]) & (lft["__lsalt"] == rgt["__rsalt"])
-    out = lft.join(rgt, cond, how)
-    return out.drop("__lsalt", "__rsalt") if how not in ("left_semi", "left_anti") else out.drop("__lsalt")
+    heavy = heavy_keys(left, left_key, min_rows)
+    if heavy:
+        # The copied rows have a bound: heavy keys that ``right`` repeats often are left to the shuffle.
+        repeated = right.where(F.col(right_key).isin(heavy)).groupBy(right_key).count().where(
+            F.col("count") > COPIED_ROWS).select(right_key).collect()
+        heavy = sorted(set(heavy) - {r[0] for r in repeated})
+    on = F.col(left_key) == F.col(right_key)
+    stays = F.col(left_key).isNull()
+    if heavy:
+        stays = stays | F.coalesce(F.col(left_key).isin(heavy), F.lit(False))
+    moving = left.where(~stays).join(right, on, how)
+    if how in ("inner", "left_semi") and not heavy:
+        return moving
+    copied = F.broadcast(right.where(F.col(right_key).isin(heavy) if heavy else F.lit(False)))
+    return moving.union(left.where(stays).join(copied, on, how))

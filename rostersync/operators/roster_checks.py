@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rostersync.operators.joins import salted_join, spread_null_key
+from rostersync.operators.joins import spread_join
 
 # The columns whose values make two roster rows of one email different versions.
 VERSION_COLUMNS = [
@@ -51,9 +51,7 @@ def quarantine_reasons(roster: DataFrame, conflicts: DataFrame) -> DataFrame:
     latest = conflicts.select(
         F.col("email").alias("__conflict_email"), F.col("latest_updated_at").alias("__latest")
     )
-    key = spread_null_key(F.col("email"))
-    left = roster.withColumn("__key", key)
-    joined = salted_join(left, latest, "__key", "__conflict_email", "left")
+    joined = spread_join(roster, latest, "email", "__conflict_email", "left")
     conflict = F.col("__conflict_email").isNotNull() & ~F.col("updated_at").eqNullSafe(
         F.col("__latest")
     )
@@ -65,7 +63,7 @@ def quarantine_reasons(roster: DataFrame, conflicts: DataFrame) -> DataFrame:
         ),
         lambda r: r.isNotNull(),
     )
-    return joined.withColumn("reasons", reasons).drop("__key", "__conflict_email", "__latest")
+    return joined.withColumn("reasons", reasons).drop("__conflict_email", "__latest")
 
 
 def roster_quarantine(reasoned: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rostersync.functions.columns import differs, email_domain, flag_on
-from rostersync.operators.joins import salted_join, spread_null_key
+from rostersync.operators.joins import spread_join
 from rostersync.sources.schemas import ACCOUNT_COLUMNS
 
 CREATE_COLUMNS = [
@@ -47,28 +47,26 @@ UPDATE_COLUMNS = [
 ACTIONS = ("create", "update")
 
 
+def of_domain(accounts: DataFrame, domain: str) -> DataFrame:
+    """The rows of one domain's accounts (the part after ``@``, case ignored)."""
+    return accounts.filter(email_domain("primary_email") == F.lit(domain.lower()))
+
+
 def snapshot_domain_users(accounts: DataFrame, domain: str) -> DataFrame:
-    """The accounts of one domain (the part after ``@``, case ignored)."""
-    return accounts.filter(email_domain("primary_email") == F.lit(domain.lower())).select(
-        *ACCOUNT_COLUMNS
-    )
+    """The accounts of one domain."""
+    return of_domain(accounts, domain).select(*ACCOUNT_COLUMNS)
 
 
 def match_users(roster: DataFrame, accounts: DataFrame, how: str = "left") -> DataFrame:
     """Left (or inner) join of roster rows to accounts on the exact email.
 
     Adds ``in_directory`` (paired) and ``want_suspended`` (suspended is
-    exactly ``on``).  Repeated keys on either side multiply rows.  Null
-    emails get a spread, never-matching key so they do not all land in one
-    shuffle partition, and an email repeated on a very large number of rows
-    is split over several tasks (:func:`~rostersync.operators.joins.salted_join`).
+    exactly ``on``).  Repeated keys on either side multiply rows.  Rows without
+    an email, and emails repeated on very many rows, don't pile into one task
+    (:func:`~rostersync.operators.joins.spread_join`).
     """
-    acc = accounts.select(*ACCOUNT_COLUMNS)
-    key = spread_null_key(F.col("email"))
-    left = roster.withColumn("__key", key)
     return (
-        salted_join(left, acc, "__key", "primary_email", how)
-        .drop("__key")
+        spread_join(roster, accounts.select(*ACCOUNT_COLUMNS), "email", "primary_email", how)
         .withColumn("in_directory", F.col("primary_email").isNotNull())
         .withColumn("want_suspended", flag_on("suspended"))
     )
@@ -110,13 +108,9 @@ def classify_pairs(roster: DataFrame, accounts: DataFrame) -> DataFrame:
 
 def classify_new(roster: DataFrame, accounts: DataFrame) -> DataFrame:
     """The roster rows of :func:`classify_users` with outcome ``create``, by an anti join."""
-    active = roster.filter(F.col("suspended") == "off").withColumn(
-        "__key", spread_null_key(F.col("email")))
-    return (
-        salted_join(active, accounts.select("primary_email"), "__key", "primary_email", "left_anti")
-        .drop("__key")
-        .withColumn("outcome", F.lit("create"))
-    )
+    active = roster.filter(F.col("suspended") == "off")
+    return spread_join(active, accounts.select("primary_email"), "email", "primary_email", "left_anti").withColumn(
+        "outcome", F.lit("create"))
 
 
 def user_actions(classified: DataFrame) -> DataFrame:

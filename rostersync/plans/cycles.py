@@ -18,6 +18,7 @@ from rostersync.operators import admins as adm
 from rostersync.operators import groups as grp
 from rostersync.operators import users as usr
 from rostersync.operators.apply import next_snapshot
+from rostersync.operators.undo import apply_undo, table_fingerprint, undo_changes
 from rostersync.plans.prepare import prep_admins, prep_users
 from rostersync.plans.settings import RESET_ROLE, STUDENT_OU_PREFIX
 from rostersync.session import new_run_id
@@ -86,6 +87,28 @@ def user_sync_cycle(
     return UserCycle(run_id, report, snap, delta, nxt_members)
 
 
+class UndoError(ValueError):
+    """An undo set doesn't restore the state before the sync."""
+
+
+def check_undo(undo: DataFrame, cycle: UserCycle, accounts: DataFrame, members: DataFrame) -> None:
+    """Apply an undo set to what a cycle left and raise :class:`UndoError` unless the earlier tables result."""
+    restored = apply_undo(undo, cycle.snapshot, cycle.group_members)
+    for name, now, then in zip(("accounts", "memberships"), restored, (accounts, members)):
+        if table_fingerprint(now) != table_fingerprint(then.select(now.columns)):
+            raise UndoError(f"the undo set doesn't restore the {name}")
+
+
+def undo_user_sync(cycle: UserCycle, accounts: DataFrame, members: DataFrame, out: str) -> DataFrame:
+    """Write the undo set of a user cycle that started from ``accounts`` and ``members``, and prove it.
+
+    The set is read back from its files and checked before it is returned.
+    """
+    undo = write_table(undo_changes(accounts, cycle.snapshot, cycle.membership_delta), f"{out}/undo")
+    check_undo(undo, cycle, accounts, members)
+    return undo
+
+
 def admin_sync_cycle(
     spark: SparkSession,
     roster_admins: DataFrame,

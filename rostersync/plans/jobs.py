@@ -8,22 +8,27 @@ inside the shared checkpoint folder (see :mod:`rostersync.session`).
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from rostersync.operators import admins as adm
 from rostersync.operators import apply
+from rostersync.operators import backlog
 from rostersync.operators import groups as grp
 from rostersync.operators import history as hist
+from rostersync.operators import misspelt
 from rostersync.operators import org_tree as tree
 from rostersync.operators import roster_checks as chk
 from rostersync.operators import users as usr
-from rostersync.plans import cycles, inputs, prepare
+from rostersync.plans import cycles, incremental, inputs, prepare
 from rostersync.plans.cycles import write_table
-from rostersync.plans.settings import RESET_ROLE
+from rostersync.plans.settings import PUPIL_DOMAIN, RESET_ROLE
 from rostersync.session import checkpoint_root, work_folder
 from rostersync.sources.change_sets import read_change_set, writable_rows
 from rostersync.streaming import directory_reconcile as dr
+from rostersync.streaming import live_groups
 from rostersync.streaming import roster_stream as rs
 
 
@@ -136,6 +141,11 @@ def case_only_email_matches(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def misspelt_account_emails(spark: SparkSession, folder: str) -> DataFrame:
+    """Roster emails that miss an existing account by one typing error."""
+    return misspelt.misspelt_account_emails(inputs.roster_users(spark, folder), inputs.pupil_accounts(spark, folder))
+
+
 def conflicting_roster_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Roster emails listed with differing values."""
     return chk.conflicting_roster_keys(inputs.roster_users(spark, folder))
@@ -238,16 +248,27 @@ def read_region_change_set(spark: SparkSession, folder: str, region_key: str = "
     return rows.drop("updated_at", "region_key")
 
 
-def user_sync_cycle(spark: SparkSession, folder: str) -> DataFrame:
-    """Full user cycle; returns the next account snapshot."""
-    cycle = cycles.user_sync_cycle(
+def _run_user_cycle(spark: SparkSession, folder: str, work: str) -> cycles.UserCycle:
+    return cycles.user_sync_cycle(
         spark,
         inputs.roster_users(spark, folder),
         inputs.pupil_accounts(spark, folder),
         inputs.group_members(spark, folder),
-        work_folder(spark, "user_sync_cycle"),
+        work,
     )
-    return cycle.snapshot
+
+
+def user_sync_cycle(spark: SparkSession, folder: str) -> DataFrame:
+    """Full user cycle; returns the next account snapshot."""
+    return _run_user_cycle(spark, folder, work_folder(spark, "user_sync_cycle")).snapshot
+
+
+def undo_user_sync(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the user cycle, then write and check the changes that take it back."""
+    work = work_folder(spark, "undo_user_sync")
+    return cycles.undo_user_sync(
+        _run_user_cycle(spark, folder, work), inputs.pupil_accounts(spark, folder),
+        inputs.group_members(spark, folder), work)
 
 
 def admin_sync_cycle(spark: SparkSession, folder: str) -> DataFrame:
@@ -260,6 +281,24 @@ def admin_sync_cycle(spark: SparkSession, folder: str) -> DataFrame:
     ).select("assigned_to", "assigned_org_unit", "role_name")
 
 
+def pupil_reset_helpers(spark: SparkSession, folder: str) -> DataFrame:
+    """Who can reset each active pupil's password after both cycles."""
+    return adm.reset_helpers(
+        user_sync_cycle(spark, folder), admin_sync_cycle(spark, folder), inputs.directory_users(spark, folder))
+
+
+LAST_RUN = dt.datetime(2026, 12, 15, tzinfo=dt.timezone.utc)
+
+
+def incremental_prep_users(spark: SparkSession, folder: str, last_run: dt.datetime = LAST_RUN) -> DataFrame:
+    """Prepare users as of ``last_run``, then bring that up to date; returns new and withdrawn change rows."""
+    work = work_folder(spark, "incremental_prep_users")
+    roster, history = inputs.roster_users(spark, folder), _pupil_history(spark, folder)
+    last = write_table(incremental.change_rows(
+        incremental.records_until(roster, last_run), incremental.accounts_until(history, last_run)), f"{work}/last_run")
+    return incremental.prepare_changes(last, roster, history, last_run, work)
+
+
 def _planned(spark: SparkSession, folder: str, job: str) -> cycles.PlannedCycle:
     return cycles.plan_user_cycle(
         inputs.roster_users(spark, folder),
@@ -305,6 +344,16 @@ def directory_drift(spark: SparkSession, folder: str) -> DataFrame:
     return hist.directory_drift(account_history(spark, folder), inputs.roster_users(spark, folder))
 
 
+def _pupil_history(spark: SparkSession, folder: str) -> DataFrame:
+    """States over time of the managed domain's accounts."""
+    return usr.of_domain(account_history(spark, folder), PUPIL_DOMAIN)
+
+
+def daily_sync_backlog(spark: SparkSession, folder: str) -> DataFrame:
+    """Accounts that awaited a create or an update at the end of each past day, per region."""
+    return backlog.daily_sync_backlog(inputs.roster_users(spark, folder), _pupil_history(spark, folder))
+
+
 def admin_access_review(spark: SparkSession, folder: str) -> DataFrame:
     """Holder, redundancy and reach of every held password-reset grant."""
     return adm.admin_access_review(
@@ -441,3 +490,13 @@ def continuous_directory_reconcile(spark: SparkSession, folder: str) -> DataFram
         inputs.group_members(spark, folder),
         f"{work}/converged",
     ).changes
+
+
+def live_group_memberships(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream account reports in; who belonged to which region group from when to when."""
+    work = work_folder(spark, "live_group_memberships")
+    targets = write_table(group_sync_targets(spark, folder), f"{work}/targets")
+    live_groups.run_live_groups(
+        live_groups.read_report_stream(spark, f"{folder.rstrip('/')}/directory_reports.parquet"),
+        inputs.directory_users(spark, folder), targets, work)
+    return live_groups.read_memberships(spark, work)

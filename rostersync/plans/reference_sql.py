@@ -3,7 +3,7 @@
 Each constant states, independently of the DataFrame code, what one job
 returns when run over views named after the exports (``roster_users``,
 ``directory_users``, ``roster_admins``, ``directory_admins``,
-``group_members``, ``org_units``).  The tests run them with DuckDB and compare
+``group_members``, ``org_units``, ``directory_reports``).  The tests run them with DuckDB and compare
 rows with the Spark jobs.  Jobs whose results are approximate have none.
 """
 
@@ -436,3 +436,172 @@ SELECT p.person, coalesce(per.ou_grants, 0) AS ou_grants,
        coalesce(per.directory_wide, FALSE) AS directory_wide,
        coalesce(cov.units_covered, 0) AS units_covered
 FROM people p LEFT JOIN per USING (person) LEFT JOIN cov USING (person)"""
+
+
+# Every account's states over time, by their reports.
+_HISTORY = """,
+reported AS (
+  SELECT DISTINCT primaryEmail AS primary_email, reportedAt AS valid_from, reportId,
+    {'g': givenName, 'f': familyName, 'o': orgUnitPath,
+     's': CASE lower(suspended) WHEN 'true' THEN TRUE WHEN 'false' THEN FALSE END} AS v
+  FROM directory_reports
+  QUALIFY rank() OVER (PARTITION BY primaryEmail, reportedAt ORDER BY reportId DESC) = 1
+),
+states AS (
+  SELECT primary_email, valid_from, v FROM reported
+  UNION ALL
+  SELECT primary_email, NULL, {'g': given_name, 'f': family_name, 'o': org_unit_path, 's': is_suspended} FROM all_accounts
+),
+marked AS (
+  SELECT *, row_number() OVER w > 1 AND v IS NOT DISTINCT FROM lag(v) OVER w AS same FROM states
+  WINDOW w AS (PARTITION BY primary_email ORDER BY valid_from NULLS FIRST)
+),
+history AS (
+  SELECT primary_email, v.g AS given_name, v.f AS family_name, v.o AS org_unit_path, v.s AS is_suspended, valid_from,
+         lead(valid_from) OVER (PARTITION BY primary_email ORDER BY valid_from NULLS FIRST) AS valid_to
+  FROM marked WHERE NOT same
+),
+pupil_history AS (
+  SELECT * FROM history WHERE lower(substr(primary_email, instr(primary_email, '@') + 1)) = 'pupils.example.org'
+)"""
+
+ACCOUNT_HISTORY_SQL = "WITH " + _ACCOUNTS + _HISTORY + """
+SELECT * FROM history"""
+
+DIRECTORY_DRIFT_SQL = "WITH " + _ACCOUNTS + _HISTORY + """,
+changes AS (
+  SELECT *, lag(given_name) OVER w AS old_g, lag(family_name) OVER w AS old_f, lag(org_unit_path) OVER w AS old_o,
+         lag(is_suspended) OVER w AS old_s, row_number() OVER w AS k
+  FROM history WINDOW w AS (PARTITION BY primary_email ORDER BY valid_from NULLS FIRST)
+),
+in_force AS (
+  SELECT c.*, r.firstname, r.lastname, r.org, coalesce(r.suspended = 'on', FALSE) AS off
+  FROM changes c JOIN roster_users r ON r.email = c.primary_email AND r.updated_at <= c.valid_from
+  WHERE c.k > 1
+  QUALIFY row_number() OVER (PARTITION BY c.primary_email, c.valid_from ORDER BY r.updated_at DESC) = 1
+),
+attributes AS (
+  SELECT primary_email, valid_from AS changed_at, 'first_name' AS attribute, old_g AS old_value, given_name AS new_value, firstname AS roster_value FROM in_force
+  UNION ALL SELECT primary_email, valid_from, 'last_name', old_f, family_name, lastname FROM in_force
+  UNION ALL SELECT primary_email, valid_from, 'org_unit', old_o, org_unit_path, org FROM in_force
+  UNION ALL SELECT primary_email, valid_from, 'suspension', old_s::text, is_suspended::text, off::text FROM in_force
+)
+SELECT * FROM attributes
+WHERE new_value IS DISTINCT FROM old_value AND new_value IS DISTINCT FROM roster_value"""
+
+# Looks at every email on every day.
+DAILY_SYNC_BACKLOG_SQL = "WITH " + _ACCOUNTS + _HISTORY + """,
+days AS (
+  SELECT unnest(generate_series(min(updated_at)::date, max(updated_at)::date, INTERVAL 1 DAY))::date AS day FROM roster_users
+),
+asked AS (
+  SELECT d.day, r.* FROM days d JOIN roster_users r ON r.updated_at::date <= d.day WHERE r.email IS NOT NULL
+  QUALIFY rank() OVER (PARTITION BY d.day, r.email ORDER BY r.updated_at DESC) = 1
+),
+held AS (
+  SELECT d.day, h.* FROM days d JOIN pupil_history h ON h.valid_from IS NULL OR h.valid_from::date <= d.day
+  QUALIFY row_number() OVER (PARTITION BY d.day, h.primary_email ORDER BY h.valid_from DESC NULLS LAST) = 1
+),
+due AS (
+  SELECT a.day, a.region, a.email,
+    CASE WHEN coalesce(a.suspended = 'on', FALSE) AND coalesce(h.is_suspended, FALSE) THEN NULL
+         WHEN h.primary_email IS NULL THEN CASE WHEN a.suspended = 'off' THEN 'create' END
+         WHEN coalesce(a.firstname <> h.given_name, TRUE) OR coalesce(a.lastname <> h.family_name, TRUE)
+           OR coalesce(a.org <> h.org_unit_path, TRUE)
+           OR coalesce(coalesce(a.suspended = 'on', FALSE) <> h.is_suspended, TRUE) THEN 'update' END AS action
+  FROM asked a LEFT JOIN held h ON h.day = a.day AND h.primary_email = a.email
+)
+SELECT day, region, action, count(DISTINCT email) AS accounts FROM due WHERE action IS NOT NULL GROUP BY ALL"""
+
+UNDO_USER_SYNC_SQL = _USERS + _NEXT_SNAPSHOT + """
+SELECT 'account' AS change_kind, CASE WHEN a.primary_email IS NULL THEN 'remove' ELSE 'restore' END AS action,
+       n.primary_email AS email, NULL::text AS group_email, a.given_name, a.family_name, a.org_unit_path, a.is_suspended
+FROM next_snapshot n LEFT JOIN accounts a USING (primary_email)
+WHERE a.primary_email IS NULL
+   OR (a.given_name, a.family_name, a.org_unit_path, a.is_suspended)
+      IS DISTINCT FROM (n.given_name, n.family_name, n.org_unit_path, n.is_suspended)
+UNION ALL
+SELECT 'membership', CASE action WHEN 'add' THEN 'remove' ELSE 'add' END, member_email, group_email, NULL, NULL, NULL, NULL
+FROM delta"""
+
+MISSPELT_ACCOUNT_EMAILS_SQL = "WITH " + _ACCOUNTS + """,
+emails AS (SELECT DISTINCT email, lower(trim(email, ' ')) AS e FROM roster_users WHERE email IS NOT NULL),
+known AS (SELECT *, lower(trim(primary_email, ' ')) AS a FROM accounts),
+wanted AS MATERIALIZED (SELECT * FROM emails WHERE e NOT IN (SELECT a FROM known)),
+held AS MATERIALIZED (SELECT * FROM known WHERE a NOT IN (SELECT e FROM emails))
+SELECT email, primary_email, EXISTS (
+  SELECT 1 FROM roster_users r WHERE r.email = wanted.email AND r.firstname IS NOT DISTINCT FROM held.given_name
+    AND r.lastname IS NOT DISTINCT FROM held.family_name) AS same_name
+FROM wanted JOIN held ON abs(length(e) - length(a)) <= 1 AND damerau_levenshtein(e, a) = 1"""
+
+# Prepares as of the last run and as of now, and compares all rows.
+def _prepared(tag: str, until: str) -> str:
+    return f"""
+roster_{tag} AS (
+  SELECT * FROM roster_users WHERE email IS NOT NULL AND updated_at <= {until}
+  QUALIFY rank() OVER (PARTITION BY email ORDER BY updated_at DESC) = 1
+),
+accounts_{tag} AS (
+  SELECT * FROM pupil_history WHERE valid_from IS NULL OR valid_from <= {until}
+  QUALIFY row_number() OVER (PARTITION BY primary_email ORDER BY valid_from DESC NULLS LAST) = 1
+),""" + _classified(f"accounts_{tag}", f"roster_{tag}", f"_{tag}") + f""",
+sets_{tag} AS (
+  SELECT 'user_create' AS change_set, email, firstname, lastname, suspended, org, password, changepassword, NULL AS group_email, region
+  FROM classified_{tag} WHERE outcome = 'create'
+  UNION SELECT 'user_update', primary_email, firstname, lastname, suspended, org, NULL, 'off', NULL, region
+  FROM classified_{tag} WHERE outcome = 'update'
+  UNION SELECT 'group', NULL, NULL, NULL, NULL, NULL, NULL, NULL, group_email, region
+  FROM classified_{tag} WHERE outcome <> 'dropped'
+)"""
+
+
+INCREMENTAL_PREP_USERS_SQL = "WITH " + _ACCOUNTS + _HISTORY + "," + _prepared(
+    "last", "TIMESTAMPTZ '2026-12-15 00:00:00+00'") + "," + _prepared("now", "TIMESTAMPTZ '9999-01-01 00:00:00+00'") + """
+SELECT 'new' AS status, * FROM (FROM sets_now EXCEPT FROM sets_last) WHERE region IS NOT NULL
+UNION ALL
+SELECT 'withdrawn', * FROM (FROM sets_last EXCEPT FROM sets_now) WHERE region IS NOT NULL"""
+
+LIVE_GROUP_MEMBERSHIPS_SQL = _USERS + _HISTORY + """,
+roots AS (
+  SELECT DISTINCT group_email, '/Students/' || region AS root FROM classified
+  WHERE outcome <> 'dropped' AND group_email IS NOT NULL AND region IS NOT NULL
+),
+timed AS (SELECT *, row_number() OVER (PARTITION BY primary_email ORDER BY valid_from NULLS FIRST) AS k FROM pupil_history),
+belongs AS (
+  SELECT DISTINCT group_email, primary_email, k, valid_from, valid_to FROM timed JOIN roots
+    ON org_unit_path = root OR starts_with(org_unit_path, root || '/')
+  WHERE NOT coalesce(is_suspended, FALSE)
+),
+firsts AS (
+  SELECT * FROM belongs b WHERE NOT EXISTS (
+    SELECT 1 FROM belongs x WHERE x.group_email = b.group_email AND x.primary_email = b.primary_email AND x.k = b.k - 1)
+),
+lasts AS (
+  SELECT * FROM belongs b WHERE NOT EXISTS (
+    SELECT 1 FROM belongs x WHERE x.group_email = b.group_email AND x.primary_email = b.primary_email AND x.k = b.k + 1)
+)
+SELECT f.group_email, f.primary_email AS member_email, f.valid_from AS joined_at, l.valid_to AS left_at
+FROM firsts f JOIN lasts l USING (group_email, primary_email) WHERE l.k >= f.k
+QUALIFY row_number() OVER (PARTITION BY f.group_email, f.primary_email, f.k ORDER BY l.k) = 1"""
+
+PUPIL_RESET_HELPERS_SQL = _USERS + _NEXT_SNAPSHOT + "," + _GRANTS + """,
+held AS (
+  SELECT DISTINCT lower(assigned_to) AS admin, assigned_org_unit AS unit FROM (
+    SELECT assigned_to, assigned_org_unit FROM role_grants
+    UNION ALL
+    SELECT admin_email, org_unit FROM admin_creates WHERE region IS NOT NULL)
+  WHERE lower(assigned_to) IN (SELECT primary_email FROM all_accounts WHERE NOT coalesce(is_suspended, FALSE))
+),
+pupils AS (SELECT primary_email, org_unit_path FROM next_snapshot WHERE NOT coalesce(is_suspended, FALSE)),
+paths AS (SELECT DISTINCT org_unit_path AS path FROM pupils),
+covering AS (
+  SELECT p.path, h.admin, h.unit FROM paths p JOIN held h
+    ON h.unit IS NULL OR h.unit = p.path OR starts_with(p.path, h.unit || '/') OR (h.unit = '/' AND starts_with(p.path, '/'))
+),
+nearest AS (SELECT path, count(DISTINCT admin) AS admins, arg_max(unit, length(unit)) AS unit FROM covering GROUP BY path),
+counted AS (
+  SELECT n.path, n.admins, n.unit, count(DISTINCT c.admin) AS here
+  FROM nearest n JOIN covering c ON c.path IS NOT DISTINCT FROM n.path AND c.unit IS NOT DISTINCT FROM n.unit GROUP BY ALL
+)
+SELECT primary_email, org_unit_path, coalesce(admins, 0) AS admins, unit AS nearest_unit, coalesce(here, 0) AS nearest_admins
+FROM pupils LEFT JOIN counted ON path IS NOT DISTINCT FROM org_unit_path"""

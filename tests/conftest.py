@@ -9,7 +9,7 @@ import pytest
 from rostersync.session import build_session
 
 TABLES = ["roster_users", "directory_users", "roster_admins", "directory_admins",
-          "group_members", "org_units"]
+          "group_members", "org_units", "directory_reports"]
 
 
 @pytest.fixture(scope="session")

@@ -4,7 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from rostersync.functions.columns import ancestor_paths, differs, email_domain, flag_on, parse_true_false
-from rostersync.operators.joins import spread_null_key
+from rostersync.operators.joins import heavy_keys, spread_join
+from tests.conftest import bag
 
 PATHS = ["/", "/Students", "/Students/North", "/Students/North/A", "/Students/Northwest",
          "/Students/North/", "//x", "", "a/b", "/a//b", "/Students/North A/Grade 01", None]
@@ -50,27 +51,46 @@ def test_email_domain(spark):
     assert [r[0] for r in df.select(email_domain("e")).collect()] == ["pupils.example.org", None, None]
 
 
-def test_null_keys_never_match_but_spread(spark):
-    # Two exact copies of a keyless row still get different keys.
-    df = spark.createDataFrame([(None, 1, None), (None, 1, None), ("k", 3, None)],
-                               "email string, student_id bigint, updated_at timestamp")
-    keys = [r[0] for r in df.select(spread_null_key(F.col("email"))).collect()]
-    assert keys[2] == "k" and keys[0] != keys[1] and all(k for k in keys)
+@pytest.fixture()
+def skewed(spark):
+    """A third of the rows have one key, copies among them, and a third have none."""
+    left = spark.range(0, 3000, numPartitions=6).select(
+        F.when(F.col("id") % 3 == 0, F.lit("hot")).when(F.col("id") % 3 == 1, F.concat(
+            F.lit("k"), (F.col("id") % 40).cast("string"))).alias("key"), F.floor(F.col("id") / 100).alias("v"))
+    right = spark.createDataFrame([("hot", 1), ("k1", 2), ("k2", 3), ("zz", 4), (None, 5)], "rkey string, v int")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield left, right
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
 
 
+@pytest.mark.parametrize("min_rows", [500, 10_000])
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_salted_join_splits_hot_keys_without_changing_rows(spark, how):
-    from rostersync.operators.joins import hot_keys, salted_join
-
-    left = spark.range(0, 3000).select(
-        F.when(F.col("id") % 3 == 0, F.lit("hot")).otherwise(
-            F.concat(F.lit("k"), (F.col("id") % 40).cast("string"))).alias("key"),
-        F.col("id").alias("student_id"))
-    right = spark.createDataFrame([("hot", 1), ("k1", 2), ("k2", 3), ("zz", 4)], "rkey string, v int")
+def test_spread_join_gives_the_rows_of_a_plain_join(skewed, how, min_rows):
+    left, right = skewed
     plain = left.join(right, left["key"] == right["rkey"], how)
-    salted = salted_join(left, right, "key", "rkey", how, salts=8, min_rows=500)
-    assert sorted(map(tuple, plain.collect())) == sorted(map(tuple, salted.collect()))
-    assert [r["__hot"] for r in hot_keys(left, "key", min_rows=500).collect()] == ["hot"]
+    assert bag(spread_join(left, right, "key", "rkey", how, min_rows)) == bag(plain)
+
+
+def test_heavy_and_null_keys_do_not_move(skewed):
+    left, right = skewed
+    assert heavy_keys(left, "key", 500) == ["hot"]
+    joined = spread_join(left, right, "key", "rkey", "left", 500)
+    tasks = joined.groupBy("key", F.spark_partition_id().alias("p")).count().collect()
+    for key in ("hot", None):
+        counts = [r["count"] for r in tasks if r["key"] == key]
+        assert len(counts) == 6 and max(counts) < 200
+    # Each side is shuffled once, for the other keys.
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2
+
+
+def test_key_that_the_other_side_repeats_is_not_copied(skewed, spark):
+    left, _ = skewed
+    right = spark.range(1500).select(F.lit("hot").alias("rkey"))
+    joined = spread_join(left.where("v < 2"), right, "key", "rkey", "inner", 10)
+    assert "Broadcast" not in joined._jdf.queryExecution().executedPlan().toString()
+    assert joined.count() == left.where("v < 2 and key = 'hot'").count() * 1500
 
 
 def test_cli_lists_every_job(capsys):

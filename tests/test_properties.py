@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from rostersync.operators import users as usr
 from rostersync.operators.apply import next_snapshot
-from rostersync.operators.joins import spread_null_key
 from rostersync.plans import cycles, inputs, jobs
 from rostersync.sources.change_sets import writable_rows
 from tests.conftest import bag
@@ -119,7 +118,3 @@ def test_hot_and_keyless_roster_rows_under_shuffle_join(spark):
     assert got[("hot@x.org", "update")] == 299
     assert got[(None, "create")] == 300
     assert sum(n for (e, a), n in got.items() if e and e.startswith("u")) == 150
-    # Keyless rows get distinct join keys, so they hash over all partitions.
-    keys = roster.filter("email IS NULL").select(
-        spread_null_key(F.col("email")).alias("k")).distinct().count()
-    assert keys == 300

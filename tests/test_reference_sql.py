@@ -52,6 +52,14 @@ CASES = [
     (jobs.region_key_spellings, ref.REGION_KEY_SPELLINGS_SQL),
     (jobs.account_region_moves, ref.ACCOUNT_REGION_MOVES_SQL),
     (jobs.admin_grant_coverage, ref.ADMIN_GRANT_COVERAGE_SQL),
+    (jobs.account_history, ref.ACCOUNT_HISTORY_SQL),
+    (jobs.directory_drift, ref.DIRECTORY_DRIFT_SQL),
+    (jobs.daily_sync_backlog, ref.DAILY_SYNC_BACKLOG_SQL),
+    (jobs.undo_user_sync, ref.UNDO_USER_SYNC_SQL),
+    (jobs.misspelt_account_emails, ref.MISSPELT_ACCOUNT_EMAILS_SQL),
+    (jobs.incremental_prep_users, ref.INCREMENTAL_PREP_USERS_SQL),
+    (jobs.live_group_memberships, ref.LIVE_GROUP_MEMBERSHIPS_SQL),
+    (jobs.pupil_reset_helpers, ref.PUPIL_RESET_HELPERS_SQL),
     (jobs.upsert_roster_latest, ref.UPSERT_ROSTER_LATEST_SQL),
     (jobs.stream_user_actions, ref.STREAM_USER_ACTIONS_SQL),
     (jobs.stream_region_action_counts, ref.STREAM_REGION_ACTION_COUNTS_SQL),
