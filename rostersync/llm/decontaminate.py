@@ -7,7 +7,8 @@ item) are hits.  Time is linear in the document, whatever the number of items.
 
 Items are the query set: they are read on the driver in order and packed into
 automata of at most ``block_words`` words.  Each is broadcast by itself, so the
-size of a broadcast has a bound and a larger benchmark only adds passes.
+size of a broadcast has a bound.  A larger benchmark adds passes, and after every few of
+them the result is saved, so that a worker's memory doesn't grow with the benchmark.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rostersync.llm.batches import ALNUM, add_columns, alnum_words
+from rostersync.llm.tables import saved
 
 
 class ItemAutomaton:
@@ -148,6 +150,7 @@ def item_blocks(items: DataFrame, item_id: str, text: str, block_words: int) ->
 def find_items(
     docs: DataFrame, items: DataFrame, text: str = "text", item_id: str = "item_id",
     item_text: str = "text", window: int = 13, block_words: int = 100_000,
+    passes: int = 4,
 ) -> DataFrame:
     """``docs`` with what of each text stands in ``items``.
 
@@ -164,7 +167,10 @@ def find_items(
         "hit_spans": F.array().cast("array<struct<start:int,end:int>>"),
         "item_ids": F.array().cast("array<string>"),
     })
-    for block in item_blocks(items, item_id, item_text, block_words):
+    for n, block in enumerate(item_blocks(items, item_id, item_text, block_words)):
+        # The passes of one stage hold their automata at the same time.
+        if n and n % passes == 0:
+            out = saved(out)
         out = _one_pass(out, text, spark.sparkContext.broadcast(ItemAutomaton(block, window)))
     return out.withColumn("n_hit", F.expr(
         "aggregate(hit_spans, 0L, (n, s) -> n + s.end - s.start)"))

@@ -19,13 +19,14 @@ Documents with the same signature meet under the signature's smallest member, no
 pairs.  The group of one such leader is split into chunks that all hold the leader, and the
 shingle sets of a chunk are compared exactly in one task.  Near copies are linked to their
 leader by then, each sent once.  Only the sets that are not, are compared with the rest of
-the group too, in pairs of blocks.  Just a spanning forest of the links leaves a task, and a
+the group too, in pairs of blocks of similar size.  Just a spanning forest of the links leaves a task, and a
 task's sets are bounded by their shingles and their number.  Exact copies are one node
 throughout.
 """
 
 from __future__ import annotations
 
+import math
 import zlib
 from collections.abc import Iterator
 
@@ -286,33 +287,50 @@ def _blocks(chosen: Column, block_grams: int, block_sets: int) -> Column:
                              F.count(F.when(chosen, 1)) / block_sets)).cast("int")
 
 
-def _chunks(members: DataFrame, block_grams: int, block_sets: int) -> DataFrame:
+def _large(members: DataFrame, block_grams: int, block_sets: int) -> DataFrame:
+    """(l, chunks) of the groups that need more than one chunk."""
     return members.groupBy(F.col("leader").alias("l")).agg(
-        _blocks(F.lit(True), block_grams, block_sets).alias("chunks"))
+        _blocks(F.lit(True), block_grams, block_sets).alias("chunks")).where("chunks > 1")
 
 
 def chunk_tasks(members: DataFrame, block_grams: int, block_sets: int) -> DataFrame:
     """(task, member): the groups of ``members`` (leader, owner, size) in chunks that all hold the leader."""
-    chunk = F.when(F.col("owner") == F.col("leader"), F.sequence(F.lit(0), F.col("chunks") - 1)).otherwise(
-        F.array(F.pmod(F.xxhash64("owner"), F.col("chunks")).cast("int")))
+    chunks = F.coalesce("chunks", F.lit(1))
+    chunk = F.when(F.col("owner") == F.col("leader"), F.sequence(F.lit(0), chunks - 1)).otherwise(
+        F.array(F.pmod(F.xxhash64("owner"), chunks).cast("int")))
     return (
-        members.join(_chunks(members, block_grams, block_sets), F.col("leader") == F.col("l"))
+        join_narrow(members, _large(members, block_grams, block_sets), F.col("leader") == F.col("l"), "left")
         .select("leader", F.col("owner").alias("member"), F.explode(chunk).alias("chunk"))
         .select(F.xxhash64("leader", "chunk").alias("task"), "member")
     )
 
 
-def open_tasks(members: DataFrame, links: DataFrame, block_grams: int, block_sets: int) -> DataFrame:
-    """(task, member): sets of several chunks' groups that no link (a, b) joins to their leader, with the whole group.
+def size_bands(state: DataFrame, percent: int) -> DataFrame:
+    """Split the groups of ``state`` (leader, size, ...) into bands of sizes, each with the next larger band.
 
-    Blocks of such open sets come first and meet every block; the others meet only these.
+    The sizes of linked sets differ by at most ``percent`` %, so they are in one band or in
+    neighbouring ones, and each band needs to be compared with itself and the next only.
     """
-    large = _chunks(members, block_grams, block_sets).where("chunks > 1")
+    band = F.floor(F.log("size") / math.log(100 / min(percent, 99)) + 1e-9)
+    placed = state.withColumn("band", band).withColumn(
+        "home", F.explode(F.array(F.lit(True), F.lit(False)))).withColumn(
+        "leader", F.xxhash64("leader", F.col("band") - F.when(F.col("home"), 0).otherwise(1)))
+    homes = placed.where("home").select(F.col("leader").alias("own")).distinct()
+    return join_narrow(placed, homes, F.col("leader") == F.col("own"), "left_semi").drop("band", "home")
+
+
+def open_tasks(members: DataFrame, links: DataFrame, block_grams: int, block_sets: int, percent: int) -> DataFrame:
+    """(task, member): sets of several chunks' groups that no link (a, b) joins to their leader, with all they can link to.
+
+    Groups are split into size bands.  Blocks of such open sets come first and meet every
+    block of the band; the others meet only these.
+    """
+    large = _large(members, block_grams, block_sets)
     found = links.distinct()
-    state = saved(
+    state = saved(size_bands(
         join_narrow(members, large, F.col("leader") == F.col("l"))
         .join(found, (F.col("owner") == F.col("a")) & (F.col("leader") == F.col("b")), "left")
-        .select("leader", "owner", "size", (F.col("a").isNull() & (F.col("owner") != F.col("leader"))).alias("open")))
+        .select("leader", "owner", "size", (F.col("a").isNull() & (F.col("owner") != F.col("leader"))).alias("open")), percent))
     blocks = state.groupBy(F.col("leader").alias("l")).agg(
         _blocks(F.col("open"), block_grams, block_sets).alias("first"),
         _blocks(~F.col("open"), block_grams, block_sets).alias("others")).where("first > 0")
@@ -419,7 +437,7 @@ def similar_components(
 
     grams, same = sets.select("owner", "grams"), F.col("member") == F.col("owner")
     links = saved(compared(chunk_tasks(members, block_grams, block_sets).join(grams, same)))
-    more = compared(join_narrow(grams, open_tasks(members, links, block_grams, block_sets), same))
+    more = compared(join_narrow(grams, open_tasks(members, links, block_grams, block_sets, percent), same))
     roots = smallest_reachable(links.union(more))
     named = listed.where("n > 0").groupBy("node").agg(F.min("doc_id").alias("least"))
     named = named.join(roots.withColumnRenamed("node", "r"), F.col("node") == F.col("r"), "left").withColumn(

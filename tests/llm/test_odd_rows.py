@@ -75,12 +75,33 @@ def test_large_groups_are_compared_in_bounded_tasks(spark):
     assert len(counts) == 30 and counts.max() < 150 and counts.sum() == 3000 + 29
     # All but ten are linked to the leader: only these ten meet every other set.
     links = spark.range(1, 2990).selectExpr("id AS a", "0L AS b")
-    rest = ngram_join.open_tasks(members, links, 400_000, 100)
+    rest = ngram_join.open_tasks(members, links, 400_000, 100, 80)
     counts = rest.groupBy("task").count().toPandas()["count"]
     assert counts.max() < 160 and counts.sum() == 2990 + 10 * 31
     assert {r.member for r in rest.groupBy("member").count().where("count > 1").collect()} == set(range(2990, 3000))
 
 
+def test_size_bands_keep_every_possible_link(spark):
+    members = spark.range(2000).selectExpr("0L AS leader", "id AS owner", "cast(1 + id * id / 400 AS int) AS size")
+    for percent in (80, 85, 100):
+        bands = {}
+        for r in ngram_join.size_bands(members, percent).collect():
+            bands.setdefault(r.leader, []).append(r["size"])
+        pairs = {(a, b) for x in bands.values() for a in set(x) for b in set(x)}
+        sizes = {r["size"] for r in members.collect()}
+        assert all((a, b) in pairs for a in sizes for b in sizes if percent * max(a, b) <= 100 * min(a, b))
+        assert max(map(len, bands.values())) < 700
+
+
+def test_benchmark_in_many_blocks_gives_the_same(spark):
+    rng = np.random.default_rng(8)
+    said = lambda n: " ".join(rng.choice(list("abcde"), n))
+    items = spark.createDataFrame([(f"i{k}", said(int(rng.integers(3, 12)))) for k in range(40)], "item_id string, text string")
+    docs = spark.createDataFrame([(k, said(60)) for k in range(20)], "doc_id long, text string")
+    got = [decontaminate.find_items(docs, items, window=5, block_words=n, passes=2).orderBy("doc_id").collect() for n in (10_000, 30)]
+    assert got[0] == got[1] and any(r.n_hit for r in got[0])
+
+
 def test_groups_in_many_chunks_give_the_same_components(spark):
     rng = np.random.default_rng(5)
     texts, now = [], [f"w{i}" for i in range(60)]
