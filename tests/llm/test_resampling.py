@@ -10,7 +10,7 @@ import numpy as np
 
 from rostersync.llm import queries, resampling
 from tests.llm import brute
-from tests.llm.test_whole_tables import documents, folder, rows  # noqa: F401
+from tests.llm.test_whole_tables import documents, rows
 
 
 def features(text):
@@ -35,7 +35,7 @@ def plain(docs, items):
     return [(*r[:4], rank.get(r[0])) for r in out]
 
 
-def test_whole_tables(spark, folder):  # noqa: F811
+def test_whole_tables(spark, folder):
     items = [r[0] for r in duckdb.sql(f"select text from '{folder}/benchmark.parquet'").fetchall()]
     want = plain([(d, t) for d, t, _ in documents(folder)], items)
     got = rows(queries.resampled_documents(spark, folder), "doc_id", "n_features", "weight", "score", "rank")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from rostersync.llm import queries, simhash
 from tests.llm import brute
-from tests.llm.test_whole_tables import documents, folder, rows  # noqa: F401
+from tests.llm.test_whole_tables import documents, rows
 
 
 def plain_fingerprint(text, width=3):
@@ -27,7 +27,7 @@ def plain_groups(prints, budget=2):
     return dict(zip(keys.tolist(), keys[root].tolist()))
 
 
-def test_whole_tables(spark, folder):  # noqa: F811
+def test_whole_tables(spark, folder):
     prints = {d: plain_fingerprint(t) for d, t, _ in documents(folder)}
     group = plain_groups(list(prints.values()))
     least = {}

@@ -9,21 +9,11 @@ import pytest
 from rostersync.llm import queries
 from tests.llm import brute
 
-FOLDERS = ["sf0.001", "odd"]
-
 
 def table(folder, name):
     return duckdb.sql(f"select * from '{folder}/{name}.parquet'").df()
 
 
-@pytest.fixture(params=FOLDERS)
-def folder(request, data_root):
-    path = os.path.join(data_root, request.param)
-    if not os.path.exists(f"{path}/documents.parquet"):
-        pytest.skip("no documents here")
-    return path
-
-
 def documents(folder):
     return [tuple(r) for r in duckdb.sql(f"select doc_id, text, source from '{folder}/documents.parquet'").fetchall()]
 
