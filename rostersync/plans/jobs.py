@@ -12,6 +12,7 @@ import datetime as dt
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rostersync.operators import admins as adm
 from rostersync.operators import apply
@@ -26,6 +27,7 @@ from rostersync.plans import cycles, incremental, inputs, prepare
 from rostersync.plans.cycles import write_table
 from rostersync.plans.settings import PUPIL_DOMAIN, RESET_ROLE
 from rostersync.session import checkpoint_root, work_folder
+from rostersync.sources import account_snapshots as snaps
 from rostersync.sources.change_sets import read_change_set, writable_rows
 from rostersync.streaming import directory_reconcile as dr
 from rostersync.streaming import live_groups
@@ -349,6 +351,27 @@ def _pupil_history(spark: SparkSession, folder: str) -> DataFrame:
     return usr.of_domain(account_history(spark, folder), PUPIL_DOMAIN)
 
 
+def export_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Pupil accounts that changed since the directory was exported, by digests of both snapshots."""
+    work = work_folder(spark, "export_changes")
+    snaps.save_with_digests(inputs.pupil_accounts(spark, folder), f"{work}/export")
+    snaps.save_with_digests(incremental.accounts_until(_pupil_history(spark, folder)), f"{work}/now")
+    return snaps.changed_accounts(spark, f"{work}/export", f"{work}/now")
+
+
+def account_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Accounts on which roster and directory disagree, seen from both sides.
+
+    The directory is saved once in buckets by email, so neither comparison shuffles it.
+    """
+    accounts = snaps.save_in_buckets(inputs.pupil_accounts(spark, folder), f"{work_folder(spark, 'account_gaps')}/accounts")
+    roster = inputs.roster_users(spark, folder)
+    wanted = usr.user_actions(usr.classify_users(roster, accounts)).withColumnRenamed("action", "gap")
+    unasked = usr.directory_only_accounts(accounts, roster).select(
+        F.col("primary_email").alias("email"), F.lit(None).cast("string").alias("region"), F.lit("not_in_roster").alias("gap"))
+    return wanted.unionByName(unasked)
+
+
 def daily_sync_backlog(spark: SparkSession, folder: str) -> DataFrame:
     """Accounts that awaited a create or an update at the end of each past day, per region."""
     return backlog.daily_sync_backlog(inputs.roster_users(spark, folder), _pupil_history(spark, folder))

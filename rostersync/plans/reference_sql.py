@@ -489,6 +489,26 @@ attributes AS (
 SELECT * FROM attributes
 WHERE new_value IS DISTINCT FROM old_value AND new_value IS DISTINCT FROM roster_value"""
 
+EXPORT_CHANGES_SQL = "WITH " + _ACCOUNTS + _HISTORY + """,
+present AS (SELECT * FROM pupil_history WHERE valid_to IS NULL),
+compared AS (
+  SELECT coalesce(p.primary_email, a.primary_email) AS primary_email,
+         CASE WHEN a.primary_email IS NULL THEN 'added' WHEN p.primary_email IS NULL THEN 'removed' ELSE 'changed' END AS change,
+         list_filter([CASE WHEN a.given_name IS DISTINCT FROM p.given_name THEN 'given_name' END,
+                      CASE WHEN a.family_name IS DISTINCT FROM p.family_name THEN 'family_name' END,
+                      CASE WHEN a.org_unit_path IS DISTINCT FROM p.org_unit_path THEN 'org_unit_path' END,
+                      CASE WHEN a.is_suspended IS DISTINCT FROM p.is_suspended THEN 'is_suspended' END], lambda x: x IS NOT NULL) AS differing
+  FROM accounts a FULL JOIN present p ON a.primary_email = p.primary_email
+)
+SELECT primary_email, change, CASE WHEN change = 'changed' THEN differing ELSE [] END AS attributes
+FROM compared WHERE change <> 'changed' OR len(differing) > 0"""
+
+ACCOUNT_GAPS_SQL = _USERS + """
+SELECT email, region, outcome AS gap FROM classified WHERE outcome IN ('create', 'update')
+UNION ALL
+SELECT primary_email, NULL, 'not_in_roster' FROM accounts
+WHERE primary_email NOT IN (SELECT email FROM roster_users WHERE email IS NOT NULL)"""
+
 # Looks at every email on every day.
 DAILY_SYNC_BACKLOG_SQL = "WITH " + _ACCOUNTS + _HISTORY + """,
 days AS (

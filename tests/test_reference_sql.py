@@ -54,6 +54,8 @@ CASES = [
     (jobs.admin_grant_coverage, ref.ADMIN_GRANT_COVERAGE_SQL),
     (jobs.account_history, ref.ACCOUNT_HISTORY_SQL),
     (jobs.directory_drift, ref.DIRECTORY_DRIFT_SQL),
+    (jobs.export_changes, ref.EXPORT_CHANGES_SQL),
+    (jobs.account_gaps, ref.ACCOUNT_GAPS_SQL),
     (jobs.daily_sync_backlog, ref.DAILY_SYNC_BACKLOG_SQL),
     (jobs.undo_user_sync, ref.UNDO_USER_SYNC_SQL),
     (jobs.misspelt_account_emails, ref.MISSPELT_ACCOUNT_EMAILS_SQL),
