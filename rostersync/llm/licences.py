@@ -15,6 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rostersync.llm.licence_notices import LEAD, NOTICES
 from rostersync.llm.mixing import count_matches
 
 # Licence families: label, keyword, name in running text, and its versions (words only).
@@ -136,6 +137,7 @@ def signature_rules(phrases: dict[str, str]) -> list[dict]:
                 mentions.append((label, keyword, forms.format(full)))
     mentions += [n for n in UNVERSIONED if "licen" in n[2]]
     rules = [(max(words.split(), key=len), label, words, words, 0.9) for words, label in phrases.items()]
+    rules += [(cue, label, keyword, pattern.replace("{lead}", LEAD), sure) for label, cue, keyword, pattern, sure in NOTICES]
     for cue, pattern, sure in STATEMENTS:
         rules += [(cue, label, keyword, pattern.format(name), sure) for label, keyword, name in names]
     rules += [(keyword, label, keyword, pattern, sure) for label, keyword, pattern, sure in PASSAGES + OTHER_RULES]
