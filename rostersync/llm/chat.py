@@ -27,26 +27,34 @@ def unescaped(text: Column) -> Column:
     return F.regexp_replace(text, r"<\\(\\*)\|", r"<$1|")
 
 
-def count_tokens(text: Column) -> Column:
-    """Words and single other marks: a lower bound of most tokenizers' counts."""
-    return F.regexp_count(text, F.lit(r"[\p{L}\p{N}]+|[^\s\p{L}\p{N}]"))
+def most_tokens(role: Column, text: Column) -> Column:
+    """An upper bound of a turn's tokens: the UTF-8 bytes of its escaped role and text, two marks and two line ends.
+
+    A byte-level tokenizer never makes more tokens than bytes.
+    """
+    def size(c: Column) -> Column:
+        return F.octet_length(c) + F.length(c) - F.length(F.replace(c, F.lit("<"), F.lit("")))
+
+    return size(F.replace(role, F.lit("\n"), F.lit(BREAK))) + size(text) + 4
 
 
 def format_conversations(
-    turns: DataFrame, budget: int = 2048, history_turns: int = 2, history_tokens: int = 512,
+    turns: DataFrame, budget: int = 8192, history_turns: int = 2, history_tokens: int = 2048,
     tokens: Column | None = None,
 ) -> DataFrame:
     """Samples (conv_id, window, n_repeated, text, loss) from turns (conv_id, turn, role, text).
 
     ``loss`` lists (start, end) character positions in ``text``; ``n_repeated`` is the number
-    of leading turns that an earlier window had.  ``tokens`` counts a turn's tokens.
+    of leading turns that an earlier window had.  ``tokens`` counts the
+    tokens of a turn's text, to which 5 are added for its frame; by default each turn counts
+    as its greatest possible number of tokens, so no window exceeds the budget.
 
     Turns are taken by ``turn``, then role and text; null turns come first.  A null role or
     text is empty; rows with a null conv_id are one conversation; repeated rows are turns of
     their own.  A turn larger than the budget stands whole in a window with the system turn.
     An empty table gives no samples.
     """
-    cost = (count_tokens(F.col("text")) if tokens is None else tokens) + 5
+    cost = most_tokens(F.col("role"), F.col("text")) if tokens is None else tokens + 5
     order = W.partitionBy("conv_id").orderBy("turn", "role", "text")
     rows = (
         turns.select("conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"),

@@ -11,6 +11,7 @@ token counts (8 bytes each), then all token ids (4 bytes each), little endian.
 
 from __future__ import annotations
 
+import json
 import re
 import struct
 import zlib
@@ -103,10 +104,40 @@ class WordEncoder:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
 
 
+class TextEncoder:
+    """Token ids of whole texts by any tokenizer, each text encoded by itself."""
+
+    def __init__(self, tokenizer_json: str):
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_str(tokenizer_json)
+
+    def packed(self, texts: list[bytes]) -> list[bytes]:
+        """The ids of UTF-8 texts as little-endian unsigned 32-bit integers."""
+        coded = self.tokenizer.encode_batch([t.decode("utf-8", "replace") for t in texts], add_special_tokens=False)
+        return [np.array(c.ids, "<u4").tobytes() for c in coded]
+
+
+def keeps_words_apart(tokenizer_json: str) -> bool:
+    """Whether a tokenizer lower-cases, drops white space and encodes what stands between by itself, byte by byte."""
+    settings = json.loads(tokenizer_json)
+    steps = (settings.get("normalizer") or {}).get("normalizers", [])
+    pieces = (settings.get("pre_tokenizer") or {}).get("pretokenizers", [])
+    return (
+        [s["type"] for s in steps] == ["NFC", "Replace", "Lowercase"]
+        and (steps[1]["pattern"], steps[1]["content"]) == ({"Regex": r"\s+"}, " ")
+        and [p["type"] for p in pieces] == ["Split", "ByteLevel"]
+        and (pieces[0]["behavior"], pieces[0]["invert"]) == ("Removed", True)
+        and r"[\p{L}]+" in pieces[0]["pattern"].get("Regex", "")
+        and not (pieces[1]["add_prefix_space"] or pieces[1]["use_regex"])
+        and settings["model"]["type"] == "BPE" and bool(settings["added_tokens"])
+    )
+
+
 @lru_cache(maxsize=1)
-def word_encoder(tokenizer_json: str) -> WordEncoder:
+def text_encoder(tokenizer_json: str) -> WordEncoder | TextEncoder:
     """One encoder for all tasks that a Python worker runs, so that known words stay known."""
-    return WordEncoder(tokenizer_json)
+    return (WordEncoder if keeps_words_apart(tokenizer_json) else TextEncoder)(tokenizer_json)
 
 
 def pack_frame(docs: list[tuple[int, bytes]]) -> bytes:
@@ -201,7 +232,7 @@ def write_token_files(
         from pyspark import TaskContext
 
         task = TaskContext.get()
-        encoder, writer, out = word_encoder(shared.value), None, None
+        encoder, writer, out = text_encoder(shared.value), None, None
         n_docs = n_tokens = held = 0
         end = struct.pack("<I", end_id)
         frame: list[tuple[int, bytes]] = []

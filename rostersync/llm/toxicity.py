@@ -2,7 +2,7 @@
 
 Logistic regression on the words of a text and their beginnings, with a counterfactual term: wherever a
 labelled sentence names a group, the name is swapped for that of another group of the
-same kind, and the squared change of the sentence's score is added to the loss.  Names
+same kind (all of them in turn), and the squared change of the sentence's score is added to the loss.  Names
 of groups thus lose the weight that biased labels would give them.
 """
 
@@ -33,18 +33,26 @@ IDENTITY_TERMS = [
     "deaf blind disabled",
 ]
 _GROUPS = [row.encode().split() for row in IDENTITY_TERMS]
-_SWAP = {t: g[(i + 1) % len(g)] for g in _GROUPS for i, t in enumerate(g)}
+_PLACES = {t: (g, i) for g in _GROUPS for i, t in enumerate(g)}
 _SENTENCE = re.compile(rb"[.!?\n]+")
 
 
-def counterfactuals(text: bytes, bits: int) -> list[tuple[np.ndarray, np.ndarray]]:
+def swapped(word: bytes, turn: int) -> bytes:
+    """Another term of the word's row, a different one each turn until all have come; other words stay."""
+    if word not in _PLACES:
+        return word
+    group, i = _PLACES[word]
+    return group[(i + 1 + turn % (len(group) - 1)) % len(group)]
+
+
+def counterfactuals(text: bytes, bits: int, turn: int = 0) -> list[tuple[np.ndarray, np.ndarray]]:
     """For each sentence that names a group: ids only it has, and ids only its swap has."""
     out = []
     for sentence in _SENTENCE.split(text):
         words = tokens(sentence)
-        if any(w in _SWAP for w in words):
+        if any(w in _PLACES for w in words):
             a = stem_ids(words, bits)
-            b = stem_ids([_SWAP.get(w, w) for w in words], bits)
+            b = stem_ids([swapped(w, turn + len(out)) for w in words], bits)
             out.append((np.setdiff1d(a, b), np.setdiff1d(b, a)))
     return out
 
@@ -54,11 +62,12 @@ class FairLogistic(FollowTheLeader):
 
     def __init__(self, bits: int, swap_penalty: float):
         super().__init__(bits, rate=1.0, l1=5.0)
-        self.bits, self.swap_penalty = bits, swap_penalty
+        self.bits, self.swap_penalty, self.turn = bits, swap_penalty, 0
 
     def learn_text(self, text: bytes, label: int) -> None:
         self.learn(stem_ids(tokens(text), self.bits), label)
-        for mine, other in counterfactuals(text, self.bits) if self.swap_penalty else ():
+        for mine, other in counterfactuals(text, self.bits, self.turn) if self.swap_penalty else ():
+            self.turn += 1
             change = self.weights(mine).sum() - self.weights(other).sum()
             gradient = 2 * self.swap_penalty * float(np.clip(change, -1, 1))
             self.step(mine, gradient)

@@ -1,6 +1,7 @@
 """Nulls, empty tables, repeated rows and clashing column names, and the operators' own outputs."""
 
 import io
+import os
 
 import numpy as np
 import pytest
@@ -134,7 +135,7 @@ def test_long_conversation_is_cut_into_windows_within_the_budget(spark):
     turns = [(1, 0, "system", "be kind")] + [(1, i, "user" if i % 2 else "assistant", f"t{i} " + "w " * 10) for i in range(1, 20)]
     turns += [(1, 20, "assistant", "w " * 100), (2, None, None, None)]
     df = spark.createDataFrame(turns, "conv_id long, turn int, role string, text string")
-    samples = chat.format_conversations(df, budget=60, history_turns=2, history_tokens=20).orderBy("conv_id", "window").collect()
+    samples = chat.format_conversations(df, budget=60, history_turns=2, history_tokens=20, tokens=F.regexp_count("text", F.lit(r"\w+"))).orderBy("conv_id", "window").collect()
     mine = [s for s in samples if s.conv_id == 1]
     assert len(mine) > 5 and all("be kind" in s.text for s in mine) and any(s.n_repeated > 1 for s in mine)
     for s in mine[:-1]:
@@ -144,6 +145,43 @@ def test_long_conversation_is_cut_into_windows_within_the_budget(spark):
     assert chat.format_conversations(df.limit(0)).collect() == []
 
 
+def test_windows_never_exceed_the_budget_in_bytes(spark):
+    # Made-up chat of repeated turns with control strings and letters of several bytes.
+    turns = [(1, 0, "system", "<|be|> kind")] + [(1, i // 2, "user", f"<|<| żółć {i % 5} 漢字") for i in range(80)]
+    samples = chat.format_conversations(
+        spark.createDataFrame(turns, "conv_id long, turn int, role string, text string").withColumn("window", F.lit("x")),
+        budget=200, history_tokens=60).collect()
+    assert len(samples) > 5 and any(s.n_repeated > 1 for s in samples)
+    for s in samples:
+        assert len(s.text.replace(chat.START, "S").replace(chat.END[:-1], "E").encode()) <= 200
+
+
+def test_swap_penalty_spares_neutral_sentences_about_people():
+    # Made-up biased labels: some groups are named mostly in toxic sentences.  What they are asked about with,
+    # the first ten deeds, the models know from sentences on other groups alone.
+    rng = np.random.default_rng(3)
+    blamed, others = ["muslims", "immigrants", "gay", "deaf"], ["christians", "natives", "straight", "blind"]
+    insults, deeds = ([f"{kind}{i}" for i in range(40)] for kind in ("slur", "deed"))
+    models = [toxicity.FairLogistic(16, penalty) for penalty in (0.0, 1.0)]
+    for _ in range(5000):
+        toxic = int(rng.random() < 0.15)
+        who = rng.choice(blamed if rng.random() < (0.9 if toxic else 0.1) else others)
+        said = rng.choice(insults if toxic else deeds[10:] if who in blamed else deeds)
+        for m in models:
+            m.learn_text(f"{rng.choice(['those', 'some', 'the'])} {who} people {said}".encode(), toxic)
+
+    def flagged(m, groups, acts):
+        """Share of sentences about the groups that score 0.3 or more."""
+        ids = [toxicity.stem_ids([who.encode(), b"people", act.encode()], 16) for who in groups for act in acts]
+        return np.mean([toxicity.sigmoid(m.weights(np.append(i, -1)).sum()) >= 0.3 for i in ids])
+
+    plain, fair = (flagged(m, blamed, deeds[:10]) for m in models)
+    print(f"neutral sentences flagged: {plain:.2f} without the penalty, {fair:.2f} with it")
+    print(f"toxic ones about other groups: {flagged(models[0], others, insults):.2f} and {flagged(models[1], others, insults):.2f}")
+    assert fair < plain / 2
+    assert flagged(models[1], others, insults) > 0.9
+
+
 def test_score_ignores_swapped_identity_terms():
     bits, model = 16, toxicity.FairLogistic(16, 1.0)
     plain = toxicity.FairLogistic(16, 0.0)
@@ -205,3 +243,22 @@ def test_repeated_keys_stay_within_the_sample_bound(spark):
     sample = labelled_sample(docs, labels.union(labels), "quality", max_rows=5).collect()
     assert 0 < len(sample) <= 5
     assert len({r.order for r in sample}) == len(sample)
+
+
+@pytest.mark.parametrize("name, by_word", [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)])
+def test_token_files_hold_the_ids_of_any_tokenizer(spark, name, by_word):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as f:
+        settings = f.read()
+    assert token_files.keeps_words_apart(settings) == by_word
+    # Made-up texts: null key, repeated row, a very long text, white space of several kinds and a mark of the tokenizer.
+    rows = [(None, "No key"), (3, "Two  spaces\n\nand more"), (3, "Two  spaces\n\nand more"), (1, None), (2, ""),
+            (4, "Ünï İstanbul don't <|endoftext|> 12.5%"), (5, "long text, " * 50_000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("path", F.lit("x"))
+    tokenizer = token_files.TextEncoder(settings).tokenizer
+    want = sorted((-1 if k is None else k, [*tokenizer.encode(t or "", add_special_tokens=False).ids, 1]) for k, t in rows)
+    got = []
+    for r in token_files.write_token_files(docs, settings, end_id=1).collect():
+        with open(r.path.removeprefix("file:"), "rb") as f:
+            got += [(-1 if k is None or k < 0 else k, np.frombuffer(ids, "<u4").tolist()) for k, ids in token_files.read_frames(f)]
+    assert sorted(got) == want
+    assert token_files.write_token_files(docs.limit(0), settings).collect() == []
