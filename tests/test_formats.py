@@ -6,6 +6,7 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import DataFrameReader
 
 from rostersync.sources.schemas import MissingColumnError
 from rostersync.sources.text_formats import (
@@ -149,6 +150,40 @@ def test_one_json_array_in_many_blocks(spark, scratch, small_blocks, indent):
     assert Counter(map(tuple, got)) == Counter(tuple(r[c] for c in columns) for r in rows)
 
 
+@pytest.mark.parametrize("indent", [None, 2])
+def test_one_column_document_in_many_blocks(spark, scratch, small_blocks, indent):
+    columns = ["user", "OU", "region"]
+    rows = _hard_rows(columns)
+    document = {"note": {}, **{c: {str(i): r[c] for i, r in enumerate(rows)} for c in columns}, "rows": len(rows)}
+    path = _write(scratch, "admins.json", json.dumps(document, indent=indent))
+    got = read_roster_json(spark, path, table=ROSTER_ADMINS_JSON)
+    assert Counter(map(tuple, got.collect())) == Counter(tuple(r[c] for c in columns) for r in rows)
+
+
+def test_no_task_holds_a_whole_column_document(spark, scratch, small_blocks, monkeypatch):
+    cells = {str(i): "x" * 50 for i in range(100)}
+    path = _write(scratch, "admins.json", json.dumps({c: cells for c in ("user", "OU", "region")}))
+    read, whole = DataFrameReader.text, []
+    monkeypatch.setattr(DataFrameReader, "text", lambda self, *a, **k: whole.append(k.get("wholetext")) or read(self, *a, **k))
+    assert read_roster_json(spark, path, table=ROSTER_ADMINS_JSON).count() == 100
+    assert not any(whole)
+
+
+@pytest.mark.parametrize("text,fault", [
+    ('{"user": {"0": "a", "1": {"x": "b"}}, "OU": {}, "region": {}}', "nested values"),
+    ('{"user": {"0": "a"}, "OU": {"0": "b"}, "region": {"0": "c"}', "ends inside an object"),
+])
+def test_broken_column_document_fails(spark, scratch, text, fault):
+    # Deliberately broken exports.
+    with pytest.raises(Exception, match=fault):
+        read_roster_json(spark, _write(scratch, "admins.json", text), table=ROSTER_ADMINS_JSON)
+
+
+def test_empty_columns_give_no_rows(spark, scratch):
+    path = _write(scratch, "admins.json", '{"user": {}, "OU": { }, "region": {}}')
+    assert read_roster_json(spark, path, table=ROSTER_ADMINS_JSON).collect() == []
+
+
 @pytest.mark.parametrize("end", ["\n", "\r\n"])
 def test_one_csv_in_many_blocks(spark, scratch, small_blocks, end):
     columns = ["orgUnitPath", "primaryEmail", "name.givenName", "familyName", "suspended"]
