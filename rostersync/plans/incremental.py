@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from rostersync.operators import users as usr
 from rostersync.operators.history import STATE
+from rostersync.operators.joins import spread_join
 from rostersync.plans.cycles import write_table
 from rostersync.sources.change_sets import write_change_sets
 
@@ -27,7 +28,8 @@ def records_until(roster: DataFrame, until: dt.datetime | None = None) -> DataFr
     if until is not None:
         seen = seen.where(F.col("updated_at") <= F.lit(until))
     newest = seen.groupBy(F.col("email").alias("__email")).agg(F.max("updated_at").alias("__at"))
-    return seen.join(newest, (F.col("email") == F.col("__email")) & (F.col("updated_at") == F.col("__at"))).drop("__email", "__at")
+    # Joined by email alone, the rows lie as later joins on the email need them; none is newer than the newest.
+    return spread_join(seen, newest, "email", "__email").where(F.col("updated_at") >= F.col("__at")).drop("__email", "__at")
 
 
 def accounts_until(history: DataFrame, until: dt.datetime | None = None) -> DataFrame:
@@ -51,7 +53,9 @@ def change_rows(roster: DataFrame, accounts: DataFrame) -> DataFrame:
 
     rows = F.filter(F.array(*(F.when(chosen, row(name, columns)) for name, (chosen, columns) in sets.items())),
                     lambda r: r.isNotNull())
-    return classified.select(F.col("email").alias("owner"), F.explode(rows).alias("r")).select("owner", "r.*").distinct()
+    # Dealt out by owner, equal rows meet where a table in buckets by owner needs them.
+    return classified.select(F.col("email").alias("owner"), F.explode(rows).alias("r")).select("owner", "r.*").repartition(
+        "owner").distinct()
 
 
 def changed_since(roster: DataFrame, history: DataFrame, since: dt.datetime) -> DataFrame:
@@ -67,8 +71,10 @@ def bring_up_to_date(last: DataFrame, roster: DataFrame, history: DataFrame, sin
     """
     changed = write_table(changed_since(roster, history, since), f"{out}/changed")
     email, account = ((F.col(c) == F.col("owner")) for c in ("email", "primary_email"))
+    # Saved, as several steps read them: the roster is only moved once to find them.
+    records = write_table(roster.join(changed, email, "left_semi"), f"{out}/records")
     fresh = write_table(change_rows(
-        records_until(roster.join(changed, email, "left_semi")),
+        records_until(records),
         accounts_until(history.join(changed, account, "left_semi"))), f"{out}/fresh")
     kept = last.join(changed, "owner", "left_anti")
     now = write_table(kept.unionByName(fresh), f"{out}/changes")

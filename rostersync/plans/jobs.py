@@ -295,9 +295,13 @@ LAST_RUN = dt.datetime(2026, 12, 15, tzinfo=dt.timezone.utc)
 def incremental_prep_users(spark: SparkSession, folder: str, last_run: dt.datetime = LAST_RUN) -> DataFrame:
     """Prepare users as of ``last_run``, then bring that up to date; returns new and withdrawn change rows."""
     work = work_folder(spark, "incremental_prep_users")
-    roster, history = inputs.roster_users(spark, folder), _pupil_history(spark, folder)
-    last = write_table(incremental.change_rows(
-        incremental.records_until(roster, last_run), incremental.accounts_until(history, last_run)), f"{work}/last_run")
+    roster = inputs.roster_users(spark, folder)
+    # Saved by email, these tables stay where they are in all joins that follow.
+    history = snaps.save_in_buckets(_pupil_history(spark, folder), f"{work}/history")
+    records = snaps.save_in_buckets(
+        incremental.records_until(roster, last_run), f"{work}/last_records", by="email").where("email is not null")
+    last = snaps.save_in_buckets(
+        incremental.change_rows(records, incremental.accounts_until(history, last_run)), f"{work}/last_run", by="owner")
     return incremental.prepare_changes(last, roster, history, last_run, work)
 
 

@@ -14,18 +14,20 @@ from rostersync.sources.schemas import ACCOUNT_COLUMNS, ACCOUNT_SCHEMA
 RANGES, PARTS = 65_536, 64
 
 
-def save_in_buckets(accounts: DataFrame, path: str, buckets: int | None = None) -> DataFrame:
+def save_in_buckets(
+    accounts: DataFrame, path: str, buckets: int | None = None, by: str = "primary_email"
+) -> DataFrame:
     """Save accounts at a new ``path`` as a catalog table in buckets by email, and return the table.
 
-    Joins and groupings on ``primary_email`` then read the buckets where they are; only the
+    Joins and groupings on the email column ``by`` then read the buckets where they are; only the
     other side is shuffled.  The default is one bucket for each shuffle partition.
     """
     spark = accounts.sparkSession
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     table = f"accounts_{uuid.uuid4().hex}"
     (
-        accounts.repartition(n, "primary_email")
-        .write.mode("errorifexists").bucketBy(n, "primary_email").sortBy("primary_email")
+        accounts.repartition(n, by)
+        .write.mode("errorifexists").bucketBy(n, by).sortBy(by)
         .option("path", path).saveAsTable(table)
     )
     return spark.table(table)
